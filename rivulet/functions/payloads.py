@@ -58,7 +58,7 @@ def typed_field(obj: Column, key: str, data_type: T.DataType) -> Column:
         return F.when(kind.isin(_INTEGER_TYPES), F.try_variant_get(obj, path, target))
     if isinstance(data_type, T.DateType):
         text = F.when(kind == "STRING", F.variant_get(obj, path, "string"))
-        return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+        return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
     raise ValueError(f"unsupported payload field type {data_type}")
 
 

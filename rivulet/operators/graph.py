@@ -45,43 +45,45 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_iterations
             right_labels.select(F.col("r").alias(right), "label"))
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_iterations: int = 500, check_every: int = 10) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
+             max_iterations: int = 1000) -> DataFrame:
     """Weighted PageRank with dangling mass spread evenly over all nodes.
 
     ``nodes`` has column ``node``; ``edges`` has ``src``, ``dst``, ``weight`` (self
     loops already removed).  Iterates r = (1-d)/N + d * (P^T r + dangling/N) until the
-    L1 change over ``check_every`` iterations is below ``tol``.  Returns (node, rank).
+    L1 change of one iteration is below ``tol``.  Each iteration is one join and
+    aggregate, checkpointed, plus one small aggregate that yields the change and
+    the next dangling mass.  Returns (node, rank).
     """
     spark = nodes.sparkSession
     shared_folder(spark)
-    nodes = nodes.select("node").distinct().checkpoint()
-    n = nodes.count()
-    if n == 0:
-        return nodes.withColumn("rank", F.lit(None).cast("double"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
+    flagged = (nodes.select("node").distinct()
+               .join(out_weight, F.col("node") == F.col("src"), "left")
+               .select("node", F.col("src").isNull().alias("dangling")).checkpoint())
+    n, n_dangling = flagged.agg(F.count(F.lit(1)), F.count(F.when(F.col("dangling"), 1))).first()
+    if n == 0:
+        return flagged.select("node", F.lit(None).cast("double").alias("rank"))
     transitions = (edges.join(out_weight, "src")
                         .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
                         .checkpoint())
-    dangling = nodes.join(out_weight, nodes.node == out_weight.src, "left_anti").checkpoint()
     teleport = (1.0 - damping) / n
-
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
-    done = 0
-    while done < max_iterations:
-        start = ranks
-        for _ in range(check_every):
-            dangling_mass = dangling.join(ranks, "node").select(F.sum("rank")).scalar()
-            contrib = (transitions.join(ranks, transitions.src == ranks.node)
-                       .groupBy("dst").agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
-            ranks = (nodes.join(contrib, nodes.node == contrib.dst, "left")
-                     .select("node", (F.lit(teleport) + F.lit(damping) * (
-                         F.coalesce(F.col("c"), F.lit(0.0))
-                         + F.coalesce(dangling_mass, F.lit(0.0)) / F.lit(float(n)))).alias("rank")))
-        ranks = ranks.checkpoint()
-        done += check_every
-        delta = (ranks.alias("a").join(start.alias("b"), "node")
-                 .select(F.sum(F.abs(F.col("a.rank") - F.col("b.rank")))).first()[0])
-        if delta is not None and delta < tol:
+    ranks = flagged.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    dangling_mass = n_dangling / n
+    for _ in range(max_iterations):
+        contrib = (transitions.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+                   .groupBy("dst").agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
+        updated = (flagged.join(contrib, F.col("node") == F.col("dst"), "left")
+                   .select("node", "dangling", (F.lit(teleport) + F.lit(damping) * (
+                       F.coalesce(F.col("c"), F.lit(0.0)) + F.lit(dangling_mass / n))).alias("rank"))
+                   .checkpoint())
+        delta, dangling_mass = (updated.join(ranks.select("node", F.col("rank").alias("old")), "node")
+                                .agg(F.sum(F.abs(F.col("rank") - F.col("old"))),
+                                     F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))),
+                                                F.lit(0.0))).first())
+        ranks = updated
+        if delta < tol:
             break
-    return ranks
+    else:
+        raise RuntimeError("pagerank did not converge")
+    return ranks.select("node", "rank")
