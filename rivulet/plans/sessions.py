@@ -44,17 +44,20 @@ def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         F.countDistinct("user_id").alias("users")))
 
 
-def daily_active_users_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per day: exact sessions and a HyperLogLog++ estimate of distinct users.
+def daily_active_users_approx(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
+    """Per day: exact sessions and a HyperLogLog sketch estimate of distinct users.
 
-    Each day keeps a fixed-size sketch; ``rsd`` is the relative standard deviation.
+    Each day keeps one mergeable sketch of at most 2^``lg_k`` 4-bit registers (8 KB
+    at the default); its relative standard error is about 1.04/sqrt(2^lg_k), 0.8%,
+    and small days are counted exactly while the sketch is still a list of hashes.
     """
     sessions = _sessions(spark, tables_dir, ["user_id", "start_time"])
     return (sessions.select(F.to_date(iso_time("start_time")).alias("day"), "user_id")
                     .where(F.col("day").isNotNull())
                     .groupBy("day").agg(F.count(F.lit(1)).alias("sessions"),
-                                        F.approx_count_distinct("user_id", rsd).cast("double")
-                                        .alias("users_estimate")))
+                                        F.hll_sketch_agg("user_id", lg_k).alias("sketch"))
+                    .select("day", "sessions",
+                            F.hll_sketch_estimate("sketch").cast("double").alias("users_estimate")))
 
 
 def session_duration_quantiles_approx(spark: SparkSession, tables_dir: str,
