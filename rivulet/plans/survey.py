@@ -16,7 +16,7 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.scoring import (FLAGSHIP_COHORT, RISK_SCORECARD, Scorecard, cohort_filter,
@@ -84,12 +84,12 @@ def prepare_file(spark: SparkSession, raw: DataFrame, target: str,
                  limit: int = DEFAULT_LIMIT) -> PreparedFile:
     """Write the prepared survey as one headed CSV folder, overwriting; count kept rows.
 
-    The row count is observed during the write, so the data is not read twice.
+    Numbering materialises the rows in the checkpoint folder, so the kept rows are
+    counted from that copy rather than by reading the raw file again.
     """
-    observation = Observation("prepared_rows")
-    prepared = prepare(raw, limit).observe(observation, F.count(F.lit(1)).alias("rows"))
+    prepared = prepare(raw, limit)
     write_csv(prepared, target, header=True, mode="overwrite")
-    kept = int(observation.get["rows"])
+    kept = prepared.count()
     return PreparedFile(target, kept, invalid_answer_times(raw))
 
 
