@@ -104,3 +104,9 @@ def cohort_filter(equals: dict[str, str], columns: dict[str, Column] | None = No
     for name, value in equals.items():
         cond = cond & F.coalesce(columns.get(name, F.col(name)) == F.lit(value), F.lit(False))
     return cond
+
+
+def scale_round(c, factor, places: int = 2) -> Column:
+    """``c * factor`` rounded half-to-even to ``places`` decimals."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.bround(c * factor, places)

@@ -77,3 +77,12 @@ def hours_between(start: Column, end: Column) -> Column:
 def add_interval(ts: Column, amount: Column, unit: str) -> Column:
     """Add a per-row number of units (MINUTE, HOUR, DAY, ...) to a timestamp."""
     return F.timestamp_add(unit, amount, ts)
+
+
+def iso_text(ts) -> Column:
+    """ISO-8601 text of a zone-less timestamp; the fraction appears only when non-zero."""
+    ts = _col(ts)
+    whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
+    micros = F.unix_micros(ts.cast("timestamp")) % 1_000_000
+    fraction = F.regexp_replace(F.date_format(ts, "SSSSSS"), "0+$", "")
+    return F.when(micros == 0, whole).otherwise(F.concat(whole, F.lit("."), fraction))

@@ -5,6 +5,10 @@ from rivulet.operators.latest import latest_by_key, merge_latest
 from rivulet.operators.ranking import top_k_with_ties
 from rivulet.operators.scan import number_rows, running_aggregate
 from rivulet.operators.sketches import frequent_items
+from rivulet.operators.transforms import (derive_columns, drop_fields, drop_null, filter_cohort,
+                                          first_n, query, rename_columns, row_count, select_columns)
 
 __all__ = ["bipartite_components", "pagerank", "latest_by_key", "merge_latest",
-           "top_k_with_ties", "number_rows", "running_aggregate", "frequent_items"]
+           "top_k_with_ties", "number_rows", "running_aggregate", "frequent_items",
+           "derive_columns", "drop_fields", "drop_null", "filter_cohort", "first_n", "query",
+           "rename_columns", "row_count", "select_columns"]

@@ -1,0 +1,59 @@
+"""Small DataFrame steps the jobs are built from: projection, renaming, filters, caps, SQL."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rivulet.functions.scoring import cohort_filter
+
+
+def drop_fields(df: DataFrame, *names: str) -> DataFrame:
+    """Every field except ``names`` (for example the store's ``_id``)."""
+    return df.drop(*names)
+
+
+def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Pick and order columns."""
+    return df.select(*names)
+
+
+def rename_columns(df: DataFrame, names: Sequence[str] | dict[str, str]) -> DataFrame:
+    """Rename by position (a list of new names) or by mapping (old -> new)."""
+    if isinstance(names, dict):
+        return df.withColumnsRenamed(names)
+    return df.toDF(*names)
+
+
+def derive_columns(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
+    """Add or replace several computed columns in one projection."""
+    return df.withColumns(exprs)
+
+
+def filter_cohort(df: DataFrame, equals: dict[str, str]) -> DataFrame:
+    """Rows matching every exact, case-sensitive equality; a null never matches."""
+    return df.where(cohort_filter(equals))
+
+
+def drop_null(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose ``column`` is not null; empty strings are kept."""
+    return df.where(F.col(column).isNotNull())
+
+
+def row_count(df: DataFrame) -> int:
+    """Number of rows."""
+    return df.count()
+
+
+def first_n(df: DataFrame, n: int, position: str = "rn") -> DataFrame:
+    """The first ``n`` rows by an explicit position column (a bare limit picks any rows)."""
+    return df.where(F.col(position) <= n)
+
+
+def query(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
+    """Run a SQL select over DataFrames registered under the given names."""
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)
+    return spark.sql(sql)

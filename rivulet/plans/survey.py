@@ -250,3 +250,14 @@ WHERE gender = 'Female' AND country = 'United States'
 """
 
 STAGED_TABLE_SQL = "SELECT * FROM survey_export"
+
+
+def survey_invalid_answer_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw survey rows whose non-empty answer time cannot be read, with line and text."""
+    return invalid_answer_times(read_table(spark, tables_dir, "survey_responses"))
+
+
+INVALID_ANSWER_TIMES_SQL = f"""
+SELECT line, "Timestamp" AS text FROM survey_responses
+WHERE "Timestamp" IS NOT NULL AND "Timestamp" <> '' AND ({SURVEY_DATE_SQL}) IS NULL
+"""

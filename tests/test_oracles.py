@@ -12,6 +12,8 @@ CASES = {
     "export_survey_snapshot": (survey.export_survey_snapshot_job, survey.STAGED_TABLE_SQL),
     "daily_snapshot_and_score": (survey.daily_snapshot_and_score_job, survey.SCORED_COHORT_SQL),
     "survey_end_to_end": (survey.survey_end_to_end_job, survey.SCORED_PREPARED_COHORT_SQL),
+    "survey_invalid_answer_times": (survey.survey_invalid_answer_times, survey.INVALID_ANSWER_TIMES_SQL),
+    "invalid_time_report": (replicate.invalid_time_report, replicate.INVALID_TIME_REPORT_SQL),
     "survey_answer_distribution": (survey_reports.survey_answer_distribution,
                                    survey_reports.SURVEY_ANSWER_DISTRIBUTION_SQL),
     "treatment_rate_by_country": (survey_reports.treatment_rate_by_country,
