@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.payloads import decode_value, encode_survey_row, parse_object, survey_fields
 from rivulet.functions.scoring import FLAGSHIP_COHORT, RISK_SCORECARD, cohort_filter
-from rivulet.operators.latest import latest_by_key, merge_latest
+from rivulet.operators.latest import latest_by_key
 from rivulet.plans.survey import export_snapshot, read_snapshot
 from rivulet.schemas import STAGED_COLUMNS
 from rivulet.session import new_work_folder, read_table, table_path
-from rivulet.sinks.tables import path_exists, write_text
+from rivulet.sinks.keyed import read_keyed, upsert
 from rivulet.sinks.topic import publish
 from rivulet.sources.topic import TopicEndpoint, read_topic, subscribe
 from rivulet.streaming.runner import EPOCH_COLUMN, epoch_folder_writer, run_until_caught_up
@@ -148,16 +148,10 @@ def upsert_latest_per_id(spark: SparkSession, endpoint: TopicEndpoint, table: st
     def merge(batch: DataFrame, epoch_id: int) -> None:
         rows = typed_rows(parsed_records(batch).where(F.col("obj").isNotNull())) \
             .where(F.col("id").isNotNull())
-        updates = latest_by_key(rows, "id", order)
-        if path_exists(batch.sparkSession, f"{table}/_SUCCESS"):
-            merged = merge_latest(batch.sparkSession.read.parquet(table), updates, "id", order)
-            merged = merged.checkpoint()  # the table is about to be replaced
-        else:
-            merged = updates
-        merged.write.mode("overwrite").parquet(table)
+        upsert(batch.sparkSession, table, rows, "id", order)
 
     run_until_caught_up(subscribe(spark, endpoint).writeStream.foreachBatch(merge), checkpoint)
-    return spark.read.parquet(table).select("id", "partition", "offset", *STAGED_COLUMNS[1:])
+    return read_keyed(spark, table).select("id", "partition", "offset", *STAGED_COLUMNS[1:])
 
 
 def topic_latest_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
