@@ -98,12 +98,17 @@ FLAGSHIP_COHORT = {"gender": "Female", "country": "United States"}
 
 
 def cohort_filter(equals: dict[str, str], columns: dict[str, Column] | None = None) -> Column:
-    """AND of exact equalities; null fails."""
+    """AND of exact equalities; a null makes it null, which a filter drops.
+
+    Plain equalities (no null-to-false wrapping) let the Parquet reader skip row
+    groups and pages through pushed-down filters.
+    """
     columns = columns or {}
-    cond = F.lit(True)
+    cond = None
     for name, value in equals.items():
-        cond = cond & F.coalesce(columns.get(name, F.col(name)) == F.lit(value), F.lit(False))
-    return cond
+        term = columns.get(name, F.col(name)) == F.lit(value)
+        cond = term if cond is None else cond & term
+    return F.lit(True) if cond is None else cond
 
 
 def scale_round(c, factor, places: int = 2) -> Column:
