@@ -12,6 +12,8 @@ The last three use Spark ML estimators, which train on executors.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -65,9 +67,11 @@ def naive_bayes_scores(staged: DataFrame, features: list[str] = NB_FEATURES) ->
         F.count(F.when(F.col("treatment"), 1)).alias("n_true"),
         F.count(F.when(~F.col("treatment"), 1)).alias("n_false"))
     k = n_cv.groupBy("feature").agg(F.count(F.lit(1)).alias("k"))
-    priors = train.agg(F.count(F.when(F.col("treatment"), 1)).alias("c_true"),
-                       F.count(F.when(~F.col("treatment"), 1)).alias("c_false"))
-    c_true, c_false = priors.select("c_true").scalar(), priors.select("c_false").scalar()
+    # The two class sizes are one small aggregate; they become literals of the model.
+    c_true, c_false = train.agg(F.count(F.when(F.col("treatment"), 1)),
+                                F.count(F.when(~F.col("treatment"), 1))).first()
+    if c_true == 0 or c_false == 0:
+        raise ValueError("training rows need both treatment classes")
 
     likelihood = n_cv.join(k, "feature").select(
         "feature", "value",
@@ -80,8 +84,8 @@ def naive_bayes_scores(staged: DataFrame, features: list[str] = NB_FEATURES) ->
     scored = (test_cells.join(likelihood, ["feature", "value"], "left").join(unseen, "feature")
               .groupBy("id").agg(F.sum(F.coalesce("lt", "ut")).alias("st"),
                                  F.sum(F.coalesce("lf", "uf")).alias("sf")))
-    log_true = F.col("st") + F.log(c_true / (c_true + c_false))
-    log_false = F.col("sf") + F.log(c_false / (c_true + c_false))
+    log_true = F.col("st") + F.lit(math.log(c_true / (c_true + c_false)))
+    log_false = F.col("sf") + F.lit(math.log(c_false / (c_true + c_false)))
     return scored.select("id", (1 / (1 + F.exp(log_false - log_true))).alias("p_treatment"))
 
 

@@ -9,7 +9,8 @@ from rivulet.functions.scoring import RISK_SCORECARD
 from rivulet.functions.times import survey_date, survey_time
 from rivulet.plans.survey import RISK_SCORE_SQL, SURVEY_DATE_SQL
 from rivulet.schemas import RAW_CANONICAL, RAW_SURVEY_COLUMNS, STAGED_CANONICAL, STAGED_COLUMNS
-from rivulet.session import read_table
+from rivulet.session import new_work_folder, read_table
+from rivulet.sinks.tables import TableTarget, read_table as read_target, replace_table
 
 ANSWER_COLUMNS = STAGED_COLUMNS[2:]
 
@@ -100,16 +101,26 @@ def quarantine_reasons(staged: DataFrame) -> DataFrame:
     return flagged.select(*STAGED_COLUMNS, F.filter(reasons, lambda r: r.isNotNull()).alias("reasons"))
 
 
-def staged_survey_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staged rows with at least one reason to be set aside, and the reasons."""
-    return quarantine_reasons(_staged(spark, tables_dir)).where(F.size("reasons") > 0)
-
-
 def fit_for_scoring(staged: DataFrame) -> DataFrame:
     """Staged rows without any quarantine reason."""
     return quarantine_reasons(staged).where(F.size("reasons") == 0).drop("reasons")
 
 
+def quarantine(staged: DataFrame, target: TableTarget) -> DataFrame:
+    """Write the rows unfit for scoring or publishing, with reasons, to ``target`` and
+    return the rows that pass; the reasons are computed once and checkpointed."""
+    checked = quarantine_reasons(staged).checkpoint()
+    replace_table(checked.where(F.size("reasons") > 0), target)
+    return checked.where(F.size("reasons") == 0).drop("reasons")
+
+
+def staged_survey_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine the staging table's unfit rows and return the quarantine table."""
+    target = TableTarget(path=new_work_folder(spark, "quarantine"))
+    quarantine(_staged(spark, tables_dir), target)
+    return read_target(spark, target)
+
+
 def survey_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw values outside their column's canonical set (null included), with row counts."""
     raw = _raw(spark, tables_dir)
