@@ -5,6 +5,8 @@ import random
 from collections import Counter
 
 import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rivulet.operators import (bipartite_components, frequent_items, latest_by_key, merge_latest,
@@ -167,3 +169,13 @@ def test_exact_lower_quantile(spark):
     for group in ("a", "b", None):
         values = sorted(v for g, v in rows if g == group)
         assert got[group] == values[math.ceil(len(values) / 2) - 1]
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from([1, 2, None]), st.integers(-5, 5)), min_size=0, max_size=60),
+       st.integers(1, 6))
+def test_running_sum_property(spark, rows, partitions):
+    indexed = [(k, i, v) for i, (k, v) in enumerate(rows)]
+    df = spark.createDataFrame(indexed, "k int, o int, v int")
+    got = running_aggregate(df, ["k"], ["o"], F.col("v"), "sum", "s", num_partitions=partitions).collect()
+    assert {(r.k, r.o): r.s for r in got} == _brute_running(indexed, "sum", False)

@@ -1,10 +1,11 @@
 """Streams: restarts from a checkpoint neither repeat nor skip records."""
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from rivulet.plans import replicate, topic
+from rivulet.plans import events, replicate, topic
 from rivulet.schemas import TOPIC_RECORD
 from rivulet.sinks.topic import publish
 from rivulet.sources.topic import TopicEndpoint, read_topic
@@ -89,3 +90,35 @@ def test_published_topic_has_record_columns(spark, scratch):
     records = read_topic(spark, endpoint)
     assert records.columns == [f.name for f in TOPIC_RECORD.fields]
     assert records.where(F.col("key").isNull()).count() == 2
+
+
+def test_window_counts_hold_on_time_rows_when_the_watermark_moves(spark, scratch):
+    # Made-up events arriving in four export files; some arrive late.
+    base = dt.datetime(2025, 3, 1)
+    batches = [
+        [(0, 10), (1, 50), (2, 70)],            # minutes after base, per event
+        [(3, 200), (4, 30)],                    # 30: late by 170 minutes (> 2 hours)
+        [(5, 400), (6, 290), (7, 100)],         # 290 within allowance of 400? yes (110 < 120)
+        [(8, 600), (9, 480)],                   # 480 exactly 120 behind 600: on time
+    ]
+    rows_seen, on_time = [], []
+    newest = None
+    for number, batch in enumerate(batches):
+        rows = [(f"e{i}", i, (base + dt.timedelta(minutes=m)).strftime("%Y-%m-%dT%H:%M:%S"), "Login ", "")
+                for i, m in batch]
+        spark.createDataFrame(rows, "_id string, event_id long, timestamp string, event_type string, "
+                                    "details string").coalesce(1).write.parquet(f"{scratch}/export/f{number}")
+        for i, m in batch:
+            t = base + dt.timedelta(minutes=m)
+            rows_seen.append(t)
+            if newest is None or t >= newest - dt.timedelta(hours=2):
+                on_time.append(t)
+            newest = t if newest is None else max(newest, t)
+    windows = events.stream_window_counts(spark, f"{scratch}/export/*", f"{scratch}/windows",
+                                          f"{scratch}/ckpt", max_files_per_trigger=1).collect()
+    got = {r.window_start: r.events for r in windows}
+    assert {r.event_type for r in windows} == {"login"}
+    all_counts = Counter(t.replace(minute=0) for t in rows_seen)
+    on_counts = Counter(t.replace(minute=0) for t in on_time)
+    for window, on in on_counts.items():
+        assert on <= got[window] <= all_counts[window]
