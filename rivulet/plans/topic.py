@@ -12,12 +12,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rivulet.functions.payloads import decode_value, encode_survey_row, parse_object, survey_fields
 from rivulet.functions.scoring import FLAGSHIP_COHORT, RISK_SCORECARD, cohort_filter
 from rivulet.operators.latest import latest_by_key
-from rivulet.plans.survey import export_snapshot, read_snapshot
-from rivulet.schemas import STAGED_COLUMNS
+from rivulet.plans.survey import RISK_SCORE_SQL, export_snapshot, read_snapshot
+from rivulet.schemas import STAGED_COLUMNS, STAGED_SURVEY, TOPIC_KEYS
 from rivulet.session import new_work_folder, read_table, table_path
 from rivulet.sinks.keyed import read_keyed, upsert
 from rivulet.sinks.topic import publish
@@ -250,3 +251,50 @@ SELECT "partition", count(*) AS records, min("offset") AS min_offset, max("offse
        min("timestamp") AS first_time, max("timestamp") AS last_time
 FROM survey_messages GROUP BY 1
 """
+
+
+def _typed_field_sql(key: str, data_type: T.DataType) -> str:
+    """DuckDB: one field of the parsed payload ``js``, null unless its JSON type fits."""
+    kind = f"json_type(js, '$.{key}')"
+    text = f"json_extract_string(js, '$.{key}')"
+    if isinstance(data_type, T.StringType):
+        return f"CASE WHEN {kind} = 'VARCHAR' THEN {text} END"
+    if isinstance(data_type, T.BooleanType):
+        return f"CASE WHEN {kind} = 'BOOLEAN' THEN {text} = 'true' END"
+    if isinstance(data_type, T.IntegerType):
+        return f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({text} AS INTEGER) END"
+    return (f"CASE WHEN {kind} = 'VARCHAR' AND regexp_full_match({text}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') "
+            f"THEN TRY_CAST({text} AS DATE) END")
+
+
+_TOPIC_OBJECTS = """(SELECT "partition", "offset", "timestamp", js FROM (
+    SELECT "partition", "offset", "timestamp",
+           CASE WHEN json_valid(try(decode(value))) THEN try(decode(value))::JSON END AS js
+    FROM survey_messages WHERE value IS NOT NULL) WHERE json_type(js) = 'OBJECT')"""
+
+_TOPIC_FIELDS = ", ".join(f'{_typed_field_sql(TOPIC_KEYS[f.name], f.dataType)} AS {f.name}'
+                          for f in STAGED_SURVEY.fields)
+
+TOPIC_ROWS_SQL = f"""
+SELECT "partition", "offset", {_TOPIC_FIELDS} FROM {_TOPIC_OBJECTS}
+"""
+
+LATEST_TOPIC_ROW_PER_ID_SQL = f"""
+SELECT id, "partition", "offset", {', '.join(STAGED_COLUMNS[1:])} FROM (
+  SELECT "partition", "offset", "timestamp", {_TOPIC_FIELDS} FROM {_TOPIC_OBJECTS})
+WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
+"""
+
+DISTINCT_PAYLOADS_SQL = """
+SELECT decode(value) AS value, count(*) AS deliveries,
+       arg_min("partition", ("timestamp", "partition", "offset")) AS first_partition,
+       arg_min("offset", ("timestamp", "partition", "offset")) AS first_offset
+FROM survey_messages WHERE value IS NOT NULL GROUP BY value
+"""
+
+STREAMED_COHORT_SCORES_SQL = f"""
+SELECT "partition", "offset", id, answer_date, gender, country, occupation, self_employed,
+       {RISK_SCORE_SQL} AS predictive_score
+FROM ({TOPIC_ROWS_SQL}) WHERE gender = 'Female' AND country = 'United States'
+"""

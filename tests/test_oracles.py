@@ -32,6 +32,10 @@ CASES = {
     "drain_survey_topic": (topic.drain_survey_topic, topic.LANDED_SURVEY_VALUES_SQL),
     "publish_drain_roundtrip": (topic.publish_drain_roundtrip, topic.ROUNDTRIP_COUNTS_SQL),
     "topic_partition_summary": (topic.topic_partition_summary, topic.TOPIC_PARTITION_SUMMARY_SQL),
+    "parse_topic_payloads": (topic.parse_topic_payloads, topic.TOPIC_ROWS_SQL),
+    "topic_latest_per_id": (topic.topic_latest_per_id, topic.LATEST_TOPIC_ROW_PER_ID_SQL),
+    "drain_topic_distinct": (topic.drain_topic_distinct, topic.DISTINCT_PAYLOADS_SQL),
+    "stream_score_cohort": (topic.stream_score_cohort, topic.STREAMED_COHORT_SCORES_SQL),
     "replicate_user_sessions": (replicate.replicate_user_sessions, replicate.USER_SESSIONS_REPLICA_SQL),
     "replicate_product_price_history": (replicate.replicate_product_price_history,
                                         replicate.PRODUCT_PRICE_HISTORY_REPLICA_SQL),
