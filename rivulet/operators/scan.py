@@ -93,9 +93,26 @@ def number_rows(df: DataFrame, order_by: Sequence[str | Column], name: str = "rn
                 start: int = 1, num_partitions: int | None = None) -> DataFrame:
     """Add gap-free numbers ``start, start+1, ...`` in ``order_by`` order.
 
-    ``order_by`` must be a total order.  No single task sees more than one range
-    partition of the rows.
+    ``order_by`` must be a total order.  Rows are range-partitioned and sorted within
+    their partition, then written once to the checkpoint folder; there a row's
+    position follows from its partition index and place (``monotonically_increasing_id``),
+    so no second shuffle is needed.  Only per-partition row counts -- one row per
+    partition -- are summed into offsets and broadcast back.
     """
-    numbered = running_aggregate(df, [], order_by, F.lit(1).cast("long"), "sum", name,
-                                 inclusive=True, num_partitions=num_partitions)
-    return numbered.withColumn(name, (F.col(name) + F.lit(start - 1)).cast("long"))
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = _cols(order_by)
+    shared_folder(spark)
+    staged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    positioned = staged.withColumn("_scan_id", F.monotonically_increasing_id())
+    part = F.shiftright("_scan_id", 33)
+    place = F.col("_scan_id").bitwiseAND(F.lit((1 << 33) - 1))
+    counts = positioned.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias(_TOTAL))
+    offsets = counts.select(
+        F.col(_PART).alias("_c" + _PART),
+        F.coalesce(F.sum(_TOTAL).over(Window.partitionBy(F.lit(0)).orderBy(_PART)
+                                      .rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias(_CARRY))
+    numbered = positioned.join(F.broadcast(offsets), part == F.col("_c" + _PART), "left")
+    return numbered.withColumn(name, (F.col(_CARRY) + place + F.lit(start)).cast("long")) \
+        .drop("_scan_id", "_c" + _PART, _CARRY)

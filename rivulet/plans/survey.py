@@ -163,7 +163,7 @@ def score_cohort_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prepare_survey_job(spark: SparkSession, tables_dir: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Prepare the raw answer file into a headed CSV and return it as written."""
-    target = new_work_folder(spark, "prepared") + "/mh_transformed.csv"
+    target = new_work_folder(spark, "prepared") + "/prepared_survey.csv"
     result = prepare_file(spark, read_table(spark, tables_dir, "survey_responses"), target, limit)
     return read_csv(spark, result.path, STAGED_SURVEY, header=True)
 
@@ -190,7 +190,7 @@ def survey_end_to_end_job(spark: SparkSession, tables_dir: str, limit: int = DEF
     """Raw file -> prepared CSV -> staging table -> dated snapshot -> cohort scores."""
     work = new_work_folder(spark, "survey")
     prepared = prepare_file(spark, read_table(spark, tables_dir, "survey_responses"),
-                            f"{work}/prepared/mh_transformed.csv", limit)
+                            f"{work}/prepared/prepared_survey.csv", limit)
     staging = TableTarget(path=f"{work}/staging")
     import_csv(spark, prepared.path, staging)
     snapshot = export_snapshot(read_target(spark, staging), f"{work}/snapshots", run_date)
