@@ -32,12 +32,13 @@ def _cols(items: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in items]
 
 
-def running_aggregate(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str | Column],
-                      value: Column, how: str, out: str, inclusive: bool = False,
-                      num_partitions: int | None = None) -> DataFrame:
-    """Add ``out`` = ``how`` (sum, max or min) of ``value`` over the rows before each row.
+def running_aggregates(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str | Column],
+                       aggregates: dict[str, tuple[Column, str]], inclusive: bool = False,
+                       num_partitions: int | None = None) -> DataFrame:
+    """Add one column per ``aggregates`` entry ``out: (value, how)`` in a single scan.
 
-    Rows are compared within equal ``partition_by`` keys, in ``order_by`` order, which
+    Each ``out`` is ``how`` (sum, max or min) of its ``value`` over the rows before
+    each row, among rows with equal ``partition_by`` keys, in ``order_by`` order, which
     must be a total order (add a unique tie-breaker).  With ``inclusive`` the row
     itself is included.  An exclusive sum is 0 for a key's first row; an exclusive
     max or min is null there.
@@ -46,14 +47,15 @@ def running_aggregate(df: DataFrame, partition_by: Sequence[str], order_by: Sequ
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = list(partition_by)
     order = _cols(order_by)
-    agg = _AGGS[how]
+    names = list(aggregates)
+    value_cols = {out: f"{_VALUE}_{i}" for i, out in enumerate(names)}
 
     # Range bounds come from sampling, so two evaluations of the same range exchange
     # may split rows differently.  The partitioned rows are therefore written once to
     # the shared checkpoint folder; local values and totals both read that copy, and
     # a lost executor re-reads it instead of re-sampling.
     shared_folder(spark)
-    staged = (df.withColumn(_VALUE, value)
+    staged = (df.withColumns({value_cols[out]: value for out, (value, _) in aggregates.items()})
                 .repartitionByRange(n, *[F.col(k) for k in keys], *order)
                 .withColumn(_PART, F.spark_partition_id())
                 .checkpoint(eager=True))
@@ -61,15 +63,22 @@ def running_aggregate(df: DataFrame, partition_by: Sequence[str], order_by: Sequ
     frame_end = Window.currentRow if inclusive else -1
     local_window = (Window.partitionBy(_PART, *keys).orderBy(*order)
                     .rowsBetween(Window.unboundedPreceding, frame_end))
-    local = staged.withColumn(_LOCAL, agg(_VALUE).over(local_window))
+    local = staged.withColumns({f"{_LOCAL}_{out}": _AGGS[how](value_cols[out]).over(local_window)
+                                for out, (_, how) in aggregates.items()})
 
-    totals = staged.groupBy(_PART, *keys).agg(agg(_VALUE).alias(_TOTAL))
+    totals = staged.groupBy(_PART, *keys).agg(*[
+        _AGGS[how](value_cols[out]).alias(f"{_TOTAL}_{out}") for out, (_, how) in aggregates.items()])
     carry_window = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0)))
     carry_window = carry_window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    carry = (totals.withColumn(_CARRY, agg(_TOTAL).over(carry_window))
-                   .where(F.col(_CARRY).isNotNull())
-                   .select(F.col(_PART).alias("_c" + _PART),
-                           *[F.col(k).alias("_c_" + k) for k in keys], _CARRY))
+    carried = totals.withColumns({f"{_CARRY}_{out}": _AGGS[how](f"{_TOTAL}_{out}").over(carry_window)
+                                  for out, (_, how) in aggregates.items()})
+    any_carry = F.lit(False)
+    for out in names:
+        any_carry = any_carry | F.col(f"{_CARRY}_{out}").isNotNull()
+    carry = (carried.where(any_carry)
+                    .select(F.col(_PART).alias("_c" + _PART),
+                            *[F.col(k).alias("_c_" + k) for k in keys],
+                            *[f"{_CARRY}_{out}" for out in names]))
     # Only a partition's first key can continue from an earlier partition, so after
     # the filter the carry table has at most one row per range partition.
     carry = F.broadcast(carry)
@@ -79,14 +88,29 @@ def running_aggregate(df: DataFrame, partition_by: Sequence[str], order_by: Sequ
         cond = cond & F.col(k).eqNullSafe(F.col("_c_" + k))
     joined = local.join(carry, cond, "left")
 
-    if how == "sum":
-        combined = F.coalesce(F.col(_LOCAL), F.lit(0)) + F.coalesce(F.col(_CARRY), F.lit(0))
-    elif how == "max":
-        combined = F.greatest(F.col(_LOCAL), F.col(_CARRY))
-    else:
-        combined = F.least(F.col(_LOCAL), F.col(_CARRY))
-    drop = [_PART, _VALUE, _LOCAL, _CARRY, "_c" + _PART] + ["_c_" + k for k in keys]
-    return joined.withColumn(out, combined).drop(*drop)
+    combined = {}
+    for out, (_, how) in aggregates.items():
+        here, before = F.col(f"{_LOCAL}_{out}"), F.col(f"{_CARRY}_{out}")
+        if how == "sum":
+            combined[out] = F.coalesce(here, F.lit(0)) + F.coalesce(before, F.lit(0))
+        elif how == "max":
+            combined[out] = F.greatest(here, before)
+        else:
+            combined[out] = F.least(here, before)
+    drop = ([_PART, "_c" + _PART] + ["_c_" + k for k in keys] + list(value_cols.values())
+            + [f"{prefix}_{out}" for prefix in (_LOCAL, _CARRY) for out in names])
+    return joined.withColumns(combined).drop(*drop)
+
+
+def running_aggregate(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str | Column],
+                      value: Column, how: str, out: str, inclusive: bool = False,
+                      num_partitions: int | None = None) -> DataFrame:
+    """Add ``out`` = ``how`` (sum, max or min) of ``value`` over the rows before each row.
+
+    See :func:`running_aggregates`, which computes several of these in one scan.
+    """
+    return running_aggregates(df, partition_by, order_by, {out: (value, how)}, inclusive,
+                              num_partitions)
 
 
 def number_rows(df: DataFrame, order_by: Sequence[str | Column], name: str = "rn",

@@ -9,7 +9,7 @@ from rivulet.functions.text import label
 from rivulet.functions.times import iso_time, minutes_between
 from rivulet.operators.graph import pagerank
 from rivulet.operators.ranking import top_k_with_ties
-from rivulet.operators.scan import running_aggregate
+from rivulet.operators.scan import running_aggregates
 from rivulet.plans.common import current, current_sql, iso_sql, label_sql, minutes_sql
 
 FUNNEL_STEPS = ["search", "to_product", "to_cart", "buy"]
@@ -153,7 +153,9 @@ def overlapping_sessions_per_user(spark: SparkSession, tables_dir: str) -> DataF
     overlapping it number A - B + C - [i has positive length], where A counts
     sessions starting before i ends, B those ending no later than i starts, and C
     the zero-length sessions at i's instant when i itself has zero length.  A and B
-    come from ordered scans over start and end events per user.
+    come from one ordered scan per user over four kinds of rows at equal times: ends,
+    then the probe at each end (so starts at that instant are not counted), then the
+    probe at each start (so ends at that instant are), then starts.
     """
     sessions = _sessions(spark, tables_dir, ["user_id", "start_time", "end_time"])
     counted = (sessions.select("user_id", "session_id",
@@ -162,19 +164,16 @@ def overlapping_sessions_per_user(spark: SparkSession, tables_dir: str) -> DataF
                        .where(F.col("user_id").isNotNull() & F.col("s").isNotNull()
                               & F.col("e").isNotNull() & (F.col("e") >= F.col("s"))))
 
-    def scan(event_time: str, query_time: str, events_first: bool, out: str) -> DataFrame:
-        events = counted.select("user_id", "session_id", F.col(event_time).alias("t"),
-                                F.lit(0 if events_first else 1).alias("kind"))
-        queries = counted.select("user_id", "session_id", F.col(query_time).alias("t"),
-                                 F.lit(1 if events_first else 0).alias("kind"))
-        is_event = F.col("kind") == (0 if events_first else 1)
-        scanned = running_aggregate(events.unionByName(queries), ["user_id"],
-                                    ["t", "kind", "session_id"],
-                                    F.when(is_event, 1).otherwise(0).cast("long"), "sum", out)
-        return scanned.where(~is_event).select("user_id", "session_id", out)
-
-    starts_before_end = scan("s", "e", events_first=False, out="a")   # starts strictly before e_i
-    ends_by_start = scan("e", "s", events_first=True, out="b")        # ends at or before s_i
+    end, probe_end, probe_start, start = 0, 1, 2, 3
+    rows = None
+    for time, kind in (("e", end), ("e", probe_end), ("s", probe_start), ("s", start)):
+        part = counted.select("user_id", "session_id", F.col(time).alias("t"), F.lit(kind).alias("kind"))
+        rows = part if rows is None else rows.unionByName(part)
+    scanned = running_aggregates(rows, ["user_id"], ["t", "kind", "session_id"], {
+        "a": ((F.col("kind") == start).cast("long"), "sum"),   # starts strictly before e_i
+        "b": ((F.col("kind") == end).cast("long"), "sum")})    # ends at or before s_i
+    starts_before_end = scanned.where(F.col("kind") == probe_end).select("user_id", "session_id", "a")
+    ends_by_start = scanned.where(F.col("kind") == probe_start).select("user_id", "session_id", "b")
     zero = counted.where(F.col("s") == F.col("e"))
     zero_at = zero.groupBy("user_id", "s").agg(F.count(F.lit(1)).alias("c"))
     per_session = (counted.join(starts_before_end, ["user_id", "session_id"])
