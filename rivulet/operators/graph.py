@@ -20,7 +20,9 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_iterations
     """Connected components of a bipartite graph given as (left, right) edges.
 
     Every component is labelled with its least ``left`` node.  Labels spread by
-    min-propagation over two hops per iteration until no label changes.  Returns
+    min-propagation over two hops per iteration; each node then also takes the
+    label of its label (pointer jumping), so long chains shrink geometrically
+    instead of one hop per round.  Iterates until no label changes.  Returns
     (left node, component) and (right node, component) tables.
     """
     spark = edges.sparkSession
@@ -30,9 +32,11 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_iterations
                   .distinct().checkpoint())
     labels = edges.select("l").distinct().withColumn("label", F.col("l")).checkpoint()
     for _ in range(max_iterations):
-        right_labels = (edges.join(labels, "l").groupBy("r").agg(F.min("label").alias("rlabel")))
-        new_labels = (edges.join(right_labels, "r").groupBy("l")
-                           .agg(F.min("rlabel").alias("label"))).checkpoint()
+        right_labels = edges.join(labels, "l").groupBy("r").agg(F.min("label").alias("rlabel"))
+        hop = (edges.join(right_labels, "r").groupBy("l").agg(F.min("rlabel").alias("label")))
+        parents = hop.select(F.col("l").alias("p"), F.col("label").alias("plabel"))
+        new_labels = (hop.join(parents, hop.label == parents.p, "left")
+                         .select("l", F.least("label", "plabel").alias("label"))).checkpoint()
         changed = (new_labels.alias("n").join(labels.alias("o"), "l")
                    .where(F.col("n.label") < F.col("o.label")).limit(1).count())
         labels = new_labels

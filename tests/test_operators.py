@@ -179,3 +179,11 @@ def test_running_sum_property(spark, rows, partitions):
     df = spark.createDataFrame(indexed, "k int, o int, v int")
     got = running_aggregate(df, ["k"], ["o"], F.col("v"), "sum", "s", num_partitions=partitions).collect()
     assert {(r.k, r.o): r.s for r in got} == _brute_running(indexed, "sum", False)
+
+
+def test_components_converge_on_a_long_chain(spark):
+    # A path u0 - p0 - u1 - p1 - ... of 300 users: one component labelled 0.
+    edges = [(i, i) for i in range(300)] + [(i + 1, i) for i in range(299)]
+    users, _ = bipartite_components(spark.createDataFrame(edges, "u long, p long"), "u", "p",
+                                    max_iterations=40)
+    assert {r.label for r in users.collect()} == {0}
