@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.scoring import RISK_SCORECARD
 from rivulet.functions.times import survey_date, survey_time
-from rivulet.plans.survey import RISK_SCORE_SQL, SURVEY_DATE_SQL
+from rivulet.plans.survey import RISK_SCORE_SQL, SURVEY_DATE_SQL, score_cohort
 from rivulet.schemas import RAW_CANONICAL, RAW_SURVEY_COLUMNS, STAGED_CANONICAL, STAGED_COLUMNS
 from rivulet.session import new_work_folder, read_table
 from rivulet.sinks.tables import TableTarget, read_table as read_target, replace_table
@@ -213,3 +213,24 @@ SURVEY_DUPLICATE_ANSWERS_SQL = f"""
 SELECT min(line) AS first_line, count(*) AS copies, list_sort(list(line)) AS lines
 FROM survey_responses GROUP BY {_RAW_COLS} HAVING count(*) >= 2
 """
+
+
+def cohort_score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagship cohort rows per risk score, with the share and the running share of rows
+    scoring at most that much; the scorecard's few values keep the window small."""
+    counts =(score_cohort(_staged(spark, tables_dir)).groupBy("predictive_score")
+              .agg(F.count(F.lit(1)).alias("rows")))
+    everything = Window.partitionBy(F.lit(0))
+    upto = everything.orderBy("predictive_score").rowsBetween(Window.unboundedPreceding, 0)
+    return counts.select("predictive_score", "rows",
+                         (F.col("rows") / F.sum("rows").over(everything)).alias("share"),
+                         (F.sum("rows").over(upto) / F.sum("rows").over(everything)).alias("cumulative_share"))
+
+
+COHORT_SCORE_DISTRIBUTION_SQL = f"""
+SELECT predictive_score, count(*) AS rows, count(*) / sum(count(*)) OVER () AS share,
+       sum(count(*)) OVER (ORDER BY predictive_score) / sum(count(*)) OVER () AS cumulative_share
+FROM (SELECT {RISK_SCORE_SQL} AS predictive_score FROM survey_export
+      WHERE gender = 'Female' AND country = 'United States')
+GROUP BY predictive_score
+"""

@@ -14,6 +14,9 @@ CASES = {
     "survey_end_to_end": (survey.survey_end_to_end_job, survey.SCORED_PREPARED_COHORT_SQL),
     "survey_invalid_answer_times": (survey.survey_invalid_answer_times, survey.INVALID_ANSWER_TIMES_SQL),
     "invalid_time_report": (replicate.invalid_time_report, replicate.INVALID_TIME_REPORT_SQL),
+    "duplicate_business_keys": (replicate.duplicate_business_keys, replicate.DUPLICATE_BUSINESS_KEYS_SQL),
+    "cohort_score_distribution": (survey_reports.cohort_score_distribution,
+                                  survey_reports.COHORT_SCORE_DISTRIBUTION_SQL),
     "survey_answer_distribution": (survey_reports.survey_answer_distribution,
                                    survey_reports.SURVEY_ANSWER_DISTRIBUTION_SQL),
     "treatment_rate_by_country": (survey_reports.treatment_rate_by_country,
