@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rivulet.plans import survey
 from rivulet.schemas import STAGED_SURVEY
-from rivulet.sinks.tables import TableTarget, append_table, read_table, replace_table, write_csv
+from rivulet.sinks.tables import TableTarget, append_table, read_table, replace_table
 from rivulet.sources.csv import read_csv
 
 
