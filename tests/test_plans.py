@@ -1,12 +1,32 @@
 """Physical plan checks: pushdown, pruning, no Python in hot paths, no needless shuffles."""
 
-from rivulet.plans import sessions, survey
+import pytest
+
+from rivulet.plans import events, moderation, prices, search, sessions, survey, survey_reports, tickets
 
 
 def _plan(df) -> str:
+    df.write.format("noop").mode("overwrite").save()   # the final adaptive plan
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _single_partition_parents(plan: str) -> list[list[str]]:
+    """For every single-partition exchange, the operator lines above it up to the root."""
+    lines = plan.splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    found = []
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" not in line:
+            continue
+        parents, level = [], depth[i]
+        for j in range(i - 1, -1, -1):
+            if depth[j] < level:
+                parents.append(lines[j].strip(" :+-"))
+                level = depth[j]
+        found.append(parents)
+    return found
+
+
 def test_flagship_pushes_filters_prunes_columns_and_never_shuffles(spark, small_tables):
     plan = _plan(survey.score_cohort_job(spark, small_tables))
     assert "Exchange" not in plan
@@ -19,3 +39,28 @@ def test_daily_users_combine_map_side(spark, small_tables):
     plan = _plan(sessions.daily_active_users(spark, small_tables))
     assert "partial_max_by" in plan
     assert "PythonUDF" not in plan
+
+
+REPORTS = [
+    survey_reports.survey_answer_distribution, survey_reports.score_by_segment,
+    survey_reports.survey_validation_report, prices.price_latest_change, tickets.ticket_status_matrix,
+    moderation.flag_code_counts, search.top_search_filters, search.search_then_buy,
+    search.search_sessionization, sessions.sessions_by_device_daily, sessions.action_funnel,
+    sessions.page_transition_counts, sessions.overlapping_sessions_per_user,
+    sessions.user_activity_profile, events.late_event_report, events.hourly_event_counts,
+]
+
+
+@pytest.mark.parametrize("report", REPORTS, ids=lambda f: f.__name__)
+def test_reports_stay_in_the_jvm_and_never_gather_data_rows(spark, small_tables, report):
+    plan = _plan(report(spark, small_tables))
+    for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
+                 "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert node not in plan
+    for parents in _single_partition_parents(plan):
+        # Allowed: the final merge of a global aggregate, a window over the rows a top-k
+        # cut kept, or a table that is then broadcast (scan carries, one row per partition).
+        assert (any("BroadcastExchange" in p for p in parents)
+                or parents and (parents[0].startswith("HashAggregate")
+                                or parents[0].startswith("TakeOrderedAndProject")
+                                or "rank(" in " ".join(parents[:3])))
