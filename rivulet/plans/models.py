@@ -30,7 +30,7 @@ from rivulet.functions.text import label
 from rivulet.functions.times import iso_time, minutes_between
 from rivulet.plans.common import current
 from rivulet.schemas import STAGED_COLUMNS
-from rivulet.session import read_table
+from rivulet.session import read_export
 
 NB_FEATURES = ["family_history", "coping_struggles", "self_employed", "days_indoors",
                "growing_stress", "change_habits", "mental_health_history", "mood_swings",
@@ -91,7 +91,7 @@ def naive_bayes_scores(staged: DataFrame, features: list[str] = NB_FEATURES) ->
 
 def treatment_naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chance of having sought treatment for held-out staged respondents."""
-    return naive_bayes_scores(read_table(spark, tables_dir, "survey_export"))
+    return naive_bayes_scores(read_export(spark, tables_dir, "survey_export"))
 
 
 def _equals(value):
@@ -114,7 +114,7 @@ def scorecard_weights_fit(spark: SparkSession, tables_dir: str, points: int = 10
     row also carries the holdout AUC of the fitted model.
     """
     answers = [c for c in RISK_SCORECARD.columns if c != "treatment"]
-    rows = (read_table(spark, tables_dir, "survey_export").distinct()
+    rows = (read_export(spark, tables_dir, "survey_export").distinct()
             .where(F.col("id").isNotNull() & F.col("treatment").isNotNull())
             .select("id", F.col("treatment").cast("double").alias("label"),
                     *[_value_text(c).alias(c) for c in answers]))

@@ -25,7 +25,7 @@ from rivulet.functions.times import invalid_survey_time, survey_date
 from rivulet.operators.scan import number_rows
 from rivulet.schemas import (RAW_FLAG_COLUMNS, RAW_TO_STAGED, SCORED_COLUMNS, SCORED_SURVEY,
                              STAGED_COLUMNS, STAGED_SURVEY)
-from rivulet.session import new_work_folder, read_table
+from rivulet.session import new_work_folder, read_export
 from rivulet.sinks.tables import TableTarget, append_table, read_table as read_target, write_csv
 from rivulet.sources.csv import read_csv
 
@@ -158,13 +158,13 @@ def daily_run(spark: SparkSession, staging: DataFrame, snapshot_root: str, outpu
 
 def score_cohort_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship: score the female United States cohort of the staging table."""
-    return score_cohort(read_table(spark, tables_dir, "survey_export"))
+    return score_cohort(read_export(spark, tables_dir, "survey_export"))
 
 
 def prepare_survey_job(spark: SparkSession, tables_dir: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Prepare the raw answer file into a headed CSV and return it as written."""
     target = new_work_folder(spark, "prepared") + "/prepared_survey.csv"
-    result = prepare_file(spark, read_table(spark, tables_dir, "survey_responses"), target, limit)
+    result = prepare_file(spark, read_export(spark, tables_dir, "survey_responses"), target, limit)
     return read_csv(spark, result.path, STAGED_SURVEY, header=True)
 
 
@@ -172,7 +172,7 @@ def export_survey_snapshot_job(spark: SparkSession, tables_dir: str,
                                run_date: dt.date = dt.date(2025, 6, 5)) -> DataFrame:
     """Snapshot the staging table for a run date and return the snapshot as read back."""
     root = new_work_folder(spark, "snapshots")
-    path = export_snapshot(read_table(spark, tables_dir, "survey_export"), root, run_date)
+    path = export_snapshot(read_export(spark, tables_dir, "survey_export"), root, run_date)
     return read_snapshot(spark, path)
 
 
@@ -180,7 +180,7 @@ def daily_snapshot_and_score_job(spark: SparkSession, tables_dir: str,
                                  run_date: dt.date = dt.date(2025, 6, 5)) -> DataFrame:
     """The daily run over the staging table, returning the dated scores as written."""
     work = new_work_folder(spark, "daily")
-    output = daily_run(spark, read_table(spark, tables_dir, "survey_export"),
+    output = daily_run(spark, read_export(spark, tables_dir, "survey_export"),
                        f"{work}/snapshots", f"{work}/scores", run_date)
     return read_scores(spark, output)
 
@@ -189,7 +189,7 @@ def survey_end_to_end_job(spark: SparkSession, tables_dir: str, limit: int = DEF
                           run_date: dt.date = dt.date(2025, 6, 5)) -> DataFrame:
     """Raw file -> prepared CSV -> staging table -> dated snapshot -> cohort scores."""
     work = new_work_folder(spark, "survey")
-    prepared = prepare_file(spark, read_table(spark, tables_dir, "survey_responses"),
+    prepared = prepare_file(spark, read_export(spark, tables_dir, "survey_responses"),
                             f"{work}/prepared/prepared_survey.csv", limit)
     staging = TableTarget(path=f"{work}/staging")
     import_csv(spark, prepared.path, staging)
@@ -254,7 +254,7 @@ STAGED_TABLE_SQL = "SELECT * FROM survey_export"
 
 def survey_invalid_answer_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw survey rows whose non-empty answer time cannot be read, with line and text."""
-    return invalid_answer_times(read_table(spark, tables_dir, "survey_responses"))
+    return invalid_answer_times(read_export(spark, tables_dir, "survey_responses"))
 
 
 INVALID_ANSWER_TIMES_SQL = f"""

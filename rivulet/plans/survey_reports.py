@@ -9,18 +9,18 @@ from rivulet.functions.scoring import RISK_SCORECARD
 from rivulet.functions.times import survey_date, survey_time
 from rivulet.plans.survey import RISK_SCORE_SQL, SURVEY_DATE_SQL, score_cohort
 from rivulet.schemas import RAW_CANONICAL, RAW_SURVEY_COLUMNS, STAGED_CANONICAL, STAGED_COLUMNS
-from rivulet.session import new_work_folder, read_table
+from rivulet.session import new_work_folder, read_export
 from rivulet.sinks.tables import TableTarget, read_table as read_target, replace_table
 
 ANSWER_COLUMNS = STAGED_COLUMNS[2:]
 
 
 def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "survey_export")
+    return read_export(spark, tables_dir, "survey_export")
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "survey_responses")
+    return read_export(spark, tables_dir, "survey_responses")
 
 
 def _as_text(name: str) -> Column:

@@ -19,7 +19,7 @@ from rivulet.functions.scoring import FLAGSHIP_COHORT, RISK_SCORECARD, cohort_fi
 from rivulet.operators.latest import latest_by_key
 from rivulet.plans.survey import RISK_SCORE_SQL, export_snapshot, read_snapshot
 from rivulet.schemas import STAGED_COLUMNS, STAGED_SURVEY, TOPIC_KEYS
-from rivulet.session import new_work_folder, read_table, table_path
+from rivulet.session import new_work_folder, read_export, table_path
 from rivulet.sinks.keyed import read_keyed, upsert
 from rivulet.sinks.topic import publish
 from rivulet.sources.topic import TopicEndpoint, read_topic, subscribe
@@ -49,7 +49,7 @@ def publish_survey_topic(spark: SparkSession, tables_dir: str,
                          run_date: dt.date = dt.date(2025, 6, 5)) -> DataFrame:
     """Snapshot the staging table, publish it to a fresh topic, return the published values."""
     work = new_work_folder(spark, "publish")
-    snapshot = export_snapshot(read_table(spark, tables_dir, "survey_export"), f"{work}/snapshots", run_date)
+    snapshot = export_snapshot(read_export(spark, tables_dir, "survey_export"), f"{work}/snapshots", run_date)
     endpoint = TopicEndpoint(SURVEY_TOPIC, fmt="parquet", path=f"{work}/topic")
     publish_snapshot(spark, snapshot, endpoint)
     return read_topic(spark, endpoint).select(decode_value(F.col("value")).alias("value"))
@@ -85,7 +85,7 @@ def publish_drain_roundtrip(spark: SparkSession, tables_dir: str,
     Raises when a published value did not land at least as often as it was published.
     """
     work = new_work_folder(spark, "roundtrip")
-    snapshot = export_snapshot(read_table(spark, tables_dir, "survey_export"), f"{work}/snapshots", run_date)
+    snapshot = export_snapshot(read_export(spark, tables_dir, "survey_export"), f"{work}/snapshots", run_date)
     endpoint = TopicEndpoint(SURVEY_TOPIC, fmt="parquet", path=f"{work}/topic")
     published_values = survey_values(read_snapshot(spark, snapshot))
     publish(published_values, endpoint)

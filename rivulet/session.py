@@ -68,6 +68,6 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str):
+def read_export(spark: SparkSession, tables_dir: str, name: str):
     """Read one exported Parquet table."""
     return spark.read.parquet(table_path(tables_dir, name))
