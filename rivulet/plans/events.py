@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import label
 from rivulet.functions.times import iso_time
-from rivulet.operators.latest import latest_by_key
 from rivulet.operators.scan import running_aggregate
 from rivulet.plans.common import current, current_sql, documents, iso_sql, label_sql
 from rivulet.schemas import EVENT_LOGS
 from rivulet.session import new_work_folder, table_path
-from rivulet.sources.documents import stream_documents
-from rivulet.streaming.runner import EPOCH_COLUMN, epoch_folder_writer, run_until_caught_up
+from rivulet.sinks.tables import path_exists
+from rivulet.sources.documents import stream_documents, stream_glob
+from rivulet.streaming.runner import run_until_caught_up
 
 
 def hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,20 +68,36 @@ def stream_window_counts(spark: SparkSession, source: str, output: str, checkpoi
                          lateness: str = "2 hours", max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the windowed count over newly exported event files until caught up.
 
-    Windows are emitted as they change (update mode) into per-batch folders; the
-    final count of a window is its last emitted version.  Late rows behind the
-    watermark are dropped and their windows' state released, so state stays bounded.
-    A kept checkpoint carries window state across restarts.
+    The stream emits each window once, in append mode, after the watermark (the
+    newest event time seen minus ``lateness``) has passed its end; rows behind the
+    watermark are dropped and closed windows leave the state, so state stays
+    bounded.  The file sink and the checkpoint make emission exactly once across
+    restarts.
+
+    A bounded run ends before the last windows close.  The result therefore adds,
+    as provisional counts, the windows still open at the final watermark, counted
+    in batch from the same export; they are replaced by the stream's own emission
+    once later data moves the watermark past them.
     """
     options = {} if max_files_per_trigger is None else {"maxFilesPerTrigger": str(max_files_per_trigger)}
     events = stream_documents(spark, source, EVENT_LOGS, options=options)
-    counts = windowed_event_counts(events, lateness)
-    writer = (counts.withColumn("_emitted", F.current_timestamp()).writeStream.outputMode("update")
-              .foreachBatch(epoch_folder_writer(output)))
-    run_until_caught_up(writer, checkpoint)
-    emitted = spark.read.parquet(output)
-    latest = latest_by_key(emitted.drop("_emitted"), ["window_start", "event_type"], EPOCH_COLUMN)
-    return latest.drop(EPOCH_COLUMN)
+    writer = (windowed_event_counts(events, lateness).writeStream.outputMode("append")
+              .format("parquet").option("path", output))
+    query = run_until_caught_up(writer, checkpoint)
+    watermark = _final_watermark(query)
+    schema = "window_start timestamp_ntz, window_end timestamp_ntz, event_type string, events bigint"
+    closed = (spark.read.parquet(output) if path_exists(spark, f"{output}/_spark_metadata")
+              else spark.createDataFrame([], schema))
+    exported = spark.read.schema(EVENT_LOGS).parquet(stream_glob(source))
+    still_open = windowed_event_counts(exported, lateness).where(F.col("window_end") > F.lit(watermark))
+    return closed.unionByName(still_open)
+
+
+def _final_watermark(query) -> dt.datetime:
+    """The query's event-time watermark after its last batch, as a zone-less UTC time."""
+    progress = query.lastProgress or {}
+    text = (progress.get("eventTime") or {}).get("watermark", "1970-01-01T00:00:00.000Z")
+    return dt.datetime.fromisoformat(text.replace("Z", "+00:00")).replace(tzinfo=None)
 
 
 def event_window_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
