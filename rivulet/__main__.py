@@ -14,6 +14,8 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import SparkSession
+
 from rivulet.plans import JOBS
 from rivulet.session import build_session
 
@@ -36,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name:36s} {doc[0] if doc else ''}")
         return 0
 
+    started_here = SparkSession.getActiveSession() is None
     spark = build_session(f"rivulet-{args.name}")
     try:
         result = JOBS[args.name](spark, args.tables)
@@ -44,7 +47,8 @@ def main(argv: list[str] | None = None) -> int:
             writer = writer.option("header", "true")
         writer.save(args.output)
     finally:
-        spark.stop()
+        if started_here:
+            spark.stop()
     return 0
 
 
