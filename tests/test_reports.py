@@ -5,6 +5,8 @@ import itertools
 import math
 from collections import Counter
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from oracle import duckdb_over
@@ -136,3 +138,22 @@ def test_models_produce_held_out_predictions(spark, small_tables):
     assert {r.cluster for r in clusters.collect()} <= set(range(4))
     weights = models.scorecard_weights_fit(spark, small_tables).collect()
     assert weights and all(r.points % 5 == 0 for r in weights)
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 20), st.integers(0, 8)), min_size=1, max_size=25))
+def test_overlapping_pairs_property(spark, tmp_path_factory, spans):
+    folder = str(tmp_path_factory.mktemp("overlaps"))
+    t = "2025-01-01T00:{:02d}:00"
+    rows = [(f"s{i}", i, user, t.format(start), t.format(start + length), [1], "web", [])
+            for i, (user, start, length) in enumerate(spans)]
+    _write_sessions(spark, folder, rows)
+    got = {r.user_id: (r.sessions, r.overlapping_pairs)
+           for r in sessions.overlapping_sessions_per_user(spark, folder).collect()}
+    expected = {}
+    for user in {u for u, _, _ in spans}:
+        mine = [(s, s + n) for u, s, n in spans if u == user]
+        pairs = sum(1 for a, b in itertools.combinations(mine, 2) if a[0] < b[1] and b[0] < a[1])
+        if pairs:
+            expected[user] = (len(mine), pairs)
+    assert got == expected
