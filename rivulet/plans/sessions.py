@@ -167,17 +167,18 @@ def overlapping_sessions_per_user(spark: SparkSession, tables_dir: str) -> DataF
     end, probe_end, probe_start, start = 0, 1, 2, 3
     rows = None
     for time, kind in (("e", end), ("e", probe_end), ("s", probe_start), ("s", start)):
-        part = counted.select("user_id", "session_id", F.col(time).alias("t"), F.lit(kind).alias("kind"))
+        part = counted.select("user_id", "session_id", "s", "e", F.col(time).alias("t"),
+                              F.lit(kind).alias("kind"))
         rows = part if rows is None else rows.unionByName(part)
     scanned = running_aggregates(rows, ["user_id"], ["t", "kind", "session_id"], {
         "a": ((F.col("kind") == start).cast("long"), "sum"),   # starts strictly before e_i
         "b": ((F.col("kind") == end).cast("long"), "sum")})    # ends at or before s_i
-    starts_before_end = scanned.where(F.col("kind") == probe_end).select("user_id", "session_id", "a")
+    # Everything below reads the scan's checkpointed rows, never the sessions again.
+    starts_before_end = scanned.where(F.col("kind") == probe_end).select("user_id", "session_id", "s", "e", "a")
     ends_by_start = scanned.where(F.col("kind") == probe_start).select("user_id", "session_id", "b")
-    zero = counted.where(F.col("s") == F.col("e"))
-    zero_at = zero.groupBy("user_id", "s").agg(F.count(F.lit(1)).alias("c"))
-    per_session = (counted.join(starts_before_end, ["user_id", "session_id"])
-                          .join(ends_by_start, ["user_id", "session_id"])
+    zero_at = (starts_before_end.where(F.col("s") == F.col("e"))
+               .groupBy("user_id", "s").agg(F.count(F.lit(1)).alias("c")))
+    per_session = (starts_before_end.join(ends_by_start, ["user_id", "session_id"])
                           .join(zero_at, ["user_id", "s"], "left")
                           .select("user_id",
                                   (F.col("a") - F.col("b")
