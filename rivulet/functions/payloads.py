@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from rivulet.schemas import STAGED_SURVEY, TOPIC_KEYS
 
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def encode_json(columns: list[str], keys: dict[str, str] | None = None) -> Column:

@@ -13,12 +13,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shape of a valid document time (the cast then rejects impossible dates).
-ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 # Survey answer times: month, day and hour may lack leading zeros in the first form.
-SURVEY_SLASH_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$"
+SURVEY_SLASH_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}\z"
 SURVEY_SLASH_FORMAT = "M/d/yyyy H:mm"
-SURVEY_DASH_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+SURVEY_DASH_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 SURVEY_DASH_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 

@@ -24,7 +24,8 @@ def test_yes_flags(spark):
 def test_iso_times(spark):
     texts = ["2025-03-14T10:00:00", "2025-03-14T10:00:00.123456", "", None, "bad",
              "2025-02-30T10:00:00", "2025-03-14T10:00:00+03:00", "14/03/2025 10:00",
-             "2025-13-01T10:00:00", "2025-03-14T10:00:00.1234567", " 2025-03-14T10:00:00"]
+             "2025-13-01T10:00:00", "2025-03-14T10:00:00.1234567", " 2025-03-14T10:00:00",
+             "2025-03-14T10:00:00\n", "２０２５-03-14T10:00:00"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.ts for r in df.select(iso_time("t").alias("ts")).collect()]
     assert got[0] == dt.datetime(2025, 3, 14, 10, 0)
