@@ -145,12 +145,12 @@ def scorecard_weights_fit(spark: SparkSession, tables_dir: str, points: int = 10
 
 
 def review_block_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out current reviews with the predicted chance of being blocked.
+    """Every current review with the predicted chance of being blocked.
 
     Features: TF-IDF of the review text (hashed words), the rating one-hot encoded
     (null its own value), and how often each flag code occurs.  The model is a
-    logistic regression trained outside a key-hashed holdout; every output row
-    carries the holdout AUC.
+    logistic regression trained outside a key-hashed holdout; ``held_out`` marks the
+    reviews it did not see, on which the reported AUC is measured.
     """
     reviews = current(spark, tables_dir, "moderation_queue",
                       ["review_text", "rating", "flags", "moderation_status"])
@@ -175,12 +175,12 @@ def review_block_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
         LogisticRegression(regParam=0.01, maxIter=50),
     ]
     model = Pipeline(stages=stages).fit(data.where(~_holdout("review_id")))
-    predictions = model.transform(data.where(_holdout("review_id")))
-    auc = BinaryClassificationEvaluator().evaluate(predictions)
-    return predictions.select(
+    auc = BinaryClassificationEvaluator().evaluate(model.transform(data.where(_holdout("review_id"))))
+    return model.transform(data).select(
         "review_id", (F.col("label") == 1.0).alias("blocked"),
         vector_to_array("probability")[1].alias("p_blocked"),
         (F.col("prediction") == 1.0).alias("predicted_blocked"),
+        _holdout("review_id").alias("held_out"),
         F.lit(auc).alias("holdout_auc"))
 
 

@@ -132,8 +132,12 @@ def test_page_rank_sums_to_one(spark, small_tables):
 
 def test_models_produce_held_out_predictions(spark, small_tables):
     blocked = models.review_block_classifier(spark, small_tables)
-    assert blocked.columns == ["review_id", "blocked", "p_blocked", "predicted_blocked", "holdout_auc"]
-    assert all(0 <= r.p_blocked <= 1 for r in blocked.collect())
+    assert blocked.columns == ["review_id", "blocked", "p_blocked", "predicted_blocked", "held_out",
+                               "holdout_auc"]
+    rows = blocked.collect()
+    assert all(0 <= r.p_blocked <= 1 for r in rows)
+    reviews = spark.read.parquet(f"{small_tables}/moderation_queue.parquet").select("review_id").distinct()
+    assert len(rows) == reviews.count() and any(r.held_out for r in rows)
     clusters = models.kmeans_session_clusters(spark, small_tables, k=4)
     assert {r.cluster for r in clusters.collect()} <= set(range(4))
     weights = models.scorecard_weights_fit(spark, small_tables).collect()
