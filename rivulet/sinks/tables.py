@@ -90,3 +90,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def jdbc_target(url: str, table: str, user: str | None = None, password: str | None = None,
+                driver: str | None = None, partition_column: str | None = None,
+                lower_bound: int | None = None, upper_bound: int | None = None,
+                num_partitions: int | None = None, batch_size: int = 10_000) -> TableTarget:
+    """A JDBC table as a target or source.
+
+    Reads split into ``num_partitions`` range queries over ``partition_column``
+    between the bounds (so a large table is read in parallel), writes go in batches
+    of ``batch_size`` rows, and zone-less timestamps are read back as such.
+    Credentials come from the caller.
+    """
+    options = {"url": url, "batchsize": str(batch_size), "preferTimestampNTZ": "true"}
+    for key, value in (("user", user), ("password", password), ("driver", driver)):
+        if value is not None:
+            options[key] = value
+    if partition_column is not None:
+        if None in (lower_bound, upper_bound, num_partitions):
+            raise ValueError("a partitioned read needs lower_bound, upper_bound and num_partitions")
+        options.update({"partitionColumn": partition_column, "lowerBound": str(lower_bound),
+                        "upperBound": str(upper_bound), "numPartitions": str(num_partitions)})
+    return TableTarget(fmt="jdbc", table=table, options=options)
