@@ -10,9 +10,16 @@ def top_k_with_ties(df: DataFrame, value: str, k: int, rank_name: str = "rank")
     """Rows whose rank is at most ``k``; rank = 1 + rows with a strictly greater ``value``.
 
     The cut value is the k-th greatest ``value`` (a bounded top-k, merged from
-    per-partition top-k lists).  The final rank is computed only over the kept rows,
-    whose number is the size of the report itself.
+    per-partition top-k lists).  Kept rows carry at most ``k`` distinct values, so
+    ranks are computed over those values alone -- a table of at most ``k`` rows,
+    broadcast back -- however many rows tie at the cut.
     """
     cut = df.select(value).orderBy(F.col(value).desc()).limit(k).select(F.min(value))
     kept = df.where(F.col(value) >= cut.scalar())
-    return kept.withColumn(rank_name, F.rank().over(Window.orderBy(F.col(value).desc())).cast("int"))
+    per_value = kept.groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
+    greater = Window.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = per_value.select(
+        F.col(value).alias("_value"),
+        (F.lit(1) + F.coalesce(F.sum("_rows").over(greater), F.lit(0))).cast("int").alias(rank_name))
+    return (kept.join(F.broadcast(ranks), F.col(value) == F.col("_value"))
+                .drop("_value"))
