@@ -6,9 +6,11 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from rivulet.plans import events, replicate, topic
-from rivulet.schemas import TOPIC_RECORD
+from rivulet.schemas import EVENT_LOGS, TOPIC_RECORD
 from rivulet.sinks.topic import publish
+from rivulet.sources.documents import stream_documents
 from rivulet.sources.topic import TopicEndpoint, read_topic
+from rivulet.streaming import stream_to_view
 
 
 def _publish(spark, endpoint, values):
@@ -122,3 +124,15 @@ def test_window_counts_hold_on_time_rows_when_the_watermark_moves(spark, scratch
     on_counts = Counter(t.replace(minute=0) for t in on_time)
     for window, on in on_counts.items():
         assert on <= got[window] <= all_counts[window]
+
+
+def test_stream_to_view_with_files_and_in_memory(spark, scratch):
+    rows = [("a", 1, "2025-01-01T00:00:00", "login", "x"), ("b", 2, None, "logout", "y")]
+    spark.createDataFrame(rows, EVENT_LOGS).write.parquet(f"{scratch}/export/p1")
+    source = f"{scratch}/export/*"
+    landed = stream_to_view(stream_documents(spark, source, EVENT_LOGS), "events_landed",
+                            f"{scratch}/ckpt1", path=f"{scratch}/landed")
+    assert sorted(r._id for r in landed.collect()) == ["a", "b"]
+    preview = stream_to_view(stream_documents(spark, source, EVENT_LOGS), "events_preview",
+                             f"{scratch}/ckpt2")
+    assert spark.sql("SELECT count(*) FROM events_preview").first()[0] == 2 == preview.count()
