@@ -8,6 +8,7 @@ unquoted empty field is null and a quoted empty field ``""`` is the empty string
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Writer options of the shared dialect.
@@ -36,11 +37,13 @@ READ_OPTIONS = {
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             header: bool = False, sep: str = ",", infer: bool = False) -> DataFrame:
+             header: bool = False, sep: str = ",", infer: bool = False,
+             na_values: list[str] | None = None) -> DataFrame:
     """Read CSV bound by position to ``schema``; cells that do not parse become null.
 
     With ``header`` the first line of each file is skipped.  Without a schema, column
-    types are inferred when ``infer`` is set, else everything is text.
+    types are inferred when ``infer`` is set, else everything is text.  Text cells
+    equal to one of ``na_values`` (for example ``NA`` or ``N/A``) become null.
     """
     reader = spark.read.options(**{**READ_OPTIONS, "sep": sep}).option("header", str(header).lower())
     if schema is not None:
@@ -48,4 +51,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
         reader = reader.schema(schema).option("enforceSchema", "true")
     elif infer:
         reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    df = reader.csv(path)
+    if not na_values:
+        return df
+    return df.select(*[
+        F.when(F.col(f"`{f.name}`").isin(*na_values), F.lit(None)).otherwise(F.col(f"`{f.name}`"))
+         .alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
+        for f in df.schema.fields])

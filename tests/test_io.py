@@ -105,3 +105,12 @@ def test_prepare_numbers_in_file_order_and_caps(spark, scratch):
     assert [r.answer_date for r in full] == [dt.date(2014, 8, 27), None, None, None, dt.date(2014, 8, 27)]
     invalid = {(r.line, r.text) for r in prepared.invalid_times.collect()}
     assert invalid == {(25, "garbage")}
+
+
+def test_inferred_csv_with_missing_markers(spark, scratch):
+    with open(f"{scratch}/raw.csv", "w") as handle:
+        handle.write("Timestamp,Gender,Age\n8/27/2014 11:29,Female,31\nNA,N/A,40\n,Male,\n")
+    df = read_csv(spark, f"{scratch}/raw.csv", header=True, infer=True, na_values=["NA", "N/A"])
+    assert dict(df.dtypes)["Age"] == "int"
+    assert [tuple(r) for r in df.collect()] == [("8/27/2014 11:29", "Female", 31), (None, None, 40),
+                                                (None, "Male", None)]
