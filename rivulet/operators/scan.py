@@ -32,6 +32,16 @@ def _cols(items: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in items]
 
 
+def scan_partitions(df: DataFrame) -> int:
+    """Range partitions for an ordered scan: as many as the input has splits.
+
+    File scans split inputs into pieces of ``spark.sql.files.maxPartitionBytes``, so
+    the count grows with the data (a few for a small table, hundreds of thousands
+    for 100 TB) and each range partition holds about one split's worth of rows.
+    """
+    return max(1, df.rdd.getNumPartitions())
+
+
 def running_aggregates(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str | Column],
                        aggregates: dict[str, tuple[Column, str]], inclusive: bool = False,
                        num_partitions: int | None = None) -> DataFrame:
@@ -44,7 +54,7 @@ def running_aggregates(df: DataFrame, partition_by: Sequence[str], order_by: Seq
     max or min is null there.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or scan_partitions(df)
     keys = list(partition_by)
     order = _cols(order_by)
     names = list(aggregates)
@@ -124,7 +134,7 @@ def number_rows(df: DataFrame, order_by: Sequence[str | Column], name: str = "rn
     partition -- are summed into offsets and broadcast back.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or scan_partitions(df)
     order = _cols(order_by)
     shared_folder(spark)
     staged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
