@@ -22,6 +22,7 @@ def test_yes_flags(spark):
 
 
 def test_iso_times(spark):
+    # Made-up time texts for the test, most deliberately malformed.
     texts = ["2025-03-14T10:00:00", "2025-03-14T10:00:00.123456", "", None, "bad",
              "2025-02-30T10:00:00", "2025-03-14T10:00:00+03:00", "14/03/2025 10:00",
              "2025-13-01T10:00:00", "2025-03-14T10:00:00.1234567", " 2025-03-14T10:00:00",
@@ -34,6 +35,7 @@ def test_iso_times(spark):
 
 
 def test_strict_iso_time_raises_on_bad_text(spark):
+    # Made-up malformed text for the test.
     df = spark.createDataFrame([("bad",)], "t string")
     with pytest.raises(Exception):
         df.select(strict_iso_time("t")).collect()
@@ -42,6 +44,7 @@ def test_strict_iso_time_raises_on_bad_text(spark):
 
 
 def test_survey_dates(spark):
+    # Made-up answer times for the test, some deliberately unreadable.
     texts = ["8/27/2014 11:29", "2014-08-27 11:29:31", "08/07/2014 1:29", "2/30/2014 1:00",
              "unknown", "", None, "2014-08-27T11:29:31"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")

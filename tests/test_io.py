@@ -44,6 +44,7 @@ def test_snapshot_replaces_only_its_date(spark, scratch):
 
 
 def test_import_skips_header_keeps_bad_cells_and_appends(spark, scratch):
+    # Made-up CSV for the test: an impossible date, a non-boolean flag and a short line.
     source = f"{scratch}/prepared.csv"
     with open(source, "w") as handle:
         handle.write("id,answer_date,gender,country,occupation,self_employed,family_history,treatment,"
@@ -108,6 +109,7 @@ def test_prepare_numbers_in_file_order_and_caps(spark, scratch):
 
 
 def test_inferred_csv_with_missing_markers(spark, scratch):
+    # Made-up raw answers for the test, with missing-value markers.
     with open(f"{scratch}/raw.csv", "w") as handle:
         handle.write("Timestamp,Gender,Age\n8/27/2014 11:29,Female,31\nNA,N/A,40\n,Male,\n")
     df = read_csv(spark, f"{scratch}/raw.csv", header=True, infer=True, na_values=["NA", "N/A"])

@@ -22,6 +22,7 @@ def _write_sessions(spark, folder, rows):
 
 
 def test_overlapping_pairs_match_brute_force(spark, scratch):
+    # Made-up sessions for the test: touching, nested, zero-length and backwards spans.
     t = "2025-01-01T00:{:02d}:00"
     spans = [(0, 10), (5, 15), (10, 20), (10, 10), (10, 10), (3, 3), (30, 40), (30, 40), (50, 45)]
     rows = [(f"i{i}", i, 1, t.format(s), t.format(e), [1], "web", ["buy"]) for i, (s, e) in enumerate(spans)]

@@ -31,6 +31,7 @@ def test_drain_restart_adds_only_new_records(spark, scratch):
 
 
 def test_drain_skips_null_payloads(spark, scratch):
+    # Made-up topic records for the test: a payload, a null one and an empty one.
     rows = [(None, b"a", "t", 0, 0, dt.datetime(2025, 1, 1), 0),
             (None, None, "t", 0, 1, dt.datetime(2025, 1, 1), 0),
             (None, b"", "t", 1, 0, dt.datetime(2025, 1, 1), 0)]
@@ -73,6 +74,7 @@ def test_distinct_drain_over_two_runs_equals_one(spark, scratch):
 
 
 def test_stream_replica_restart(spark, scratch):
+    # Made-up event documents for the test, one with a deliberately bad time.
     events = spark.createDataFrame(
         [("x1", 1, "2025-01-01T00:00:00", "login", "a"), ("x2", 1, "bad", "logout", "b\nc")],
         "_id string, event_id long, timestamp string, event_type string, details string")
