@@ -75,15 +75,15 @@ def test_distinct_drain_over_two_runs_equals_one(spark, scratch):
 
 def test_stream_replica_restart(spark, scratch):
     # Made-up event documents for the test, one with a deliberately bad time.
-    events = spark.createDataFrame(
+    docs = spark.createDataFrame(
         [("x1", 1, "2025-01-01T00:00:00", "login", "a"), ("x2", 1, "bad", "logout", "b\nc")],
         "_id string, event_id long, timestamp string, event_type string, details string")
-    events.write.parquet(f"{scratch}/export/part1")
+    docs.write.parquet(f"{scratch}/export/part1")
     spec = replicate.SPECS["event_logs"]
     source = f"{scratch}/export/*"
     out = replicate.stream_replica(spark, spec, source, f"{scratch}/replica", f"{scratch}/ckpt")
     assert out.count() == 2
-    events.withColumn("_id", F.concat("_id", F.lit("b"))).write.parquet(f"{scratch}/export/part2")
+    docs.withColumn("_id", F.concat("_id", F.lit("b"))).write.parquet(f"{scratch}/export/part2")
     out = replicate.stream_replica(spark, spec, source, f"{scratch}/replica", f"{scratch}/ckpt")
     assert sorted(r._id for r in out.collect()) == ["x1", "x1b", "x2", "x2b"]
 
