@@ -138,3 +138,17 @@ h AS (SELECT user_id, count(*) AS hits
 SELECT u.user_id, u.recommended, coalesce(rv.reviewed, 0) AS reviewed, coalesce(h.hits, 0) AS hits
 FROM u LEFT JOIN rv USING (user_id) LEFT JOIN h USING (user_id)
 """
+
+USER_PRODUCT_COMPONENTS_SQL = f"""
+WITH RECURSIVE
+e AS (SELECT user_id AS u, product_id AS p FROM {_REVIEWED_PAIRS}
+      UNION SELECT user_id AS u, product_id AS p FROM {_RECOMMENDED_PAIRS}),
+uu AS (SELECT DISTINCT a.u AS u, b.u AS v FROM e a JOIN e b USING (p)),
+reach(u, v) AS (SELECT u, v FROM uu UNION SELECT r.u, uu.v FROM reach r JOIN uu ON uu.u = r.v),
+comp AS (SELECT u AS user_id, min(v) AS component FROM reach GROUP BY u),
+sizes AS (SELECT component, count(*) AS users_in_component FROM comp GROUP BY component),
+prods AS (SELECT c.component, count(DISTINCT e.p) AS products_in_component
+          FROM comp c JOIN e ON e.u = c.user_id GROUP BY c.component)
+SELECT c.user_id, c.component, s.users_in_component, p.products_in_component
+FROM comp c JOIN sizes s USING (component) JOIN prods p USING (component)
+"""

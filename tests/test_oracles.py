@@ -70,6 +70,8 @@ CASES = {
                                 recommendations.RECOMMENDATION_COVERAGE_SQL),
     "recommended_then_reviewed": (recommendations.recommended_then_reviewed,
                                   recommendations.RECOMMENDED_THEN_REVIEWED_SQL),
+    "user_product_components": (recommendations.user_product_components,
+                                recommendations.USER_PRODUCT_COMPONENTS_SQL),
     "product_rating_summary": (moderation.product_rating_summary, moderation.PRODUCT_RATING_SUMMARY_SQL),
     "flag_code_counts": (moderation.flag_code_counts, moderation.FLAG_CODE_COUNTS_SQL),
     "blocked_rate_by_rating": (moderation.blocked_rate_by_rating, moderation.BLOCKED_RATE_BY_RATING_SQL),
