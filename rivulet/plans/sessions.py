@@ -323,3 +323,29 @@ SELECT user_id, sum(sessions)::BIGINT AS sessions, sum(buys)::BIGINT AS buy_sess
        sum(reviews)::BIGINT AS reviews, min(t) AS first_seen, max(t) AS last_seen
 FROM parts WHERE user_id IS NOT NULL GROUP BY user_id
 """
+
+# PageRank as 200 power iterations over a transition table in which every dangling page
+# links to every page; rows of weight 0 keep every page present in every iteration.
+PAGE_RANK_SQL = f"""
+WITH RECURSIVE
+s AS (SELECT pages_visited AS l FROM {_CURRENT} WHERE pages_visited IS NOT NULL),
+nodes AS (SELECT DISTINCT x AS node FROM s, UNNEST(l) AS t(x) WHERE x IS NOT NULL),
+cnt AS (SELECT count(*) AS n FROM nodes),
+moves AS (SELECT l[i] AS src, l[i + 1] AS dst FROM s, range(1, len(l)) AS r(i)),
+w AS (SELECT src, dst, count(*) AS w FROM moves
+      WHERE src IS NOT NULL AND dst IS NOT NULL AND src <> dst GROUP BY src, dst),
+outw AS (SELECT src, sum(w) AS total FROM w GROUP BY src),
+tr AS (SELECT w.src, w.dst, w.w / outw.total AS p FROM w JOIN outw USING (src)
+       UNION ALL
+       SELECT d.node, a.node, 1.0 / cnt.n FROM nodes d, nodes a, cnt
+       WHERE d.node NOT IN (SELECT src FROM outw)
+       UNION ALL
+       SELECT node, node, 0.0 FROM nodes),
+pr(it, node, rank) AS (
+  SELECT 0, node, 1.0 / (SELECT n FROM cnt) FROM nodes
+  UNION ALL
+  SELECT pr.it + 1, tr.dst, 0.15 / any_value(cnt.n) + 0.85 * sum(pr.rank * tr.p)
+  FROM pr JOIN tr ON pr.node = tr.src, cnt
+  WHERE pr.it < 200 GROUP BY pr.it, tr.dst)
+SELECT node AS page, rank FROM pr WHERE it = 200
+"""
