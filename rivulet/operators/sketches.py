@@ -28,10 +28,14 @@ def _reduce(counts: pd.Series, k: int) -> pd.Series:
 def _summaries(k: int):
     def summarize(batches):
         summary = pd.Series(dtype="int64")
+        total = 0
         for pdf in batches:
             batch = pdf["item"].dropna().value_counts()
+            total += int(batch.sum())
             summary = _reduce(summary.add(batch, fill_value=0).astype("int64"), k)
-        yield pd.DataFrame({"item": summary.index.astype(str), "count": summary.values.astype("int64")})
+        # The task's word count travels with its summary, under a null item.
+        yield pd.DataFrame({"item": list(summary.index.astype(str)) + [None],
+                            "count": list(summary.values.astype("int64")) + [total]})
     return summarize
 
 
@@ -40,18 +44,20 @@ def frequent_items(items: DataFrame, column: str, support: float, error: float)
 
     Every item with true count >= support*N is returned, none with true count
     < (support - error)*N, and each ``estimated_count`` is within error*N below the
-    true count.  Returns (item, estimated_count).
+    true count.  The input is read once; the merged summaries (at most k counters
+    per task) are checkpointed before the final cut.  Returns (item, estimated_count).
     """
     k = math.ceil(1.0 / error)  # N/(k+1) < error*N
     words = items.select(F.col(column).alias("item")).where(F.col("item").isNotNull())
-    total = words.select(F.count(F.lit(1))).scalar()
-    partial = words.mapInPandas(_summaries(k), "item string, count long")
-    summed = partial.groupBy("item").agg(F.sum("count").alias("count"))
+    summed = (words.mapInPandas(_summaries(k), "item string, count long")
+                   .groupBy("item").agg(F.sum("count").alias("count"))
+                   .checkpoint())
+    total = summed.where(F.col("item").isNull()).select(F.sum("count")).first()[0] or 0
+    counters = summed.where(F.col("item").isNotNull())
     # Merge step: subtract the (k+1)-th largest summed counter (0 if there are <= k).
-    kth = summed.orderBy(F.col("count").desc()).limit(k + 1)
-    cut = F.when(kth.select(F.count(F.lit(1))).scalar() > k, kth.select(F.min("count")).scalar()
-                 ).otherwise(F.lit(0))
-    estimated = summed.select("item", (F.col("count") - cut).alias("estimated_count"))
-    return estimated.where(
-        F.col("estimated_count") >= F.lit(support - error) * total
-    ).where(F.col("estimated_count") > 0)
+    top = counters.orderBy(F.col("count").desc()).limit(k + 1)
+    kept, smallest = top.agg(F.count(F.lit(1)), F.min("count")).first()
+    cut = smallest if kept > k else 0
+    estimated = counters.select("item", (F.col("count") - F.lit(cut)).alias("estimated_count"))
+    return estimated.where((F.col("estimated_count") >= F.lit((support - error) * total))
+                           & (F.col("estimated_count") > 0))

@@ -27,12 +27,12 @@ def _length_minutes() -> Column:
 def sessions_by_device_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (day, device): sessions, distinct users, mean length of well-timed sessions."""
     sessions = _sessions(spark, tables_dir, ["user_id", "start_time", "end_time", "device"])
-    return (sessions.where(iso_time("start_time").isNotNull())
-                    .groupBy(F.to_date(iso_time("start_time")).alias("day"),
-                             label("device").alias("device"))
-                    .agg(F.count(F.lit(1)).alias("sessions"),
-                         F.countDistinct("user_id").alias("users"),
-                         F.avg(_length_minutes()).alias("mean_minutes")))
+    timed = (sessions.select("user_id", F.to_date(iso_time("start_time")).alias("day"),
+                             label("device").alias("device"), _length_minutes().alias("minutes"))
+                     .where(F.col("day").isNotNull()))
+    return timed.groupBy("day", "device").agg(F.count(F.lit(1)).alias("sessions"),
+                                              F.countDistinct("user_id").alias("users"),
+                                              F.avg("minutes").alias("mean_minutes"))
 
 
 def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
