@@ -120,11 +120,14 @@ def parse_payloads(spark: SparkSession, endpoint: TopicEndpoint, output: str, qu
     """Stream the topic into typed survey rows; payloads that are not JSON objects go to
     ``quarantine`` with partition, offset and raw text.  Returns the typed rows."""
     def route(batch: DataFrame, epoch_id: int) -> None:
-        parsed = parsed_records(batch)
-        typed_rows(parsed.where(F.col("obj").isNotNull())).drop("timestamp").write.mode("overwrite") \
-            .parquet(f"{output}/{EPOCH_COLUMN}={epoch_id}")
-        parsed.where(F.col("obj").isNull()).select("partition", "offset", "text").write \
-            .mode("overwrite").parquet(f"{quarantine}/{EPOCH_COLUMN}={epoch_id}")
+        parsed = parsed_records(batch).persist()   # written twice: rows and quarantine
+        try:
+            typed_rows(parsed.where(F.col("obj").isNotNull())).drop("timestamp").write \
+                .mode("overwrite").parquet(f"{output}/{EPOCH_COLUMN}={epoch_id}")
+            parsed.where(F.col("obj").isNull()).select("partition", "offset", "text").write \
+                .mode("overwrite").parquet(f"{quarantine}/{EPOCH_COLUMN}={epoch_id}")
+        finally:
+            parsed.unpersist()
 
     run_until_caught_up(subscribe(spark, endpoint).writeStream.foreachBatch(route), checkpoint)
     return spark.read.parquet(output).drop(EPOCH_COLUMN)

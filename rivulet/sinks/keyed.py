@@ -30,22 +30,26 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, key: str, order:
     batches in another order, leaves the same table.
     """
     shared_folder(spark)
-    latest = latest_by_key(updates, key, order).withColumn(BUCKET, bucket_of(key, buckets))
-    writer_options = {"partitionOverwriteMode": "dynamic"}
-    touched = [r[0] for r in latest.select(BUCKET).distinct().collect()]  # at most `buckets` values
-    if not touched:
-        return
-    # Dynamic partition overwrite leaves no success marker at the root, so the table
-    # folder itself marks an existing table.
-    if not path_exists(spark, path):
-        latest.repartition(BUCKET).write.partitionBy(BUCKET).mode("overwrite") \
+    # The batch's newest rows are used twice (touched buckets, then the merge).
+    latest = latest_by_key(updates, key, order).withColumn(BUCKET, bucket_of(key, buckets)).persist()
+    try:
+        writer_options = {"partitionOverwriteMode": "dynamic"}
+        touched = [r[0] for r in latest.select(BUCKET).distinct().collect()]  # at most `buckets` values
+        if not touched:
+            return
+        # Dynamic partition overwrite leaves no success marker at the root, so the table
+        # folder itself marks an existing table.
+        if not path_exists(spark, path):
+            latest.repartition(BUCKET).write.partitionBy(BUCKET).mode("overwrite") \
+                .options(**writer_options).parquet(path)
+            return
+        existing = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
+        merged = latest_by_key(existing.unionByName(latest.select(*existing.columns)), key, order)
+        # One task per touched bucket writes it, so a bucket stays one file.
+        merged.repartition(BUCKET).checkpoint().write.partitionBy(BUCKET).mode("overwrite") \
             .options(**writer_options).parquet(path)
-        return
-    existing = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-    merged = latest_by_key(existing.unionByName(latest.select(*existing.columns)), key, order)
-    # One task per touched bucket writes it, so a bucket stays one file.
-    merged.repartition(BUCKET).checkpoint().write.partitionBy(BUCKET).mode("overwrite") \
-        .options(**writer_options).parquet(path)
+    finally:
+        latest.unpersist()
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
