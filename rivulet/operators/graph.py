@@ -57,20 +57,25 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     loops already removed).  Iterates r = (1-d)/N + d * (P^T r + dangling/N) until the
     L1 change of one iteration is below ``tol``.  Each iteration is one join and
     aggregate, checkpointed, plus one small aggregate that yields the change and
-    the next dangling mass.  Returns (node, rank).
+    the next dangling mass.  The transition table is hash-partitioned by source and
+    the node table by node once, and checkpoints keep that partitioning, so every
+    iteration joins the ranks to the edges without shuffling the edges again.
+    Returns (node, rank).
     """
     spark = nodes.sparkSession
     shared_folder(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     flagged = (nodes.select("node").distinct()
                .join(out_weight, F.col("node") == F.col("src"), "left")
-               .select("node", F.col("src").isNull().alias("dangling")).checkpoint())
+               .select("node", F.col("src").isNull().alias("dangling"))
+               .repartition(parts, "node").checkpoint())
     n, n_dangling = flagged.agg(F.count(F.lit(1)), F.count(F.when(F.col("dangling"), 1))).first()
     if n == 0:
         return flagged.select("node", F.lit(None).cast("double").alias("rank"))
     transitions = (edges.join(out_weight, "src")
                         .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
-                        .checkpoint())
+                        .repartition(parts, "src").checkpoint())
     teleport = (1.0 - damping) / n
     ranks = flagged.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     dangling_mass = n_dangling / n
