@@ -24,19 +24,27 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_iterations
     label of its label (pointer jumping), so long chains shrink geometrically
     instead of one hop per round.  Iterates until no label changes.  Returns
     (left node, component) and (right node, component) tables.
+
+    The edges are stored twice, hash-partitioned by each endpoint, and labels stay
+    partitioned by left node, so a round shuffles only node-sized label tables
+    (after map-side minimums), never the edges.
     """
     spark = edges.sparkSession
     shared_folder(spark)
-    edges = (edges.select(F.col(left).alias("l"), F.col(right).alias("r"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = (edges.select(F.col(left).alias("l"), F.col(right).alias("r"))
                   .where(F.col("l").isNotNull() & F.col("r").isNotNull())
-                  .distinct().checkpoint())
-    labels = edges.select("l").distinct().withColumn("label", F.col("l")).checkpoint()
+                  .distinct())
+    by_left = pairs.repartition(parts, "l").checkpoint()
+    by_right = pairs.repartition(parts, "r").checkpoint()
+    labels = by_left.select("l").distinct().withColumn("label", F.col("l")).checkpoint()
     for _ in range(max_iterations):
-        right_labels = edges.join(labels, "l").groupBy("r").agg(F.min("label").alias("rlabel"))
-        hop = (edges.join(right_labels, "r").groupBy("l").agg(F.min("rlabel").alias("label")))
+        right_labels = by_left.join(labels, "l").groupBy("r").agg(F.min("label").alias("rlabel"))
+        hop = by_right.join(right_labels, "r").groupBy("l").agg(F.min("rlabel").alias("label"))
         parents = hop.select(F.col("l").alias("p"), F.col("label").alias("plabel"))
         new_labels = (hop.join(parents, hop.label == parents.p, "left")
-                         .select("l", F.least("label", "plabel").alias("label"))).checkpoint()
+                         .select("l", F.least("label", "plabel").alias("label"))
+                         .repartition(parts, "l").checkpoint())
         changed = (new_labels.alias("n").join(labels.alias("o"), "l")
                    .where(F.col("n.label") < F.col("o.label")).limit(1).count())
         labels = new_labels
@@ -44,7 +52,7 @@ def bipartite_components(edges: DataFrame, left: str, right: str, max_iterations
             break
     else:
         raise RuntimeError("components did not converge")
-    right_labels = edges.join(labels, "l").groupBy("r").agg(F.min("label").alias("label"))
+    right_labels = by_left.join(labels, "l").groupBy("r").agg(F.min("label").alias("label"))
     return (labels.select(F.col("l").alias(left), "label"),
             right_labels.select(F.col("r").alias(right), "label"))
 
