@@ -120,9 +120,10 @@ def test_payload_fields_need_the_right_json_type(spark):
 
 
 def test_search_words(spark):
-    df = spark.createDataFrame([("  Hello, World!  ПРИВЕТ ... ok?",), (None,), ("",)], "t string")
+    df = spark.createDataFrame([("  Hello, World!  ПРИВЕТ ... ok?",), (None,), ("",),
+                                ("tab\tand no-break　space",)], "t string")
     assert [r.w for r in df.select(search_words("t").alias("w")).collect()] == [
-        ["hello", "world", "привет", "ok"], [], []]
+        ["hello", "world", "привет", "ok"], [], [], ["tab", "and", "no-break", "space"]]
 
 
 def test_funnel_depth_is_an_ordered_subsequence(spark):
