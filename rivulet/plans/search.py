@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.text import search_words
 from rivulet.functions.times import iso_time
 from rivulet.operators.ranking import top_k_with_ties
-from rivulet.operators.scan import running_aggregate
+from rivulet.operators.scan import running_aggregate, running_aggregates
 from rivulet.operators.sketches import frequent_items
 from rivulet.plans.common import current, current_sql, iso_sql
 
@@ -90,22 +90,32 @@ def search_then_buy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search_sessionization(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per user: searches, search sessions (gaps over 30 minutes split), longest session."""
+    """Per user: searches, search sessions (gaps over 30 minutes split), longest session.
+
+    One ordered scan over all searches gives each search the previous search time
+    and its position; a search starts a session after a gap of more than 30 minutes.
+    A second, much smaller scan over only the session starts plus one end marker
+    per user (at position = the user's search count) finds each start's successor,
+    and the difference of positions is the session's length.
+    """
     searches = (_searches(spark, tables_dir, ["user_id", "timestamp"])
                 .select("user_id", "query_id", iso_time("timestamp").alias("t"))
                 .where(F.col("user_id").isNotNull() & F.col("t").isNotNull())
                 .withColumn("us", F.unix_micros(F.col("t").cast("timestamp"))))
-    order = ["us", "query_id"]
-    with_prev = running_aggregate(searches, ["user_id"], order, F.col("us"), "max", "prev_us")
-    flagged = with_prev.withColumn(
-        "starts", (F.col("prev_us").isNull()
-                   | (F.col("us") - F.col("prev_us") > SESSION_GAP_MICROS)).cast("long"))
-    numbered = running_aggregate(flagged, ["user_id"], order, F.col("starts"), "sum", "session_no",
-                                 inclusive=True)
-    per_session = numbered.groupBy("user_id", "session_no").agg(F.count(F.lit(1)).alias("n"))
-    return per_session.groupBy("user_id").agg(F.sum("n").alias("searches"),
-                                              F.count(F.lit(1)).alias("search_sessions"),
-                                              F.max("n").alias("longest"))
+    scanned = running_aggregates(searches, ["user_id"], ["us", "query_id"], {
+        "prev_us": (F.col("us"), "max"),
+        "pos": (F.lit(1).cast("long"), "sum")})
+    starts = (scanned.where(F.col("prev_us").isNull()
+                            | (F.col("us") - F.col("prev_us") > SESSION_GAP_MICROS))
+                     .select("user_id", "pos", F.lit(False).alias("end")))
+    ends = (scanned.groupBy("user_id").agg(F.count(F.lit(1)).alias("pos"))
+                   .select("user_id", "pos", F.lit(True).alias("end")))
+    bounded = running_aggregate(starts.unionByName(ends), ["user_id"], [F.col("pos").desc()],
+                                F.col("pos"), "min", "next_pos")
+    return bounded.groupBy("user_id").agg(
+        F.max(F.when(F.col("end"), F.col("pos"))).alias("searches"),
+        F.count(F.when(~F.col("end"), 1)).alias("search_sessions"),
+        F.max(F.when(~F.col("end"), F.col("next_pos") - F.col("pos"))).alias("longest"))
 
 
 _CURRENT = current_sql("search_queries")
