@@ -33,13 +33,13 @@ def _cols(items: Sequence[str | Column]) -> list[Column]:
 
 
 def scan_partitions(df: DataFrame) -> int:
-    """Range partitions for an ordered scan: as many as the input has splits.
+    """Range partitions for an ordered scan: the session's shuffle partition count.
 
-    File scans split inputs into pieces of ``spark.sql.files.maxPartitionBytes``, so
-    the count grows with the data (a few for a small table, hundreds of thousands
-    for 100 TB) and each range partition holds about one split's worth of rows.
+    That is the setting clusters size to their data volume.  (Asking the input for
+    its own partition count is not free: with adaptive execution it runs the
+    input's shuffle stages just to learn the count.)
     """
-    return max(1, df.rdd.getNumPartitions())
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def running_aggregates(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[str | Column],
