@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,15 +87,17 @@ def stream_window_counts(spark: SparkSession, source: str, output: str, checkpoi
     closed = (spark.read.parquet(output) if path_exists(spark, f"{output}/_spark_metadata")
               else spark.createDataFrame([], schema))
     exported = spark.read.schema(EVENT_LOGS).parquet(stream_glob(source))
-    still_open = windowed_event_counts(exported, lateness).where(F.col("window_end") > F.lit(watermark))
+    # Window ends are instants cast to zone-less time in the session zone; the watermark
+    # is cast the same way.
+    watermark_ntz = F.lit(watermark).cast("timestamp").cast("timestamp_ntz")
+    still_open = windowed_event_counts(exported, lateness).where(F.col("window_end") > watermark_ntz)
     return closed.unionByName(still_open)
 
 
-def _final_watermark(query) -> dt.datetime:
-    """The query's event-time watermark after its last batch, as a zone-less UTC time."""
+def _final_watermark(query) -> str:
+    """The query's event-time watermark after its last batch, as ISO text with its zone."""
     progress = query.lastProgress or {}
-    text = (progress.get("eventTime") or {}).get("watermark", "1970-01-01T00:00:00.000Z")
-    return dt.datetime.fromisoformat(text.replace("Z", "+00:00")).replace(tzinfo=None)
+    return (progress.get("eventTime") or {}).get("watermark", "1970-01-01T00:00:00.000Z")
 
 
 def event_window_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
