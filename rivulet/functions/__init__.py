@@ -8,6 +8,7 @@ from rivulet.functions.scoring import (FLAGSHIP_COHORT, RISK_SCORECARD, Rule, Sc
 from rivulet.functions.text import label, search_words
 from rivulet.functions.times import (add_interval, hours_between, invalid_survey_time,
                                      invalid_time_text, iso_text, iso_time, minutes_between,
+                                     ntz_from_micros, ntz_micros,
                                      strict_iso_time, survey_date, survey_time)
 
 __all__ = [
@@ -15,5 +16,6 @@ __all__ = [
     "typed_field", "FLAGSHIP_COHORT", "RISK_SCORECARD", "Rule", "Scorecard",
     "category_weight", "cohort_filter", "flag_weight", "scale_round", "to_flag", "label", "search_words",
     "add_interval", "hours_between", "invalid_survey_time", "invalid_time_text", "iso_text", "iso_time",
-    "minutes_between", "strict_iso_time", "survey_date", "survey_time",
+    "minutes_between", "ntz_from_micros", "ntz_micros", "strict_iso_time", "survey_date",
+    "survey_time",
 ]

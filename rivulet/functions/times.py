@@ -64,14 +64,34 @@ def invalid_survey_time(c) -> Column:
     return F.coalesce(c.isNotNull() & (c != "") & survey_time(c).isNull(), F.lit(False))
 
 
+def ntz_micros(ts) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp.
+
+    Computed without the session time zone, so differences stay exact across
+    daylight-saving changes whatever the session zone is.
+    """
+    ts = _col(ts)
+    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), ts)
+
+
+def ntz_from_micros(micros) -> Column:
+    """The zone-less timestamp ``micros`` microseconds after 1970-01-01 00:00 (inverse of
+    :func:`ntz_micros`)."""
+    return F.timestamp_add("MICROSECOND", _col(micros), _epoch_ntz())
+
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
 def minutes_between(start: Column, end: Column) -> Column:
     """(end - start) in minutes as a double, microsecond precision."""
-    return (F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))) / 60_000_000.0
+    return (ntz_micros(end) - ntz_micros(start)) / 60_000_000.0
 
 
 def hours_between(start: Column, end: Column) -> Column:
     """(end - start) in hours as a double, microsecond precision."""
-    return (F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))) / 3_600_000_000.0
+    return (ntz_micros(end) - ntz_micros(start)) / 3_600_000_000.0
 
 
 def add_interval(ts: Column, amount: Column, unit: str) -> Column:
@@ -83,6 +103,6 @@ def iso_text(ts) -> Column:
     """ISO-8601 text of a zone-less timestamp; the fraction appears only when non-zero."""
     ts = _col(ts)
     whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    micros = F.unix_micros(ts.cast("timestamp")) % 1_000_000
+    micros = ntz_micros(ts) % 1_000_000
     fraction = F.regexp_replace(F.date_format(ts, "SSSSSS"), "0+$", "")
     return F.when(micros == 0, whole).otherwise(F.concat(whole, F.lit("."), fraction))

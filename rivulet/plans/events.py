@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import label
-from rivulet.functions.times import iso_time
+from rivulet.functions.times import iso_time, ntz_from_micros, ntz_micros
 from rivulet.operators.scan import running_aggregate
 from rivulet.plans.common import current, current_sql, documents, iso_sql, label_sql
 from rivulet.schemas import EVENT_LOGS
@@ -34,12 +34,12 @@ def late_events(events: DataFrame, allowance_seconds: int = 3600) -> DataFrame:
     """
     timed = (events.select("_id", "event_id", iso_time("timestamp").alias("event_time"))
                    .where(F.col("event_time").isNotNull())
-                   .withColumn("us", F.unix_micros(F.col("event_time").cast("timestamp"))))
+                   .withColumn("us", ntz_micros("event_time")))
     scanned = running_aggregate(timed, [], ["event_id", "_id"], F.col("us"), "max", "watermark_us")
     late = scanned.where(F.col("us") < F.col("watermark_us") - F.lit(allowance_seconds * 1_000_000))
     return late.select(
         "_id", "event_id", "event_time",
-        F.timestamp_micros("watermark_us").cast("timestamp_ntz").alias("watermark"),
+        ntz_from_micros("watermark_us").alias("watermark"),
         F.floor((F.col("watermark_us") - F.col("us")) / 1_000_000).cast("long").alias("lateness_seconds"))
 
 

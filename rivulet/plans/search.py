@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import search_words
-from rivulet.functions.times import iso_time
+from rivulet.functions.times import iso_time, ntz_micros
 from rivulet.operators.ranking import top_k_with_ties
 from rivulet.operators.scan import running_aggregate, running_aggregates
 from rivulet.operators.sketches import frequent_items
@@ -81,8 +81,7 @@ def search_then_buy(spark: SparkSession, tables_dir: str) -> DataFrame:
     marked = (scanned.where(F.col("kind") == 1)
                      .select(F.to_date("t").alias("day"),
                              (F.col("next_buy").isNotNull()
-                              & (F.unix_micros(F.col("next_buy").cast("timestamp"))
-                                 - F.unix_micros(F.col("t").cast("timestamp"))
+                              & (ntz_micros("next_buy") - ntz_micros("t")
                                  <= CONVERSION_WINDOW_MICROS)).alias("converted")))
     return (marked.groupBy("day").agg(F.count(F.lit(1)).alias("searches"),
                                       F.count(F.when(F.col("converted"), 1)).alias("converted"))
@@ -101,7 +100,7 @@ def search_sessionization(spark: SparkSession, tables_dir: str) -> DataFrame:
     searches = (_searches(spark, tables_dir, ["user_id", "timestamp"])
                 .select("user_id", "query_id", iso_time("timestamp").alias("t"))
                 .where(F.col("user_id").isNotNull() & F.col("t").isNotNull())
-                .withColumn("us", F.unix_micros(F.col("t").cast("timestamp"))))
+                .withColumn("us", ntz_micros("t")))
     scanned = running_aggregates(searches, ["user_id"], ["us", "query_id"], {
         "prev_us": (F.col("us"), "max"),
         "pos": (F.lit(1).cast("long"), "sum")})

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import label
-from rivulet.functions.times import iso_time, minutes_between
+from rivulet.functions.times import iso_time, minutes_between, ntz_micros
 from rivulet.operators.graph import pagerank
 from rivulet.operators.ranking import top_k_with_ties
 from rivulet.operators.scan import running_aggregates
@@ -159,8 +159,8 @@ def overlapping_sessions_per_user(spark: SparkSession, tables_dir: str) -> DataF
     """
     sessions = _sessions(spark, tables_dir, ["user_id", "start_time", "end_time"])
     counted = (sessions.select("user_id", "session_id",
-                               F.unix_micros(iso_time("start_time").cast("timestamp")).alias("s"),
-                               F.unix_micros(iso_time("end_time").cast("timestamp")).alias("e"))
+                               ntz_micros(iso_time("start_time")).alias("s"),
+                               ntz_micros(iso_time("end_time")).alias("e"))
                        .where(F.col("user_id").isNotNull() & F.col("s").isNotNull()
                               & F.col("e").isNotNull() & (F.col("e") >= F.col("s"))))
 

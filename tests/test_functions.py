@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.functions import (RISK_SCORECARD, add_interval, cohort_filter, encode_survey_row,
+                               hours_between, ntz_from_micros, ntz_micros,
                                iso_time, parse_object, search_words, strict_iso_time,
                                survey_date, survey_fields, to_flag)
 from rivulet.functions.scoring import FLAGSHIP_COHORT
@@ -132,3 +133,16 @@ def test_funnel_depth_is_an_ordered_subsequence(spark):
     df = spark.createDataFrame([(a,) for a in lists], T.StructType([T.StructField("a", T.ArrayType(T.StringType()))]))
     got = [r.d for r in df.select(funnel_depth(F.col("a"), FUNNEL_STEPS).alias("d")).collect()]
     assert got == [4, 1, 0, 2, 0, 2]
+
+
+def test_time_differences_ignore_the_session_zone(spark):
+    # Made-up times across the 2025 daylight-saving change in New York.
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2025-03-09T01:30:00", "2025-03-09T03:30:00")], "a string, b string")
+        row = df.select(hours_between(iso_time("a"), iso_time("b")).alias("h"),
+                        ntz_from_micros(ntz_micros(iso_time("b"))).alias("b")).first()
+        assert row.h == 2.0 and row.b == dt.datetime(2025, 3, 9, 3, 30)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
