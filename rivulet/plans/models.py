@@ -208,18 +208,22 @@ def session_features(sessions: DataFrame) -> DataFrame:
         *shares)
 
 
+def fit_session_clusters(features: DataFrame, k: int = 6, seed: int = 42):
+    """A fitted pipeline: assemble the session features, standardise, k-means."""
+    inputs = [c for c in features.columns if c != "session_id"]
+    return Pipeline(stages=[
+        VectorAssembler(inputCols=inputs, outputCol="raw"),
+        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
+        KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster"),
+    ]).fit(features)
+
+
 def kmeans_session_clusters(spark: SparkSession, tables_dir: str, k: int = 6, seed: int = 42) -> DataFrame:
     """Behaviour cluster of every current session (k-means on standardised features)."""
     sessions = current(spark, tables_dir, "user_sessions",
                        ["start_time", "end_time", "pages_visited", "actions"])
     features = session_features(sessions)
-    inputs = [c for c in features.columns if c != "session_id"]
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=inputs, outputCol="raw"),
-        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster"),
-    ])
-    clustered = pipeline.fit(features).transform(features)
+    clustered = fit_session_clusters(features, k, seed).transform(features)
     return clustered.select("session_id", F.col("cluster").cast("int").alias("cluster"),
                             "length_minutes", "pages", "actions")
 

@@ -5,6 +5,7 @@ import itertools
 import math
 from collections import Counter
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -162,3 +163,19 @@ def test_overlapping_pairs_property(spark, tmp_path_factory, spans):
         if pairs:
             expected[user] = (len(mine), pairs)
     assert got == expected
+
+
+def test_session_clusters_are_nearest_centres(spark, small_tables):
+    features = models.session_features(latest_by_key(
+        spark.read.parquet(f"{small_tables}/user_sessions.parquet")
+             .select("session_id", "_id", "start_time", "end_time", "pages_visited", "actions"),
+        "session_id"))
+    model = models.fit_session_clusters(features, k=4)
+    centres = np.array([c for c in model.stages[-1].clusterCenters()])
+    rows = model.transform(features).select("features", "cluster").collect()
+    points = np.array([r.features.toArray() for r in rows])
+    nearest = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    assert (nearest == np.array([r.cluster for r in rows])).all()
+    again = models.kmeans_session_clusters(spark, small_tables, k=4).orderBy("session_id").collect()
+    first = models.kmeans_session_clusters(spark, small_tables, k=4).orderBy("session_id").collect()
+    assert again == first
