@@ -144,18 +144,12 @@ def scorecard_weights_fit(spark: SparkSession, tables_dir: str, points: int = 10
                         F.lit(auc).alias("holdout_auc"))
 
 
-def review_block_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every current review with the predicted chance of being blocked.
+FLAG_CODES = list(range(5))
 
-    Features: TF-IDF of the review text (hashed words), the rating one-hot encoded
-    (null its own value), and how often each flag code occurs.  The model is a
-    logistic regression trained outside a key-hashed holdout; ``held_out`` marks the
-    reviews it did not see, on which the reported AUC is measured.
-    """
-    reviews = current(spark, tables_dir, "moderation_queue",
-                      ["review_text", "rating", "flags", "moderation_status"])
-    flag_codes = list(range(5))
-    data = reviews.select(
+
+def review_features(reviews: DataFrame) -> DataFrame:
+    """Label (blocked or not), text, rating as text (null its own value) and flag counts."""
+    return reviews.select(
         "review_id",
         (F.coalesce(label("moderation_status") == "blocked", F.lit(False))).cast("double").alias("label"),
         F.coalesce("review_text", F.lit("")).alias("text"),
@@ -163,19 +157,35 @@ def review_block_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
         list_size("flags").cast("double").alias("flag_count"),
         *[F.size(F.filter(F.coalesce("flags", F.array().cast("array<bigint>")),
                           _equals(code))).cast("double").alias(f"flag_{code}")
-          for code in flag_codes])
-    stages = [
+          for code in FLAG_CODES])
+
+
+def fit_block_classifier(training: DataFrame):
+    """TF-IDF of hashed words, one-hot rating and flag counts into a logistic regression."""
+    return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\W+", toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),
         IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
         StringIndexer(inputCol="rating_text", outputCol="rating_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["rating_ix"], outputCols=["rating_oh"], handleInvalid="keep"),
         VectorAssembler(inputCols=["tfidf", "rating_oh", "flag_count",
-                                   *[f"flag_{c}" for c in flag_codes]], outputCol="features"),
+                                   *[f"flag_{c}" for c in FLAG_CODES]], outputCol="features"),
         LogisticRegression(regParam=0.01, maxIter=50),
-    ]
-    model = Pipeline(stages=stages).fit(data.where(~_holdout("review_id")))
-    auc = BinaryClassificationEvaluator().evaluate(model.transform(data.where(_holdout("review_id"))))
+    ]).fit(training)
+
+
+def review_block_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every current review with the predicted chance of being blocked.
+
+    Features: TF-IDF of the review text (hashed words), the rating one-hot encoded
+    (null its own value), and how often each flag code occurs.  The model is a
+    logistic regression trained outside a key-hashed holdout; ``held_out`` marks the
+    reviews it did not see, on which the reported AUC is measured.
+    """
+    data = review_features(current(spark, tables_dir, "moderation_queue",
+                                   ["review_text", "rating", "flags", "moderation_status"]))
+    model = fit_block_classifier(data.where(~_holdout("review_id")))
+    auc =BinaryClassificationEvaluator().evaluate(model.transform(data.where(_holdout("review_id"))))
     return model.transform(data).select(
         "review_id", (F.col("label") == 1.0).alias("blocked"),
         vector_to_array("probability")[1].alias("p_blocked"),

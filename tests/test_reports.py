@@ -179,3 +179,17 @@ def test_session_clusters_are_nearest_centres(spark, small_tables):
     again = models.kmeans_session_clusters(spark, small_tables, k=4).orderBy("session_id").collect()
     first = models.kmeans_session_clusters(spark, small_tables, k=4).orderBy("session_id").collect()
     assert again == first
+
+
+def test_block_probabilities_follow_the_logistic_model(spark, small_tables):
+    reviews = latest_by_key(
+        spark.read.parquet(f"{small_tables}/moderation_queue.parquet")
+             .select("review_id", "_id", "review_text", "rating", "flags", "moderation_status"),
+        "review_id")
+    data = models.review_features(reviews)
+    model = models.fit_block_classifier(data)
+    lr = model.stages[-1]
+    weights, intercept = lr.coefficients.toArray(), lr.intercept
+    for r in model.transform(data).select("features", "probability").collect():
+        expected = 1 / (1 + math.exp(-(float(r.features.dot(weights)) + intercept)))
+        assert math.isclose(r.probability[1], expected, rel_tol=1e-9, abs_tol=1e-12)
