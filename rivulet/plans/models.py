@@ -113,37 +113,63 @@ def scorecard_weights_fit(spark: SparkSession, tables_dir: str, points: int = 10
     scaled so the strongest is ``points`` and rounded to a multiple of 5.  Every
     row also carries the holdout AUC of the fitted model.
     """
-    answers = [c for c in RISK_SCORECARD.columns if c != "treatment"]
-    rows = (read_export(spark, tables_dir, "survey_export").distinct()
-            .where(F.col("id").isNotNull() & F.col("treatment").isNotNull())
-            .select("id", F.col("treatment").cast("double").alias("label"),
-                    *[_value_text(c).alias(c) for c in answers]))
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep",
-                              stringOrderType="alphabetAsc") for c in answers]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in answers],
-                            outputCols=[f"{c}_oh" for c in answers], dropLast=False,
-                            handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in answers], outputCol="features")
-    model = Pipeline(stages=[*indexers, encoder, assembler,
-                             LogisticRegression(regParam=0.01, maxIter=100)]).fit(
-        rows.where(~_holdout("id")))
+    rows = scorecard_rows(read_export(spark, tables_dir, "survey_export"))
+    model = fit_scorecard(rows.where(~_holdout("id")))
     auc = BinaryClassificationEvaluator().evaluate(model.transform(rows.where(_holdout("id"))))
-    coefficients = model.stages[-1].coefficients.toArray()
-    weights, offset = [], 0
-    for c, indexer in zip(answers, model.stages[:len(answers)]):
-        for i, value in enumerate(list(indexer.labels) + ["__unseen__"]):
-            weights.append((c, None if value in (NULL_VALUE, "__unseen__") else value[2:],
-                            value == "__unseen__", float(coefficients[offset + i])))
-        offset += len(indexer.labels) + 1
-    table = spark.createDataFrame(weights, "column_name string, value string, unseen boolean, "
-                                           "coefficient double").where(~F.col("unseen")).drop("unseen")
-    strongest = max(abs(w[3]) for w in weights) or 1.0
+    weights = scorecard_coefficients(model)
+    table = spark.createDataFrame(weights, "column_name string, value string, coefficient double")
+    strongest = max((abs(w[2]) for w in weights), default=0.0) or 1.0
     return table.select("column_name", "value", "coefficient",
                         (F.round(F.col("coefficient") / strongest * (points / 5)) * 5).cast("int")
                         .alias("points"),
                         F.lit(auc).alias("holdout_auc"))
 
 
+SCORECARD_ANSWERS = [c for c in RISK_SCORECARD.columns if c != "treatment"]
+
+
+def scorecard_rows(staged: DataFrame) -> DataFrame:
+    """Distinct staged rows with a treatment answer: id, label, the answers as text."""
+    return (staged.distinct()
+                  .where(F.col("id").isNotNull() & F.col("treatment").isNotNull())
+                  .select("id", F.col("treatment").cast("double").alias("label"),
+                          *[_value_text(c).alias(c) for c in SCORECARD_ANSWERS]))
+
+
+def fit_scorecard(training: DataFrame):
+    """One-hot answers (null a value of its own) into an L2-regularised logistic regression."""
+    answers = SCORECARD_ANSWERS
+    return Pipeline(stages=[
+        *[StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep",
+                        stringOrderType="alphabetAsc") for c in answers],
+        OneHotEncoder(inputCols=[f"{c}_ix" for c in answers], outputCols=[f"{c}_oh" for c in answers],
+                      dropLast=False, handleInvalid="keep"),
+        VectorAssembler(inputCols=[f"{c}_oh" for c in answers], outputCol="features"),
+        LogisticRegression(regParam=0.01, maxIter=100),
+    ]).fit(training)
+
+
+def scorecard_coefficients(model) -> list[tuple[str, str | None, float]]:
+    """(answer, value, coefficient) per one-hot slot; value None stands for a null answer.
+
+    Each answer's slots are its indexed values in order, then the indexer's slot for
+    values unseen in training and the encoder's slot for invalid indexes, which are
+    left out.
+    """
+    coefficients = model.stages[-1].coefficients.toArray()
+    indexers = model.stages[:len(SCORECARD_ANSWERS)]
+    encoder = model.stages[len(SCORECARD_ANSWERS)]
+    weights, offset = [], 0
+    for column, indexer, size in zip(SCORECARD_ANSWERS, indexers, encoder.categorySizes):
+        for i, value in enumerate(indexer.labels):
+            weights.append((column, None if value == NULL_VALUE else value[2:],
+                            float(coefficients[offset + i])))
+        offset += size + 1   # every category of the indexer, plus the encoder's invalid slot
+    if offset != len(coefficients):
+        raise ValueError("unexpected one-hot layout of the scorecard features")
+    return weights
+
+
 FLAG_CODES = list(range(5))
 
 

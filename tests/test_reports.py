@@ -193,3 +193,14 @@ def test_block_probabilities_follow_the_logistic_model(spark, small_tables):
     for r in model.transform(data).select("features", "probability").collect():
         expected = 1 / (1 + math.exp(-(float(r.features.dot(weights)) + intercept)))
         assert math.isclose(r.probability[1], expected, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_scorecard_coefficients_reproduce_the_model(spark, small_tables):
+    rows = models.scorecard_rows(spark.read.parquet(f"{small_tables}/survey_export.parquet"))
+    model = models.fit_scorecard(rows)
+    weights = {(c, v): w for c, v, w in models.scorecard_coefficients(model)}
+    intercept = model.stages[-1].intercept
+    for r in model.transform(rows).collect():
+        z = intercept + sum(weights[(c, None if r[c] == models.NULL_VALUE else r[c][2:])]
+                            for c in models.SCORECARD_ANSWERS)
+        assert math.isclose(r.probability[1], 1 / (1 + math.exp(-z)), rel_tol=1e-9)
