@@ -116,3 +116,15 @@ def test_inferred_csv_with_missing_markers(spark, scratch):
     assert dict(df.dtypes)["Age"] == "int"
     assert [tuple(r) for r in df.collect()] == [("8/27/2014 11:29", "Female", 31), (None, None, 40),
                                                 (None, "Male", None)]
+
+
+def test_daily_run_releases_compute_even_when_it_fails(spark, scratch):
+    staged = spark.createDataFrame(_rows(), STAGED_SURVEY)
+    released = []
+    out = survey.daily_run(spark, staged, f"{scratch}/snapshots", f"{scratch}/scores",
+                           dt.date(2025, 6, 5), release=lambda: released.append(1))
+    assert out.endswith("2025/06/05") and released == [1]
+    with pytest.raises(Exception):
+        survey.daily_run(spark, staged, f"{scratch}/snapshots", f"{scratch}/scores",
+                         dt.date(2025, 6, 5), release=lambda: released.append(2))
+    assert released == [1, 2]
