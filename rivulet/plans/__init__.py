@@ -34,6 +34,7 @@ JOBS: dict[str, Job] = {
     "staged_survey_quarantine": survey_reports.staged_survey_quarantine,
     "survey_validation_report": survey_reports.survey_validation_report,
     "survey_duplicate_answers": survey_reports.survey_duplicate_answers,
+    "survey_duplicate_lines": survey_reports.survey_duplicate_lines,
     "cohort_score_distribution": survey_reports.cohort_score_distribution,
     "treatment_naive_bayes": models.treatment_naive_bayes,
     "scorecard_weights_fit": models.scorecard_weights_fit,

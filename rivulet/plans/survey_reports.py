@@ -234,3 +234,30 @@ FROM (SELECT {RISK_SCORE_SQL} AS predictive_score FROM survey_export
       WHERE gender = 'Female' AND country = 'United States')
 GROUP BY predictive_score
 """
+
+
+def survey_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per raw line whose 17 answers repeat another line's exactly.
+
+    The child-table form of the duplicate groups: (first_line, line, copies), where
+    first_line names the group by its least line.  Groups are keyed by a SHA-256 of
+    the 17 answers as JSON (nulls kept apart from empty text), so counting is a
+    map-side aggregate and attaching each line to its group is a one-column join,
+    which adaptive execution can split when one group is huge.
+    """
+    raw = _raw(spark, tables_dir)
+    keyed = raw.select("line", F.sha2(F.to_json(F.struct(*[
+        F.coalesce(F.concat(F.lit("v:"), F.col(c)), F.lit("null")).alias(c)
+        for c in RAW_SURVEY_COLUMNS])), 256).alias("answers"))
+    groups = (keyed.groupBy("answers")
+              .agg(F.min("line").alias("first_line"), F.count(F.lit(1)).alias("copies"))
+              .where(F.col("copies") >= 2))
+    return keyed.join(groups, "answers").select("first_line", "line", "copies")
+
+
+SURVEY_DUPLICATE_LINES_SQL = f"""
+SELECT min(line) OVER g AS first_line, line, count(*) OVER g AS copies
+FROM survey_responses
+WINDOW g AS (PARTITION BY {_RAW_COLS})
+QUALIFY count(*) OVER g >= 2
+"""

@@ -30,6 +30,8 @@ CASES = {
                                  survey_reports.SURVEY_VALIDATION_REPORT_SQL),
     "survey_duplicate_answers": (survey_reports.survey_duplicate_answers,
                                  survey_reports.SURVEY_DUPLICATE_ANSWERS_SQL),
+    "survey_duplicate_lines": (survey_reports.survey_duplicate_lines,
+                               survey_reports.SURVEY_DUPLICATE_LINES_SQL),
     "treatment_naive_bayes": (models.treatment_naive_bayes, models.TREATMENT_NAIVE_BAYES_SQL),
     "publish_survey_topic": (topic.publish_survey_topic, topic.PUBLISHED_SURVEY_VALUES_SQL),
     "drain_survey_topic": (topic.drain_survey_topic, topic.LANDED_SURVEY_VALUES_SQL),
