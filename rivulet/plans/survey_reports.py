@@ -137,7 +137,9 @@ def survey_duplicate_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of raw rows whose 17 answer fields are all equal, with their lines.
 
     Rows are grouped by the 17 fields (nulls equal); only groups of two or more are
-    kept, each with its least line, size and ascending lines.
+    kept, each with its least line, size and ascending lines.  The lines array grows
+    with its group; :func:`survey_duplicate_lines` gives the same groups as one row
+    per line when groups can be very large.
     """
     raw = _raw(spark, tables_dir)
     groups = raw.groupBy(*RAW_SURVEY_COLUMNS).agg(

@@ -64,3 +64,18 @@ def test_reports_stay_in_the_jvm_and_never_gather_data_rows(spark, small_tables,
                 or parents and (parents[0].startswith("HashAggregate")
                                 or parents[0].startswith("TakeOrderedAndProject")
                                 or "rank(" in " ".join(parents[:3])))
+
+
+@pytest.mark.parametrize("report, unused", [
+    (sessions.daily_active_users, ["pages_visited", "actions", "device", "end_time"]),
+    (search.search_zero_result_daily, ["query_text", "filters", "user_id"]),
+    (prices.price_latest_change, []),
+    (survey_reports.treatment_rate_by_country, ["gender", "occupation", "care_options"]),
+], ids=lambda x: getattr(x, "__name__", ""))
+def test_scans_read_only_the_columns_they_use(spark, small_tables, report, unused):
+    read_schemas = [part.split("ReadSchema:")[1].split("\n")[0]
+                    for part in _plan(report(spark, small_tables)).split("FileScan")[1:]]
+    assert read_schemas
+    for schema in read_schemas:
+        for column in unused:
+            assert f"{column}:" not in schema
