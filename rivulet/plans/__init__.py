@@ -94,6 +94,7 @@ JOBS: dict[str, Job] = {
     "overlapping_sessions_per_user": sessions.overlapping_sessions_per_user,
     "user_monthly_retention": sessions.user_monthly_retention,
     "kmeans_session_clusters": models.kmeans_session_clusters,
+    "device_action_mix": sessions.device_action_mix,
     "hourly_event_counts": events.hourly_event_counts,
     "late_event_report": events.late_event_report,
     "event_window_counts_stream": events.event_window_counts_stream,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import label
@@ -349,3 +349,33 @@ pr(it, node, rank) AS (
   WHERE pr.it < 200 GROUP BY pr.it, tr.dst)
 SELECT node AS page, rank FROM pr WHERE it = 200
 """
+
+
+def device_action_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (device, action): occurrences, sessions containing it, share of the device's actions.
+
+    Current sessions only; device trimmed and lower-cased (null its own group); null
+    action lists and null actions contribute nothing.  Counts combine map-side per
+    (device, action, session) before the per-device totals.
+    """
+    sessions = _sessions(spark, tables_dir, ["device", "actions"])
+    per_session = (sessions.select("session_id", label("device").alias("device"),
+                                   F.explode("actions").alias("action"))
+                           .where(F.col("action").isNotNull())
+                           .groupBy("device", "action", "session_id").agg(F.count(F.lit(1)).alias("n")))
+    counts = per_session.groupBy("device", "action").agg(F.sum("n").alias("occurrences"),
+                                                         F.count(F.lit(1)).alias("sessions"))
+    # One row per (device, action) here, so the per-device total is a small window.
+    device_total = F.sum("occurrences").over(Window.partitionBy("device"))
+    return counts.withColumn("share", F.col("occurrences") / device_total)
+
+
+DEVICE_ACTION_MIX_SQL = f"""
+WITH a AS (SELECT session_id, {label_sql('device')} AS device, x AS action
+           FROM {_CURRENT}, UNNEST(actions) AS t(x) WHERE x IS NOT NULL),
+c AS (SELECT device, action, count(*) AS occurrences, count(DISTINCT session_id) AS sessions
+      FROM a GROUP BY device, action)
+SELECT device, action, occurrences, sessions,
+       occurrences / sum(occurrences) OVER (PARTITION BY device) AS share
+FROM c
+"""

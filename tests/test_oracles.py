@@ -90,6 +90,7 @@ CASES = {
     "page_visit_counts": (sessions.page_visit_counts, sessions.PAGE_VISIT_COUNTS_SQL),
     "page_transition_counts": (sessions.page_transition_counts, sessions.PAGE_TRANSITION_COUNTS_SQL),
     "page_rank_visits": (sessions.page_rank_visits, sessions.PAGE_RANK_SQL),
+    "device_action_mix": (sessions.device_action_mix, sessions.DEVICE_ACTION_MIX_SQL),
     "heavy_users_top": (sessions.heavy_users_top, sessions.HEAVY_USERS_TOP_SQL),
     "overlapping_sessions_per_user": (sessions.overlapping_sessions_per_user,
                                       sessions.OVERLAPPING_SESSIONS_SQL),
