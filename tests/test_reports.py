@@ -204,3 +204,12 @@ def test_scorecard_coefficients_reproduce_the_model(spark, small_tables):
         z = intercept + sum(weights[(c, None if r[c] == models.NULL_VALUE else r[c][2:])]
                             for c in models.SCORECARD_ANSWERS)
         assert math.isclose(r.probability[1], 1 / (1 + math.exp(-z)), rel_tol=1e-9)
+
+
+def test_duplicate_lines_describe_the_same_groups(spark, odd_tables):
+    groups = {r.first_line: (r.copies, list(r.lines))
+              for r in survey_reports.survey_duplicate_answers(spark, odd_tables).collect()}
+    lines = {}
+    for r in survey_reports.survey_duplicate_lines(spark, odd_tables).collect():
+        lines.setdefault(r.first_line, (r.copies, []))[1].append(r.line)
+    assert {k: (c, sorted(v)) for k, (c, v) in lines.items()} == groups
