@@ -8,8 +8,10 @@ all documents, so passages found in many texts hardly ever generate candidates.
 
 Documents with equal sets are one node.  Within a token's group, nodes are first compared
 with one leader; only nodes that did not end up connected are then compared with the rest
-of the group.  Thousands of near copies so cost a few comparisons each, not all pairs, and
-no link that joins two components is missed.
+of the group.  The position of the first common token bounds the overlap of two sets, which
+rules out most pairs of copies that each have edits of their own.  Thousands of near copies
+so cost a few comparisons each, not all pairs, and no link that joins two components is
+missed.
 """
 
 from __future__ import annotations
@@ -142,7 +144,10 @@ def _first_tokens(tokens: np.ndarray, common: np.ndarray, order: int, percent: i
     count = size - (percent * size + 99) // 100 + 1
     rank = common[(tokens & np.uint64(COUNTERS - 1)).astype(np.int64)].astype(np.uint64) << np.uint64(56)
     rank |= _mix(tokens ^ _ORDER_SEEDS[order]) >> np.uint64(8)
-    return tokens[np.argpartition(rank, count - 1)[:count]] if count < size else tokens
+    if count < size:
+        first = np.argpartition(rank, count - 1)[:count]
+        tokens, rank = tokens[first], rank[first]
+    return tokens[np.argsort(rank)]
 
 
 def _signatures(docs: DataFrame, common: np.ndarray, size: int, percent: int) -> DataFrame:
@@ -177,8 +182,13 @@ def _signatures(docs: DataFrame, common: np.ndarray, size: int, percent: int) ->
         run, "node binary, n long, first0 array<long>, " + ", ".join(f"first{k} array<int>" for k in range(1, ORDERS)))
 
 
-def _similar_sizes(a: Column, b: Column, percent: int) -> Column:
-    return (a * 100 >= b * percent) & (b * 100 >= a * percent)
+def _can_link(n_a: Column, at_a: Column, n_b: Column, at_b: Column, percent: int) -> Column:
+    """Whether sets of these sizes can be similar if their first common token is at these positions.
+
+    Nothing before it is common, so the rest of either set must hold the whole overlap.
+    """
+    overlap = (n_a + n_b) * percent
+    return ((n_a - at_a) * (100 + percent) >= overlap) & ((n_b - at_b) * (100 + percent) >= overlap)
 
 
 def _verified(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, rows: DataFrame,
@@ -261,19 +271,21 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = M
     common = _commonness(first.where("part IS NOT NULL").select("part", "counts"))
     signatures = stored(_signatures(docs, common, size, percent), "signatures")
 
-    entries = signatures.select(F.explode("first0").alias("token"), "node", "n")
-    leaders = (entries.groupBy("token").agg(F.min("node").alias("leader"), F.max("node").alias("last"),
-                                            F.min_by("n", "node").alias("leader_n"))
-                      .where("leader != last").drop("last"))
+    entries = signatures.select(F.posexplode("first0").alias("at", "token"), "node", "n")
+    leaders = (entries.groupBy("token").agg(F.min(F.struct("at", "node", "n")).alias("leader"),
+                                            F.min("node").alias("least"), F.max("node").alias("last"))
+                      .where("least != last").select("token", "leader"))
     groups = stored(entries.join(leaders, "token"), "shared-tokens")
     signatures = signatures.dropDuplicates(["node"])
 
-    to_leader = groups.where(_similar_sizes(F.col("n"), F.col("leader_n"), percent) & (F.col("node") != F.col("leader")))
-    tested = stored(to_leader.select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct(), "leader-pairs")
+    to_leader = groups.where((F.col("node") != F.col("leader.node")) & _can_link(
+        F.col("n"), F.col("at"), F.col("leader.n"), F.col("leader.at"), percent))
+    tested = stored(to_leader.select(F.least("leader.node", "node").alias("a"),
+                                     F.greatest("leader.node", "node").alias("b")).distinct(), "leader-pairs")
     links = _verified(tested, signatures, docs, rows, size, percent)
 
     # Nodes outside their group's largest component still have to meet the others.
-    members = (groups.select("token", "node", "n").distinct().join(connected(links), "node", "left")
+    members = (groups.select("token", "node", "n", "at").distinct().join(connected(links), "node", "left")
                      .withColumn("component", F.coalesce("component", "node")))
     members = stored(members, "token-members")
     shares = members.groupBy("token", "component").count()
@@ -283,7 +295,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = M
     x, y = apart.where("component != largest").alias("x"), apart.alias("y")
     rest = (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component"))
                    & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.node") < F.col("y.node")))
-                   & _similar_sizes(F.col("x.n"), F.col("y.n"), percent))
+                   & _can_link(F.col("x.n"), F.col("x.at"), F.col("y.n"), F.col("y.at"), percent))
              .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
              .join(tested, ["a", "b"], "left_anti"))
     links = links.union(_verified(rest, signatures, docs, rows, size, percent))
