@@ -203,6 +203,7 @@ def _verified(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, rows: Da
 
     wanted = (pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
               .join(rows.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "node"))
+    wanted = stored(wanted.select("doc_id"), "candidate-documents")  # known to be small, it needs no shuffle of texts
 
     def begin():
         def work(batch):
@@ -210,7 +211,7 @@ def _verified(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, rows: Da
             return {"node": [_set_id(s) for s in sets], "tokens": [s.tobytes() for s in sets]}
         return work
 
-    texts = docs.select("doc_id", "text").join(wanted.select("doc_id"), "doc_id", "left_semi").select("text")
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("text")
     sets = map_slices(texts, begin, "node binary, tokens binary").dropDuplicates(["node"])
     sets = stored(sets, "candidate-sets")
 
@@ -272,9 +273,10 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = M
     signatures = stored(_signatures(docs, common, size, percent), "signatures")
 
     entries = signatures.select(F.posexplode("first0").alias("at", "token"), "node", "n")
+    # A set that several tasks gave counts more than once; its group then has a leader only.
     leaders = (entries.groupBy("token").agg(F.min(F.struct("at", "node", "n")).alias("leader"),
-                                            F.min("node").alias("least"), F.max("node").alias("last"))
-                      .where("least != last").select("token", "leader"))
+                                            F.count(F.lit(1)).alias("entries"))
+                      .where("entries > 1").select("token", "leader"))
     groups = stored(entries.join(leaders, "token"), "shared-tokens")
     signatures = signatures.dropDuplicates(["node"])
 
