@@ -71,13 +71,18 @@ def ntz_micros(ts) -> Column:
     daylight-saving changes whatever the session zone is.
     """
     ts = _col(ts)
-    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), ts)
+    # The difference of two zone-less times is exact; timestamp_diff would use the session zone.
+    since = ts.cast("timestamp_ntz") - _epoch_ntz()
+    days, hours, minutes, seconds = (F.extract(F.lit(part), since) for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    return (((days.cast("long") * 24 + hours) * 60 + minutes) * 60_000_000
+            + (seconds * 1_000_000).cast("long"))
 
 
 def ntz_from_micros(micros) -> Column:
     """The zone-less timestamp ``micros`` microseconds after 1970-01-01 00:00 (inverse of
     :func:`ntz_micros`)."""
-    return F.timestamp_add("MICROSECOND", _col(micros), _epoch_ntz())
+    seconds = (_col(micros).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return _epoch_ntz() + F.make_dt_interval(secs=seconds)  # timestamp_add would use the session zone
 
 
 def _epoch_ntz() -> Column:
@@ -101,8 +106,10 @@ def add_interval(ts: Column, amount: Column, unit: str) -> Column:
 
 def iso_text(ts) -> Column:
     """ISO-8601 text of a zone-less timestamp; the fraction appears only when non-zero."""
-    ts = _col(ts)
-    whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    micros = ntz_micros(ts) % 1_000_000
-    fraction = F.regexp_replace(F.date_format(ts, "SSSSSS"), "0+$", "")
-    return F.when(micros == 0, whole).otherwise(F.concat(whole, F.lit("."), fraction))
+    return F.translate(_col(ts).cast("timestamp_ntz").cast("string"), " ", "T")
+
+
+def ntz_hour(ts) -> Column:
+    """A zone-less timestamp cut to the hour, whatever the session time zone."""
+    micros = ntz_micros(ts)
+    return ntz_from_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import label
-from rivulet.functions.times import iso_time, ntz_from_micros, ntz_micros
+from rivulet.functions.times import iso_time, ntz_from_micros, ntz_hour, ntz_micros
 from rivulet.operators.scan import running_aggregate
 from rivulet.plans.common import current, current_sql, documents, iso_sql, label_sql
 from rivulet.schemas import EVENT_LOGS
@@ -19,11 +19,11 @@ from rivulet.streaming.runner import run_until_caught_up
 def hourly_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events per (hour, event type) from documents with a valid time."""
     events = current(spark, tables_dir, "event_logs", ["timestamp", "event_type"])
-    return (events.select(F.date_trunc("hour", iso_time("timestamp")).alias("hour"),
+    return (events.select(ntz_hour(iso_time("timestamp")).alias("hour"),
                           label("event_type").alias("event_type"))
                   .where(F.col("hour").isNotNull())
                   .groupBy("hour", "event_type").agg(F.count(F.lit(1)).alias("events"))
-                  .select(F.col("hour").cast("timestamp_ntz").alias("hour"), "event_type", "events"))
+                  .select("hour", "event_type", "events"))
 
 
 def late_events(events: DataFrame, allowance_seconds: int = 3600) -> DataFrame:
@@ -50,15 +50,18 @@ def late_event_report(spark: SparkSession, tables_dir: str, allowance_seconds: i
 
 def windowed_event_counts(events: DataFrame, lateness: str = "2 hours",
                           window: str = "1 hour") -> DataFrame:
-    """Streaming counts per (window, event type) with a watermark for late arrivals."""
-    timed = (events.select(iso_time("timestamp").cast("timestamp").alias("ts"),
+    """Streaming counts per (window, event type) with a watermark for late arrivals.
+
+    Windows need instants; zone-less times are read as UTC, so the session zone has no say.
+    """
+    timed = (events.select(F.timestamp_micros(ntz_micros(iso_time("timestamp"))).alias("ts"),
                            label("event_type").alias("event_type"))
                    .where(F.col("ts").isNotNull())
                    .withWatermark("ts", lateness))
     return (timed.groupBy(F.window("ts", window).alias("w"), "event_type")
                  .agg(F.count(F.lit(1)).alias("events"))
-                 .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                         F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+                 .select(ntz_from_micros(F.unix_micros("w.start")).alias("window_start"),
+                         ntz_from_micros(F.unix_micros("w.end")).alias("window_end"),
                          "event_type", "events"))
 
 
@@ -87,9 +90,7 @@ def stream_window_counts(spark: SparkSession, source: str, output: str, checkpoi
     closed = (spark.read.parquet(output) if path_exists(spark, f"{output}/_spark_metadata")
               else spark.createDataFrame([], schema))
     exported = spark.read.schema(EVENT_LOGS).parquet(stream_glob(source))
-    # Window ends are instants cast to zone-less time in the session zone; the watermark
-    # is cast the same way.
-    watermark_ntz = F.lit(watermark).cast("timestamp").cast("timestamp_ntz")
+    watermark_ntz = F.lit(watermark.removesuffix("Z")).cast("timestamp_ntz")
     still_open = windowed_event_counts(exported, lateness).where(F.col("window_end") > watermark_ntz)
     return closed.unionByName(still_open)
 

@@ -189,7 +189,7 @@ def review_features(reviews: DataFrame) -> DataFrame:
 def fit_block_classifier(training: DataFrame):
     """TF-IDF of hashed words, one-hot rating and flag counts into a logistic regression."""
     return Pipeline(stages=[
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\W+", toLowercase=True),
+        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"(?U)\W+", toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),
         IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
         StringIndexer(inputCol="rating_text", outputCol="rating_ix", handleInvalid="keep"),

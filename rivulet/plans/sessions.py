@@ -173,19 +173,15 @@ def overlapping_sessions_per_user(spark: SparkSession, tables_dir: str) -> DataF
     scanned = running_aggregates(rows, ["user_id"], ["t", "kind", "session_id"], {
         "a": ((F.col("kind") == start).cast("long"), "sum"),   # starts strictly before e_i
         "b": ((F.col("kind") == end).cast("long"), "sum")})    # ends at or before s_i
-    # Everything below reads the scan's checkpointed rows, never the sessions again.
-    starts_before_end = scanned.where(F.col("kind") == probe_end).select("user_id", "session_id", "s", "e", "a")
-    ends_by_start = scanned.where(F.col("kind") == probe_start).select("user_id", "session_id", "b")
-    zero_at = (starts_before_end.where(F.col("s") == F.col("e"))
-               .groupBy("user_id", "s").agg(F.count(F.lit(1)).alias("c")))
-    per_session = (starts_before_end.join(ends_by_start, ["user_id", "session_id"])
-                          .join(zero_at, ["user_id", "s"], "left")
-                          .select("user_id",
-                                  (F.col("a") - F.col("b")
-                                   + F.when(F.col("s") == F.col("e"), F.col("c")).otherwise(0)
-                                   - F.when(F.col("s") < F.col("e"), 1).otherwise(0)).alias("o")))
-    per_user = per_session.groupBy("user_id").agg(F.count(F.lit(1)).alias("sessions"),
-                                                  (F.sum("o") / 2).cast("long").alias("overlapping_pairs"))
+    # Only sums per user matter.  Zero-length sessions are grouped by instant first: c of
+    # them at one instant add c each.
+    instant = F.when(F.col("s") == F.col("e"), F.col("s"))
+    sums = (scanned.where(F.col("kind").isin(probe_end, probe_start)).groupBy("user_id", instant.alias("instant"))
+            .agg(F.count_if(F.col("kind") == probe_end).alias("n"),
+                 F.sum(F.when(F.col("kind") == probe_end, F.col("a")).otherwise(-F.col("b"))).alias("crossing")))
+    own = F.when(F.col("instant").isNull(), -F.col("n")).otherwise(F.col("n") * F.col("n"))
+    per_user = sums.groupBy("user_id").agg(F.sum("n").alias("sessions"),
+                                           (F.sum(F.col("crossing") + own) / 2).cast("long").alias("overlapping_pairs"))
     return per_user.where(F.col("overlapping_pairs") > 0)
 
 

@@ -29,7 +29,8 @@ from rivulet.session import new_work_folder, read_export
 from rivulet.sinks.tables import TableTarget, append_table, read_table as read_target, write_csv
 from rivulet.sources.csv import read_csv
 
-DEFAULT_LIMIT = 100_000
+#: Rows the scheduled preparation keeps.
+SCHEDULED_LIMIT = 100_000
 
 
 # -- scoring -----------------------------------------------------------------------
@@ -46,20 +47,35 @@ def score_cohort(staged: DataFrame, cohort: dict[str, str] | None = None,
                   .select(*SCORED_COLUMNS[:-1], scorecard.score().alias("predictive_score")))
 
 
-def score_all(staged: DataFrame, scorecard: Scorecard = RISK_SCORECARD) -> DataFrame:
-    """Every staged row with its risk score, no cohort filter."""
-    return staged.withColumn("predictive_score", scorecard.score())
+# -- preparation ---------------------------------------------------------------------
 
+def read_answer_files(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
+    """Raw answers from one or more headed CSV files, with ``line`` in file order.
+
+    Files follow each other by name.
+    """
+    columns = [name for name, _ in RAW_TO_STAGED.items()]
+    rows = read_csv(spark, path, header=True, line_sep=line_sep).select(
+        "Timestamp", *columns, F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_row"))
+    return number_rows(rows, ["_file", "_block", "_row"], "line").drop("_file", "_block", "_row")
 
-# -- preparation ---------------------------------------------------------------------
 
-def prepare(raw: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
-    """The numbered, capped 18-column prepared survey from raw answer rows.
+def prepare(raw: DataFrame, limit: int | None = None) -> DataFrame:
+    """The numbered 18-column prepared survey from raw answer rows.
 
-    ``id`` ranks rows by ``line`` (file order) from 1 without gaps, before the cap;
-    rows with ``id <= limit`` are kept.  Flags are true exactly for ``Yes``.
+    ``id`` ranks rows by ``line`` (file order) from 1 without gaps.  With a ``limit`` only
+    the first rows are kept; the line they end at is found from the line numbers alone, so
+    the rest of the file is neither read whole nor sorted.  Flags are true exactly for
+    ``Yes``.
     """
-    numbered = number_rows(raw, ["line"], "id").where(F.col("id") <= limit)
+    if limit is not None:
+        last = raw.select("line").orderBy("line").limit(limit).agg(F.max("line")).first()[0]
+        if last is not None:
+            raw = raw.where((F.col("line") <= last) | F.col("line").isNull())
+    numbered = number_rows(raw, ["line"], "id")
+    if limit is not None:
+        numbered = numbered.where(F.col("id") <= limit)
     flags = set(RAW_FLAG_COLUMNS)
     answers = [(to_flag(raw_name) if raw_name in flags else F.col(raw_name)).alias(staged)
                for raw_name, staged in RAW_TO_STAGED.items()]
@@ -75,32 +91,44 @@ def invalid_answer_times(raw: DataFrame) -> DataFrame:
 
 @dataclass
 class PreparedFile:
+    """Where the prepared survey is and what became of the raw rows."""
+
     path: str
+    read: int
     kept: int
-    invalid_times: DataFrame
+    invalid_times: str
+
+    @property
+    def left_out(self) -> int:
+        return self.read - self.kept
 
 
 def prepare_file(spark: SparkSession, raw: DataFrame, target: str,
-                 limit: int = DEFAULT_LIMIT) -> PreparedFile:
-    """Write the prepared survey as one headed CSV folder, overwriting; count kept rows.
+                 limit: int | None = None) -> PreparedFile:
+    """Write the prepared survey as one headed CSV folder, overwriting, and report on it.
 
-    Numbering materialises the rows in the checkpoint folder, so the kept rows are
-    counted from that copy rather than by reading the raw file again.
+    Beside it, ``<target>.invalid_times`` lists unreadable answer times with line and text,
+    and ``<target>.report`` holds the rows read, kept and left out.
     """
     prepared = prepare(raw, limit)
     write_csv(prepared, target, header=True, mode="overwrite")
-    kept = prepared.count()
-    return PreparedFile(target, kept, invalid_answer_times(raw))
+    invalid = f"{target}.invalid_times"
+    write_csv(invalid_answer_times(raw), invalid, header=True, mode="overwrite")
+    result = PreparedFile(target, raw.count(), prepared.count(), invalid)
+    report = spark.createDataFrame([(result.read, result.kept, result.left_out)],
+                                   "rows_read long, rows_kept long, rows_left_out long")
+    write_csv(report, f"{target}.report", header=True, mode="overwrite")
+    return result
 
 
 # -- staging and snapshots -----------------------------------------------------------
 
 def import_csv(spark: SparkSession, path: str, target: TableTarget, header: bool = True,
-               sep: str = ",") -> None:
+               sep: str = ",", line_sep: str | None = "\n") -> None:
     """Bulk-load CSV into the staging table: skip the header line, bind fields by
     position to the staging schema, keep rows whose cells fail to parse (as nulls),
     and append, so a rerun appends again."""
-    append_table(read_csv(spark, path, STAGED_SURVEY, header=header, sep=sep), target)
+    append_table(read_csv(spark, path, STAGED_SURVEY, header=header, sep=sep, line_sep=line_sep), target)
 
 
 def snapshot_path(root: str, run_date: dt.date, table: str = "survey_export") -> str:
@@ -156,12 +184,16 @@ def daily_run(spark: SparkSession, staging: DataFrame, snapshot_root: str, outpu
 
 # -- jobs over exported tables -------------------------------------------------------
 
-def score_cohort_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flagship: score the female United States cohort of the staging table."""
-    return score_cohort(read_export(spark, tables_dir, "survey_export"))
+def score_cohort_job(spark: SparkSession, tables_dir: str,
+                     run_date: dt.date = dt.date(2025, 6, 5)) -> DataFrame:
+    """Flagship: score the female United States cohort from the staging table's dated snapshot.
+
+    Returns the scores as written: headerless CSV parts with a success marker.
+    """
+    return daily_snapshot_and_score_job(spark, tables_dir, run_date)
 
 
-def prepare_survey_job(spark: SparkSession, tables_dir: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
+def prepare_survey_job(spark: SparkSession, tables_dir: str, limit: int | None = SCHEDULED_LIMIT) -> DataFrame:
     """Prepare the raw answer file into a headed CSV and return it as written."""
     target = new_work_folder(spark, "prepared") + "/prepared_survey.csv"
     result = prepare_file(spark, read_export(spark, tables_dir, "survey_responses"), target, limit)
@@ -185,7 +217,7 @@ def daily_snapshot_and_score_job(spark: SparkSession, tables_dir: str,
     return read_scores(spark, output)
 
 
-def survey_end_to_end_job(spark: SparkSession, tables_dir: str, limit: int = DEFAULT_LIMIT,
+def survey_end_to_end_job(spark: SparkSession, tables_dir: str, limit: int | None = SCHEDULED_LIMIT,
                           run_date: dt.date = dt.date(2025, 6, 5)) -> DataFrame:
     """Raw file -> prepared CSV -> staging table -> dated snapshot -> cohort scores."""
     work = new_work_folder(spark, "survey")
@@ -240,7 +272,7 @@ SELECT CAST(id AS INTEGER) AS id, {date} AS answer_date,
 FROM (SELECT *, row_number() OVER (ORDER BY line) AS id FROM survey_responses)
 WHERE id <= {limit}
 """
-PREPARED_SURVEY_SQL = PREPARED_SURVEY_SQL_TEMPLATE.format(date=SURVEY_DATE_SQL, limit=DEFAULT_LIMIT)
+PREPARED_SURVEY_SQL = PREPARED_SURVEY_SQL_TEMPLATE.format(date=SURVEY_DATE_SQL, limit=SCHEDULED_LIMIT)
 
 SCORED_PREPARED_COHORT_SQL = f"""
 SELECT id, answer_date, gender, country, occupation, self_employed,

@@ -21,6 +21,7 @@ from rivulet.plans.survey import RISK_SCORE_SQL, export_snapshot, read_snapshot
 from rivulet.schemas import STAGED_COLUMNS, STAGED_SURVEY, TOPIC_KEYS
 from rivulet.session import new_work_folder, read_export, table_path
 from rivulet.sinks.keyed import read_keyed, upsert
+from rivulet.sinks.tables import path_exists, write_text
 from rivulet.sinks.topic import publish
 from rivulet.sources.topic import TopicEndpoint, read_topic, subscribe
 from rivulet.streaming.runner import EPOCH_COLUMN, epoch_folder_writer, run_until_caught_up
@@ -59,16 +60,28 @@ def publish_survey_topic(spark: SparkSession, tables_dir: str,
 
 def drain_topic(spark: SparkSession, endpoint: TopicEndpoint, output: str, checkpoint: str,
                 view: str = "received_messages") -> DataFrame:
-    """Land the topic's non-null payloads as text lines, run until caught up.
+    """Land the topic's non-null payloads, run until caught up.
 
-    Empty payloads land as empty lines.  The landed rows are exposed as a temporary
-    view named ``view`` and returned from a SQL select over it.
+    ``output`` holds them as text lines for export; an empty payload is an empty line.  A
+    payload may itself span lines, so ``<output>.records`` also keeps one row per record.
+    Those rows are exposed as a temporary view named ``view`` and returned from a SQL
+    select over it.
     """
     values = (subscribe(spark, endpoint)
               .select(decode_value(F.col("value")).alias("value"))
               .where(F.col("value").isNotNull()))
-    run_until_caught_up(values.writeStream.format("text").option("path", output), checkpoint)
-    spark.read.option("lineSep", "\n").text(output).createOrReplaceTempView(view)
+    records = f"{output}.records"
+    write_records = epoch_folder_writer(records)
+
+    def land(batch: DataFrame, epoch_id: int) -> None:
+        write_records(batch, epoch_id)
+        landed = spark.read.parquet(f"{records}/{EPOCH_COLUMN}={epoch_id}")
+        write_text(landed.select("value"), f"{output}/{EPOCH_COLUMN}={epoch_id}", mode="overwrite")
+
+    run_until_caught_up(values.writeStream.foreachBatch(land), checkpoint)
+    landed = (spark.read.parquet(records) if path_exists(spark, records)
+              else spark.createDataFrame([], "value string"))
+    landed.createOrReplaceTempView(view)
     return spark.sql(f"SELECT value FROM {view}")
 
 

@@ -2,13 +2,12 @@
 
 Jobs that must cut lineage or land intermediate tables write below the cluster's
 shared checkpoint folder (``spark.checkpoint.dir``).  It is read from the session;
-only a local-mode session without one gets a private folder, so that tests and
+only a local-mode session without one uses a folder in its warehouse, so that
 single-machine runs work out of the box.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,8 +39,8 @@ def build_session(app_name: str = "rivulet", master: str | None = None,
 def shared_folder(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When it is unset and the session runs in local mode, a private folder is made
-    and registered as the checkpoint folder.  A cluster session without the
+    When it is unset and the session runs in local mode, a folder in the
+    warehouse is registered as the checkpoint folder.  A cluster session without the
     setting is an error: a machine-local folder would not be visible to executors.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -55,7 +54,8 @@ def shared_folder(spark: SparkSession) -> str:
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    folder = tempfile.mkdtemp(prefix="rivulet-")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    folder = f"{warehouse}/rivulet-checkpoints"
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder

@@ -7,7 +7,8 @@ there as JSON text.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import uuid
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,8 +46,21 @@ def _write(df: DataFrame, target: TableTarget, mode: str) -> None:
 
 
 def replace_table(df: DataFrame, target: TableTarget) -> None:
-    """Replace the whole table, so reruns do not duplicate and deletes propagate."""
-    _write(df, target, "overwrite")
+    """Replace the whole table, so reruns do not duplicate and deletes propagate.
+
+    A table of files is written beside the old one, which is renamed only once the new one
+    is complete: a failed run leaves the old table in place.  The replaced version stays as
+    ``<path>.replaced-<id>`` for rollback until its owner removes it.
+    """
+    if target.is_jdbc:
+        _write(df, target, "overwrite")
+        return
+    path, run = target.path.rstrip("/"), uuid.uuid4().hex[:12]
+    _write(df, replace(target, path=f"{path}.new-{run}"), "errorifexists")
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        _rename(spark, path, f"{path}.replaced-{run}")
+    _rename(spark, f"{path}.new-{run}", path)
 
 
 def append_table(df: DataFrame, target: TableTarget) -> None:
@@ -84,6 +98,13 @@ def append_documents(df: DataFrame, path: str, fmt: str = "json",
     df.write.format(fmt).options(**(options or {})).mode("append").save(path)
 
 
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    paths = [spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in (source, target)]
+    fs = paths[0].getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(*paths):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-compatible file system."""
     jvm = spark.sparkContext._jvm

@@ -1,8 +1,10 @@
 """Comma-separated files.
 
 One dialect is used for reading and writing so that text survives a round trip:
-quotes are doubled (RFC 4180), outer spaces are kept, fields may span lines, an
-unquoted empty field is null and a quoted empty field ``""`` is the empty string.
+quotes are doubled (RFC 4180), outer spaces are kept, fields may span lines and hold
+carriage returns, an unquoted empty field is null and a quoted empty field ``""`` is the
+empty string.  A field spanning lines keeps a file in one reading task, so the writer
+bounds the rows of a file.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ WRITE_OPTIONS = {
     "nullValue": "",
     "emptyValue": '""',
     "dateFormat": "yyyy-MM-dd",
+    "maxRecordsPerFile": "1000000",
 }
 
 # Reader options of the shared dialect.  The null marker is a character that never
@@ -38,14 +41,19 @@ READ_OPTIONS = {
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              header: bool = False, sep: str = ",", infer: bool = False,
-             na_values: list[str] | None = None) -> DataFrame:
+             na_values: list[str] | None = None, line_sep: str | None = "\n") -> DataFrame:
     """Read CSV bound by position to ``schema``; cells that do not parse become null.
 
     With ``header`` the first line of each file is skipped.  Without a schema, column
     types are inferred when ``infer`` is set, else everything is text.  Text cells
     equal to one of ``na_values`` (for example ``NA`` or ``N/A``) become null.
+
+    Records end in ``line_sep``; any other line break inside a field is text.  Pass None
+    for files from elsewhere that may end lines with a carriage return as well.
     """
     reader = spark.read.options(**{**READ_OPTIONS, "sep": sep}).option("header", str(header).lower())
+    if line_sep is not None:
+        reader = reader.option("lineSep", line_sep)
     if schema is not None:
         # Bind by position: ignore header names, never drop a row for a bad cell.
         reader = reader.schema(schema).option("enforceSchema", "true")

@@ -36,18 +36,14 @@ def epoch_folder_writer(root: str, fmt: str = "parquet") -> Callable[[DataFrame,
     return write
 
 
-def stream_to_view(stream: DataFrame, name: str, checkpoint: str, path: str | None = None,
+def stream_to_view(stream: DataFrame, name: str, checkpoint: str, path: str,
                    fmt: str = "parquet") -> DataFrame:
     """Run ``stream`` until caught up and expose what it appended as view ``name``.
 
-    With ``path`` the rows land in files (exactly once, any size) and the view reads
-    them; without it they go to an in-memory table on the driver, which suits small
-    previews only.  Returns ``SELECT * FROM name``.
+    The rows land in files below ``path``, exactly once, and the view reads them.
+    Returns ``SELECT * FROM name``.
     """
     spark = stream.sparkSession
-    if path is None:
-        run_until_caught_up(stream.writeStream.format("memory").queryName(name), checkpoint)
-    else:
-        run_until_caught_up(stream.writeStream.format(fmt).option("path", path), checkpoint)
-        spark.read.format(fmt).load(path).createOrReplaceTempView(name)
+    run_until_caught_up(stream.writeStream.format(fmt).option("path", path), checkpoint)
+    spark.read.format(fmt).load(path).createOrReplaceTempView(name)
     return spark.sql(f"SELECT * FROM {name}")

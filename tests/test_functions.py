@@ -11,6 +11,7 @@ from rivulet.functions import (RISK_SCORECARD, add_interval, cohort_filter, enco
                                hours_between, ntz_from_micros, ntz_micros,
                                iso_time, parse_object, search_words, strict_iso_time,
                                survey_date, survey_fields, to_flag)
+from rivulet.functions import times
 from rivulet.functions.scoring import FLAGSHIP_COHORT
 from rivulet.plans.sessions import FUNNEL_STEPS, funnel_depth
 from rivulet.schemas import STAGED_SURVEY
@@ -146,3 +147,15 @@ def test_time_differences_ignore_the_session_zone(spark):
         assert row.h == 2.0 and row.b == dt.datetime(2025, 3, 9, 3, 30)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_document_times_ignore_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "Europe/Berlin"):  # 02:30 does not exist on that day in Berlin
+            spark.conf.set("spark.sql.session.timeZone", name)
+            time = times.iso_time(F.lit("2025-03-30T02:30:00.250"))
+            row = spark.range(1).select(times.iso_text(time), times.iso_text(times.ntz_hour(time))).first()
+            assert tuple(row) == ("2025-03-30T02:30:00.25", "2025-03-30T02:00:00")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -1,13 +1,14 @@
 """Sources and sinks: CSV round trips, replace and append semantics, dated snapshots."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from rivulet.plans import survey
-from rivulet.schemas import STAGED_SURVEY
-from rivulet.sinks.tables import TableTarget, append_table, read_table, replace_table
+from rivulet.schemas import RAW_TO_STAGED, STAGED_SURVEY
+from rivulet.sinks.tables import TableTarget, append_table, read_table, replace_table, write_csv
 from rivulet.sources.csv import read_csv
 
 
@@ -104,8 +105,40 @@ def test_prepare_numbers_in_file_order_and_caps(spark, scratch):
     full = read_csv(spark, f"{scratch}/p100", STAGED_SURVEY, header=True).orderBy("id").collect()
     assert [r.treatment for r in full] == [False, True, False, False, True]
     assert [r.answer_date for r in full] == [dt.date(2014, 8, 27), None, None, None, dt.date(2014, 8, 27)]
-    invalid = {(r.line, r.text) for r in prepared.invalid_times.collect()}
-    assert invalid == {(25, "garbage")}
+    invalid = spark.read.option("header", "true").csv(prepared.invalid_times).collect()
+    assert [(r.line, r.text) for r in invalid] == [("25", "garbage")]
+    report = spark.read.option("header", "true").csv(f"{scratch}/p3.report").first()
+    assert tuple(report) == ("5", "3", "2")
+
+
+def test_answer_files_are_numbered_in_file_order(spark, scratch):
+    # Made-up answer files for the test; one ends its lines with carriage returns.
+    names = ["Timestamp", *(name for name, _ in RAW_TO_STAGED.items())]
+    for number, end in ((1, "\r\n"), (2, "\n")):
+        lines = [",".join(names)] + [",".join(f"{name}{number}{i}" for name in names) for i in range(3)]
+        os.makedirs(f"{scratch}/raw", exist_ok=True)
+        with open(f"{scratch}/raw/part{number}.csv", "w", newline="") as file:
+            file.write(end.join(lines) + end)
+    raw = survey.read_answer_files(spark, f"{scratch}/raw").orderBy("line").collect()
+    assert [(r.line, r.Gender, r[-2]) for r in raw][:1] == [(1, "Gender10", raw[0][-2])]
+    assert [r.Gender for r in raw] == ["Gender10", "Gender11", "Gender12", "Gender20", "Gender21", "Gender22"]
+    assert not any("\r" in str(v) for r in raw for v in r)
+
+
+def test_line_breaks_inside_text_survive(spark, scratch):
+    rows = [(1, "a\rb"), (2, "a\r\nb"), (3, "a\nb"), (4, None), (5, "")]
+    df = spark.createDataFrame(rows, "id int, t string")
+    write_csv(df, f"{scratch}/breaks")
+    assert sorted(tuple(r) for r in read_csv(spark, f"{scratch}/breaks", df.schema).collect()) == rows
+
+
+def test_failed_replacement_keeps_the_old_table(spark, scratch):
+    target = TableTarget(path=f"{scratch}/kept")
+    replace_table(spark.range(3), target)
+    failing = spark.range(5).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="made to fail"):
+        replace_table(failing, target)
+    assert read_table(spark, target).count() == 3
 
 
 def test_inferred_csv_with_missing_markers(spark, scratch):

@@ -2,6 +2,7 @@
 
 import pytest
 
+from rivulet.session import read_export
 from rivulet.plans import events, moderation, prices, search, sessions, survey, survey_reports, tickets
 
 
@@ -28,7 +29,7 @@ def _single_partition_parents(plan: str) -> list[list[str]]:
 
 
 def test_flagship_pushes_filters_prunes_columns_and_never_shuffles(spark, small_tables):
-    plan = _plan(survey.score_cohort_job(spark, small_tables))
+    plan = _plan(survey.score_cohort(read_export(spark, small_tables, "survey_export")))
     assert "Exchange" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
     assert "PushedFilters: [IsNotNull(gender), IsNotNull(country), EqualTo(gender,Female)" in plan

@@ -128,13 +128,27 @@ def test_window_counts_hold_on_time_rows_when_the_watermark_moves(spark, scratch
         assert on <= got[window] <= all_counts[window]
 
 
-def test_stream_to_view_with_files_and_in_memory(spark, scratch):
+def test_stream_to_view(spark, scratch):
     rows = [("a", 1, "2025-01-01T00:00:00", "login", "x"), ("b", 2, None, "logout", "y")]
     spark.createDataFrame(rows, EVENT_LOGS).write.parquet(f"{scratch}/export/p1")
     source = f"{scratch}/export/*"
     landed = stream_to_view(stream_documents(spark, source, EVENT_LOGS), "events_landed",
                             f"{scratch}/ckpt1", path=f"{scratch}/landed")
     assert sorted(r._id for r in landed.collect()) == ["a", "b"]
-    preview = stream_to_view(stream_documents(spark, source, EVENT_LOGS), "events_preview",
-                             f"{scratch}/ckpt2")
-    assert spark.sql("SELECT count(*) FROM events_preview").first()[0] == 2 == preview.count()
+
+
+def test_only_whole_objects_are_typed_and_records_keep_their_bounds(spark, scratch):
+    # Deliberately corrupted payloads, made up for the test.
+    payloads = [b'{"id":1,"country":"x"}', b'{"id":2} trailing', b'{"id":3}{"id":4}', b'{"id":5,"country":"\xff"}',
+                b'[1]', b'{"id":6},"end":1,"v":{}', b'{\n"id":7}', b'']
+    rows = [(None, p, "t", 0, i, dt.datetime(2025, 1, 1), 0) for i, p in enumerate(payloads)]
+    schema = ("key binary, value binary, topic string, partition int, offset long, "
+              "timestamp timestamp, timestampType int")
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/topic")
+    endpoint = TopicEndpoint("t", fmt="parquet", path=f"{scratch}/topic")
+    typed = topic.parse_payloads(spark, endpoint, f"{scratch}/rows", f"{scratch}/bad", f"{scratch}/c1")
+    assert sorted(r.id for r in typed.collect()) == [1, 7]
+    assert spark.read.parquet(f"{scratch}/bad").count() == 6
+    landed = topic.drain_topic(spark, endpoint, f"{scratch}/landed", f"{scratch}/c2", view="v_bounds")
+    assert landed.count() == len(payloads)
+    assert spark.read.text(f"{scratch}/landed").count() == len(payloads) + 1
