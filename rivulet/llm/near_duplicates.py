@@ -31,6 +31,8 @@ MIN_PERCENT = 80
 #: Counters of the token frequency summary; tokens share them by hash.
 COUNTERS = 1 << 20
 _PART = 1 << 12
+#: Candidate documents are sent to every task up to this many ids, and joined by shuffle beyond.
+BROADCAST_IDS = 1_000_000
 ORDERS = 3
 
 _BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -119,7 +121,7 @@ def _first_pass(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _commonness(parts: DataFrame) -> np.ndarray:
-    """For each counter the logarithm of its total, in quarter steps; one byte each."""
+    """For each counter how far its total lies above the mean, on a logarithmic scale; one byte each."""
     def add(batches):
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
@@ -134,8 +136,8 @@ def _commonness(parts: DataFrame) -> np.ndarray:
     total = np.zeros(COUNTERS, np.int64)
     for row in summed.collect():  # COUNTERS numbers in all, whatever the input
         total[row["part"] * _PART:(row["part"] + 1) * _PART] += np.frombuffer(row["counts"], np.int64)
-    # Counters near the mean hold only rare tokens: these stay in one class.
-    return np.clip(np.round(2 * np.log2(np.maximum(total, 1) / max(1.0, 2 * total.mean()))), 0, 100).astype(np.uint8)
+    # Many rare tokens share a counter, so one common token shows as a small rise above the mean.
+    return np.clip(np.round(16 * np.log2(np.maximum(total, 1) / max(1.0, total.mean()))), 0, 255).astype(np.uint8)
 
 
 def _first_tokens(tokens: np.ndarray, common: np.ndarray, order: int, percent: int) -> np.ndarray:
@@ -203,7 +205,9 @@ def _verified(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, rows: Da
 
     wanted = (pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
               .join(rows.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "node"))
-    wanted = stored(wanted.select("doc_id"), "candidate-documents")  # known to be small, it needs no shuffle of texts
+    wanted = stored(wanted.select("doc_id"), "candidate-documents")
+    if wanted.count() <= BROADCAST_IDS:  # then the texts need not be shuffled
+        wanted = F.broadcast(wanted)
 
     def begin():
         def work(batch):
@@ -212,8 +216,7 @@ def _verified(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, rows: Da
         return work
 
     texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("text")
-    sets = map_slices(texts, begin, "node binary, tokens binary").dropDuplicates(["node"])
-    sets = stored(sets, "candidate-sets")
+    sets = stored(map_slices(texts, begin, "node binary, tokens binary"), "candidate-sets")
 
     def compare():
         def work(batch):
