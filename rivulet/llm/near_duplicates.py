@@ -31,8 +31,6 @@ MIN_PERCENT = 80
 #: Counters of the token frequency summary; tokens share them by hash.
 COUNTERS = 1 << 20
 _PART = 1 << 12
-#: Candidate documents are sent to every task up to this many ids, and joined by shuffle beyond.
-BROADCAST_IDS = 1_000_000
 ORDERS = 3
 
 _BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -91,6 +89,15 @@ def _set_id(tokens: np.ndarray) -> bytes | None:
     return hashlib.blake2b(tokens.tobytes(), digest_size=16).digest() if len(tokens) else None
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """The counts as the smallest unsigned integers that hold them all."""
+    return counts.astype(np.min_scalar_type(counts.max())).tobytes()
+
+
+def _unpacked(counts: bytes) -> np.ndarray:
+    return np.frombuffer(counts, f"u{len(counts) // _PART}").astype(np.int64)
+
+
 def _first_pass(docs: DataFrame, size: int) -> DataFrame:
     """Rows of (doc_id, n_shingles, node), and each task's token counts as (part, counts)."""
     id_type = docs.schema["doc_id"].dataType
@@ -113,7 +120,7 @@ def _first_pass(docs: DataFrame, size: int) -> DataFrame:
             empty = [None] * len(parts)
             yield pa.RecordBatch.from_pydict(
                 {"doc_id": empty, "n_shingles": empty, "node": empty, "part": list(parts),
-                 "counts": [counts[p * _PART:(p + 1) * _PART].astype(np.uint32).tobytes() for p in parts]},
+                 "counts": [_packed(counts[p * _PART:(p + 1) * _PART]) for p in parts]},
                 schema=schema)
 
     return docs.select("doc_id", "text").mapInArrow(
@@ -126,16 +133,15 @@ def _commonness(parts: DataFrame) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                values = np.frombuffer(counts, np.uint32 if len(counts) == 4 * _PART else np.int64).astype(np.int64)
-                sums[part] = sums[part] + values if part in sums else values
-        yield pa.RecordBatch.from_pydict({"part": list(sums), "counts": [s.tobytes() for s in sums.values()]},
+                sums[part] = sums.get(part, 0) + _unpacked(counts)
+        yield pa.RecordBatch.from_pydict({"part": list(sums), "counts": [_packed(s) for s in sums.values()]},
                                          schema=pa.schema([("part", pa.int32()), ("counts", pa.binary())]))
 
     shape = "part int, counts binary"
     summed = parts.repartition("part").mapInArrow(add, shape)
     total = np.zeros(COUNTERS, np.int64)
     for row in summed.collect():  # COUNTERS numbers in all, whatever the input
-        total[row["part"] * _PART:(row["part"] + 1) * _PART] += np.frombuffer(row["counts"], np.int64)
+        total[row["part"] * _PART:(row["part"] + 1) * _PART] += _unpacked(row["counts"])
     # Many rare tokens share a counter, so one common token shows as a small rise above the mean.
     return np.clip(np.round(16 * np.log2(np.maximum(total, 1) / max(1.0, total.mean()))), 0, 255).astype(np.uint8)
 
@@ -153,26 +159,30 @@ def _first_tokens(tokens: np.ndarray, common: np.ndarray, order: int, percent: i
 
 
 def _signatures(docs: DataFrame, common: np.ndarray, size: int, percent: int) -> DataFrame:
-    """(node, n, first0 .. first2): each set's first tokens under every order.
+    """(id, node, doc_id, n, first0 .. first2): each set's first tokens under every order.
 
-    A task gives each set once; other tasks may repeat it.
+    Every distinct set has one row; ``id`` is a short name for it and ``doc_id`` one of its documents.
     """
     shared = docs.sparkSession.sparkContext.broadcast(common)
-    schema = pa.schema([("node", pa.binary()), ("n", pa.int64()), ("first0", pa.list_(pa.int64())),
-                        *((f"first{k}", pa.list_(pa.int32())) for k in range(1, ORDERS))])
+    id_type = docs.schema["doc_id"].dataType
 
     def run(batches):
-        seen, common = set(), shared.value
+        seen, common, schema = set(), shared.value, None
         for batch in batches:
+            schema = schema or pa.schema([
+                ("node", pa.binary()), ("doc_id", batch.schema.field(0).type), ("n", pa.int64()),
+                ("first0", pa.list_(pa.int64())), *((f"first{k}", pa.list_(pa.int32())) for k in range(1, ORDERS))])
             for start in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(start, SLICE_ROWS)
                 out: dict[str, list] = {name: [] for name in schema.names}
-                for text in batch.column(0).slice(start, SLICE_ROWS).to_pylist():
+                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                     tokens = shingles(text, size)
                     node = _set_id(tokens)
                     if node is None or node in seen:
                         continue
                     seen.add(node)
                     out["node"].append(node)
+                    out["doc_id"].append(doc_id)
                     out["n"].append(len(tokens))
                     out["first0"].append(_first_tokens(tokens, common, 0, percent).view(np.int64))
                     for k in range(1, ORDERS):  # half a hash may only let more candidates pass
@@ -180,8 +190,14 @@ def _signatures(docs: DataFrame, common: np.ndarray, size: int, percent: int) ->
                             _first_tokens(tokens, common, k, percent).astype(np.uint32).view(np.int32))
                 yield pa.RecordBatch.from_pydict(out, schema=schema)
 
-    return docs.select("text").mapInArrow(
-        run, "node binary, n long, first0 array<long>, " + ", ".join(f"first{k} array<int>" for k in range(1, ORDERS)))
+    found = docs.select("doc_id", "text").mapInArrow(
+        run, f"node binary, doc_id {id_type.simpleString()}, n long, first0 array<long>, "
+        + ", ".join(f"first{k} array<int>" for k in range(1, ORDERS)))
+    found = stored(found.withColumn("id", F.monotonically_increasing_id()), "signatures")
+    # Several tasks may have met the same set; the row with the least id speaks for it.
+    first = found.groupBy("node").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
+    again = stored(found.select("node", "id").join(first, "node").where("id != first").select("id"), "repeated-sets")
+    return found.join(again, "id", "left_anti")
 
 
 def _can_link(n_a: Column, at_a: Column, n_b: Column, at_b: Column, percent: int) -> Column:
@@ -193,21 +209,20 @@ def _can_link(n_a: Column, at_a: Column, n_b: Column, at_b: Column, percent: int
     return ((n_a - at_a) * (100 + percent) >= overlap) & ((n_b - at_b) * (100 + percent) >= overlap)
 
 
-def _verified(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, rows: DataFrame,
-              size: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The (a, b) pairs that pass the other orders and whose whole sets are similar enough."""
     orders = [f"first{k}" for k in range(1, ORDERS)]
+    # Written tables have known sizes, so Spark sends small ones to every task and shuffles large ones.
+    named = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-ids")
+    named = stored(signatures.select("id", "node", "doc_id", *orders).join(named, "id", "left_semi"), "candidates")
     for side in ("a", "b"):
-        pairs = pairs.join(signatures.select(F.col("node").alias(side), *[F.col(o).alias(f"{o}_{side}") for o in orders]), side)
+        pairs = pairs.join(named.select(*[F.col(c).alias(f"{c}_{side}") for c in ("id", "node", "doc_id", *orders)]),
+                           F.col(side) == F.col(f"id_{side}"))
     for o in orders:
         pairs = pairs.where(F.arrays_overlap(f"{o}_a", f"{o}_b"))
-    pairs = stored(pairs.select("a", "b"), "candidate-pairs")
-
-    wanted = (pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-              .join(rows.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "node"))
-    wanted = stored(wanted.select("doc_id"), "candidate-documents")
-    if wanted.count() <= BROADCAST_IDS:  # then the texts need not be shuffled
-        wanted = F.broadcast(wanted)
+    pairs = stored(pairs.select("a", "b", "node_a", "node_b", "doc_id_a", "doc_id_b"), "candidate-pairs")
+    wanted = stored(pairs.select(F.explode(F.array("doc_id_a", "doc_id_b")).alias("wanted_id")).distinct(),
+                    "candidate-documents")
 
     def begin():
         def work(batch):
@@ -215,7 +230,7 @@ def _verified(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, rows: Da
             return {"node": [_set_id(s) for s in sets], "tokens": [s.tobytes() for s in sets]}
         return work
 
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("text")
+    texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["wanted_id"]), "left_semi").select("text")
     sets = stored(map_slices(texts, begin, "node binary, tokens binary"), "candidate-sets")
 
     def compare():
@@ -228,14 +243,15 @@ def _verified(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, rows: Da
             return {"a": batch.column(0), "b": batch.column(1), "linked": same}
         return work
 
-    full = (pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("tokens_a")), "a")
-                 .join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("tokens_b")), "b"))
-    checked = map_slices(full.select("a", "b", "tokens_a", "tokens_b"), compare, "a binary, b binary, linked boolean")
+    full = (pairs.select("a", "b", "node_a", "node_b")
+                 .join(sets.select(F.col("node").alias("node_a"), F.col("tokens").alias("tokens_a")), "node_a")
+                 .join(sets.select(F.col("node").alias("node_b"), F.col("tokens").alias("tokens_b")), "node_b"))
+    checked = map_slices(full.select("a", "b", "tokens_a", "tokens_b"), compare, "a long, b long, linked boolean")
     return stored(checked.where("linked").select("a", "b"), "links")
 
 
 def connected(links: DataFrame) -> DataFrame:
-    """(node, component) for every node of the (a, b) links; the component is its least node.
+    """(id, component) for every node of the (a, b) links; the component is its least node.
 
     Alternates two steps that hang every node's larger, then its smaller neighbours on the
     least one, until only stars are left.  Both are joins with a map-side combined minimum.
@@ -256,8 +272,8 @@ def connected(links: DataFrame) -> DataFrame:
         if state == before:
             break
         before = state
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
-        edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+    return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).union(
+        edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct())
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
@@ -273,25 +289,23 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = M
     first = stored(_first_pass(docs, size), "shingle-sets")
     rows = first.where("part IS NULL").select("doc_id", "n_shingles", "node")
     common = _commonness(first.where("part IS NOT NULL").select("part", "counts"))
-    signatures = stored(_signatures(docs, common, size, percent), "signatures")
+    signatures = _signatures(docs, common, size, percent)
 
-    entries = signatures.select(F.posexplode("first0").alias("at", "token"), "node", "n")
-    # A set that several tasks gave counts more than once; its group then has a leader only.
-    leaders = (entries.groupBy("token").agg(F.min(F.struct("at", "node", "n")).alias("leader"),
-                                            F.count(F.lit(1)).alias("entries"))
-                      .where("entries > 1").select("token", "leader"))
-    groups = stored(entries.join(leaders, "token"), "shared-tokens")
-    signatures = signatures.dropDuplicates(["node"])
+    # Most tokens occur once; counting the bare tokens first keeps their sets out of all later steps.
+    entries = signatures.select(F.posexplode("first0").alias("at", "token"), "id", "n")
+    shared = entries.groupBy("token").count().where("count > 1").select("token")
+    groups = stored(entries.join(shared, "token", "left_semi"), "shared-tokens")
+    leaders = groups.groupBy("token").agg(F.min(F.struct("at", "id", "n")).alias("leader"))
 
-    to_leader = groups.where((F.col("node") != F.col("leader.node")) & _can_link(
+    to_leader = groups.join(leaders, "token").where((F.col("id") != F.col("leader.id")) & _can_link(
         F.col("n"), F.col("at"), F.col("leader.n"), F.col("leader.at"), percent))
-    tested = stored(to_leader.select(F.least("leader.node", "node").alias("a"),
-                                     F.greatest("leader.node", "node").alias("b")).distinct(), "leader-pairs")
-    links = _verified(tested, signatures, docs, rows, size, percent)
+    tested = stored(to_leader.select(F.least("leader.id", "id").alias("a"),
+                                     F.greatest("leader.id", "id").alias("b")).distinct(), "leader-pairs")
+    links = _verified(tested, signatures, docs, size, percent)
 
     # Nodes outside their group's largest component still have to meet the others.
-    members = (groups.select("token", "node", "n", "at").distinct().join(connected(links), "node", "left")
-                     .withColumn("component", F.coalesce("component", "node")))
+    members = (groups.join(stored(connected(links), "first-components"), "id", "left")
+                     .withColumn("component", F.coalesce("component", "id")))
     members = stored(members, "token-members")
     shares = members.groupBy("token", "component").count()
     largest = (shares.groupBy("token").agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
@@ -299,14 +313,15 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = M
     apart = members.join(largest.select("token", "largest"), "token")
     x, y = apart.where("component != largest").alias("x"), apart.alias("y")
     rest = (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.component") != F.col("y.component"))
-                   & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.node") < F.col("y.node")))
+                   & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.id") < F.col("y.id")))
                    & _can_link(F.col("x.n"), F.col("x.at"), F.col("y.n"), F.col("y.at"), percent))
-             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+             .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
              .join(tested, ["a", "b"], "left_anti"))
-    links = links.union(_verified(rest, signatures, docs, rows, size, percent))
+    links = links.union(_verified(stored(rest, "other-pairs"), signatures, docs, size, percent))
 
     least = rows.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("least_id"))
-    named = least.join(connected(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = (least.join(signatures.select("node", "id"), "node").join(connected(links), "id", "left")
+                  .withColumn("component", F.coalesce("component", "id")))
     names = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
     of_node = stored(named.join(names, "component").select("node", "component_id"), "components")
     return rows.join(of_node, "node", "left").select(
