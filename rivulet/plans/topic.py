@@ -165,10 +165,10 @@ def upsert_latest_per_id(spark: SparkSession, endpoint: TopicEndpoint, table: st
     def merge(batch: DataFrame, epoch_id: int) -> None:
         rows = typed_rows(parsed_records(batch).where(F.col("obj").isNotNull())) \
             .where(F.col("id").isNotNull())
-        upsert(batch.sparkSession, table, rows, "id", order)
+        upsert(table, rows, "id", order)
 
     run_until_caught_up(subscribe(spark, endpoint).writeStream.foreachBatch(merge), checkpoint)
-    return read_keyed(spark, table).select("id", "partition", "offset", *STAGED_COLUMNS[1:])
+    return read_keyed(spark, table, "id", order).select("id", "partition", "offset", *STAGED_COLUMNS[1:])
 
 
 def topic_latest_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,57 +1,31 @@
-"""Keyed tables that accept upserts, stored as hash buckets of the key.
+"""Keyed tables that accept upserts: batches are appended, readers take each key's newest row.
 
-An upsert keeps, per key, the row with the greatest ``order`` value.  Only the
-buckets that the batch touches are read, merged and rewritten (dynamic partition
-overwrite), so a small batch costs a small part of a large table.  The merged
-buckets are checkpointed first because Spark cannot overwrite files it is reading.
+Appending never touches rows already written, so a failed batch loses nothing, and a batch
+written twice changes nothing that readers see.  ``compact`` rewrites the table with one row
+per key when enough replaced rows have gathered.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rivulet.operators.latest import latest_by_key
-from rivulet.session import shared_folder
-from rivulet.sinks.tables import path_exists
+from rivulet.sinks.tables import TableTarget, append_table, replace_table
 
-BUCKET = "_bucket"
 
+def upsert(path: str, updates: DataFrame, key: str, order: str | Column) -> None:
+    """Add ``updates`` to the keyed table at ``path``; the greatest ``order`` wins per key.
 
-def bucket_of(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    Batches may be replayed or arrive in any order.  An empty batch creates an empty table.
+    """
+    append_table(latest_by_key(updates, key, order), TableTarget(path=path))
 
 
-def upsert(spark: SparkSession, path: str, updates: DataFrame, key: str, order: str | Column,
-           buckets: int = 64) -> None:
-    """Merge ``updates`` into the keyed table at ``path``; the greater ``order`` wins.
+def read_keyed(spark: SparkSession, path: str, key: str, order: str | Column) -> DataFrame:
+    """The newest row of every key."""
+    return latest_by_key(spark.read.parquet(path), key, order)
 
-    Merging is idempotent and order-independent: replaying a batch, or applying
-    batches in another order, leaves the same table.
-    """
-    shared_folder(spark)
-    # The batch's newest rows are used twice (touched buckets, then the merge).
-    latest = latest_by_key(updates, key, order).withColumn(BUCKET, bucket_of(key, buckets)).persist()
-    try:
-        writer_options = {"partitionOverwriteMode": "dynamic"}
-        touched = [r[0] for r in latest.select(BUCKET).distinct().collect()]  # at most `buckets` values
-        if not touched:
-            return
-        # Dynamic partition overwrite leaves no success marker at the root, so the table
-        # folder itself marks an existing table.
-        if not path_exists(spark, path):
-            latest.repartition(BUCKET).write.partitionBy(BUCKET).mode("overwrite") \
-                .options(**writer_options).parquet(path)
-            return
-        existing = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-        merged = latest_by_key(existing.unionByName(latest.select(*existing.columns)), key, order)
-        # One task per touched bucket writes it, so a bucket stays one file.
-        merged.repartition(BUCKET).checkpoint().write.partitionBy(BUCKET).mode("overwrite") \
-            .options(**writer_options).parquet(path)
-    finally:
-        latest.unpersist()
-
-
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    """The keyed table without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+
+def compact(spark: SparkSession, path: str, key: str, order: str | Column) -> None:
+    """Rewrite the table with only the newest row of every key; no upsert may run meanwhile."""
+    replace_table(read_keyed(spark, path, key, order), TableTarget(path=path))

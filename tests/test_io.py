@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rivulet.plans import survey
 from rivulet.schemas import RAW_TO_STAGED, STAGED_SURVEY
+from rivulet.sinks.keyed import compact, read_keyed, upsert
 from rivulet.sinks.tables import TableTarget, append_table, read_table, replace_table, write_csv
 from rivulet.sources.csv import read_csv
 
@@ -141,6 +142,30 @@ def test_failed_replacement_keeps_the_old_table(spark, scratch):
     assert read_table(spark, target).count() == 3
 
 
+def test_failed_and_repeated_upserts_leave_the_newest_rows(spark, scratch):
+    table, shape = f"{scratch}/keyed", "k int, version int, v string"
+
+    def content():
+        return sorted(tuple(r) for r in read_keyed(spark, table, "k", "version").select("k", "version", "v").collect())
+
+    failing = spark.range(1, 3).select(F.col("id").cast("int").alias("k"), F.lit(9).alias("version"),
+                                       F.raise_error(F.lit("made to fail")).cast("string").alias("v"))
+    with pytest.raises(Exception, match="made to fail"):
+        upsert(table, failing, "k", "version")
+    upsert(table, spark.createDataFrame([], shape), "k", "version")
+    assert content() == []
+    batch = spark.createDataFrame([(1, 2, "new"), (1, 1, "old"), (2, 1, "b")], shape)
+    for _ in range(2):
+        upsert(table, batch, "k", "version")
+    upsert(table, spark.createDataFrame([(1, 1, "late"), (3, 1, "c")], shape), "k", "version")
+    with pytest.raises(Exception, match="made to fail"):
+        upsert(table, failing, "k", "version")
+    expected = [(1, 2, "new"), (2, 1, "b"), (3, 1, "c")]
+    assert content() == expected
+    compact(spark, table, "k", "version")
+    assert content() == expected and spark.read.parquet(table).count() == 3
+
+
 def test_inferred_csv_with_missing_markers(spark, scratch):
     # Made-up raw answers for the test, with missing-value markers.
     with open(f"{scratch}/raw.csv", "w") as handle:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators import (bipartite_components, frequent_items, latest_by_key, merge_latest,
                                number_rows, pagerank, running_aggregate, top_k_with_ties)
+from rivulet.operators.graph import spread_edges
 from rivulet.operators.quantiles import exact_lower_quantile
 
 
@@ -187,3 +188,20 @@ def test_components_converge_on_a_long_chain(spark):
     users, _ = bipartite_components(spark.createDataFrame(edges, "u long, p long"), "u", "p",
                                     max_iterations=40)
     assert {r.label for r in users.collect()} == {0}
+
+
+def test_hub_edges_are_spread_and_stay_in_place(spark):
+    # Product 0 is linked to a third of all users.
+    edges = [(u, 0 if u % 3 == 0 else u) for u in range(1, 3_000)]
+    df = spark.createDataFrame(edges, "u long, p long")
+    users, _ = bipartite_components(df, "u", "p", piece_edges=50)
+    assert {r.u: r.label for r in users.collect()} == {u: 3 if p == 0 else u for u, p in edges}
+
+    spread = spread_edges(df.checkpoint(), "p", "u", piece_edges=50)
+    sizes = [r["count"] for r in spread.edges.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 2.5 * len(edges) / 8
+    values = df.select("p").distinct().withColumn("value", F.lit(1)).checkpoint()
+    joined = spread.with_values(values)
+    assert joined.count() == len(edges)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1   # the values move, the edges do not
