@@ -17,13 +17,14 @@ missed.
 from __future__ import annotations
 
 import hashlib
+import zlib
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import SLICE_ROWS, map_slices, stored
+from rivulet.llm.common import SLICE_ROWS, WordCache, map_slices, stored
 from rivulet.session import read_export
 
 SHINGLE_WORDS = 5
@@ -226,27 +227,32 @@ def _verified(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, size: in
 
     def begin():
         def work(batch):
-            sets = [shingles(text, size) for text in batch.column(0).to_pylist()]
-            return {"node": [_set_id(s) for s in sets], "tokens": [s.tobytes() for s in sets]}
+            texts = [text or "" for text in batch.column(0).to_pylist()]
+            return {"node": [_set_id(shingles(text, size)) for text in texts],
+                    "packed": [zlib.compress(text.encode(), 1) for text in texts]}
         return work
 
+    # A packed text takes about a quarter of the room of its shingle set.
     texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["wanted_id"]), "left_semi").select("text")
-    sets = stored(map_slices(texts, begin, "node binary, tokens binary"), "candidate-sets")
+    texts = stored(map_slices(texts, begin, "node binary, packed binary"), "candidate-texts")
 
     def compare():
+        sets = WordCache(lambda packed: shingles(zlib.decompress(packed).decode(), size))
+
         def work(batch):
             same = []
             for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+                a, b = sets[a], sets[b]
+                sets.trim()
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 same.append(100 * both >= percent * (len(a) + len(b) - both))
             return {"a": batch.column(0), "b": batch.column(1), "linked": same}
         return work
 
     full = (pairs.select("a", "b", "node_a", "node_b")
-                 .join(sets.select(F.col("node").alias("node_a"), F.col("tokens").alias("tokens_a")), "node_a")
-                 .join(sets.select(F.col("node").alias("node_b"), F.col("tokens").alias("tokens_b")), "node_b"))
-    checked = map_slices(full.select("a", "b", "tokens_a", "tokens_b"), compare, "a long, b long, linked boolean")
+                 .join(texts.select(F.col("node").alias("node_a"), F.col("packed").alias("text_a")), "node_a")
+                 .join(texts.select(F.col("node").alias("node_b"), F.col("packed").alias("text_b")), "node_b"))
+    checked = map_slices(full.select("a", "b", "text_a", "text_b"), compare, "a long, b long, linked boolean")
     return stored(checked.where("linked").select("a", "b"), "links")
 
 
