@@ -1,9 +1,9 @@
 """Main text of web pages, by paths that the pages of a host agree on.
 
 Every page is cut into containers, named by the tags and classes leading to them with
-numbers removed.  Each page votes for the container that reads most like an article; the
-votes are counted per host, and the pages are extracted again with their host's winning
-path.  A page laid out differently falls back on its own best container.
+numbers removed.  Each page votes for the container that holds its article; the votes are
+counted per host, and the pages are extracted again with their host's winning path.  A
+page that would lose text by it is laid out differently and uses its own best container.
 """
 
 from __future__ import annotations
@@ -35,6 +35,9 @@ _NOT_TEXT_NAMES = re.compile(
     r"footer|comments?|respond|replies|cookies?|consent|notice|popup|modal|subscribe|newsletter|share|"
     r"sharing|social|related|recommended|widget|pagination|pager|toolbar|login|search|skip)(?:$|[\s_-])", re.IGNORECASE)
 
+#: Share of a text that counts as nearly all of it.
+NEARLY_ALL = 0.9
+
 
 def page_blocks(page: str) -> list[tuple[str, str]]:
     """(container path, text) of every block outside menus, notices and the like, in page order."""
@@ -78,22 +81,55 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
     return blocks
 
 
+def _weight(text: str) -> float:
+    return len(text) if len(text) >= 25 else len(text) / 4
+
+
+def _covered(blocks: list[tuple[str, str]], path: str) -> float:
+    return sum(_weight(text) for own, text in blocks if own == path or own.startswith(path + "/"))
+
+
 def best_path(blocks: list[tuple[str, str]]) -> tuple[str | None, int]:
-    """The container that reads most like an article, and how much text speaks for it.
+    """The container that holds the article as a whole, and how much text it has.
 
-    A block speaks fully for its own container and half as much for the one around it, so
-    an article split into sections still wins as a whole.
+    That is the page's main or article element where it holds most of the text.  Otherwise
+    the search goes inwards as long as a container has no text of its own and one
+    inside it holds nearly all of the text, so neither titles nor sections are lost.
+    None stands for the whole page.
     """
-    scores: dict[str, float] = defaultdict(float)
+    direct: dict[str, float] = defaultdict(float)
     for path, text in blocks:
-        weight = len(text) if len(text) >= 25 else len(text) / 4
-        scores[path] += weight
-        scores[path.rpartition("/")[0]] += weight / 2
-    scores.pop("", None)
-    if not scores:
-        return None, 0
-    path = max(scores, key=lambda p: (scores[p], "/article" in p or "/main" in p, p))
-    return path, int(scores[path])
+        direct[path] += _weight(text)
+    total: dict[str, float] = defaultdict(float)
+    inner: dict[str, set[str]] = defaultdict(set)
+    for path, weight in direct.items():
+        total[path] += weight
+        while path:
+            outer = path.rpartition("/")[0]
+            total[outer] += weight
+            inner[outer].add(path)
+            path = outer
+
+    best = ""
+    for tag in ("main", "article"):
+        named = [p for p in total if p.startswith(best + "/") and _tag(p) == tag
+                 and not any(_tag(part) == tag for part in p.split("/")[:-1])]
+        top = max(named, key=lambda p: (total[p], p), default=None)
+        if not top or total[top] < total[best] / 2 or total[top] < 0.75 * sum(total[p] for p in named):
+            continue
+        if not (best and best in direct and total[top] >= NEARLY_ALL * total[best]):  # a title beside the article
+            best = top
+    whole = total[best]
+    while _tag(best) != "article" and inner[best] and best not in direct:
+        top = max(inner[best], key=lambda p: (total[p], p))
+        if total[top] < NEARLY_ALL * whole:
+            break
+        best = top
+    return best or None, int(total[best])
+
+
+def _tag(path: str) -> str:
+    return path.rpartition("/")[2].partition(".")[0]
 
 
 def inside(blocks: list[tuple[str, str]], path: str) -> str:
@@ -132,11 +168,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
             texts = []
             for page, path in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 blocks = page_blocks(page or "")
-                text = inside(blocks, path) if path else ""
-                if not text and blocks:
-                    own, _ = best_path(blocks)
-                    text = inside(blocks, own) if own else "\n".join(t for _, t in blocks)
-                texts.append(text)
+                own, weight = best_path(blocks)
+                if not path or _covered(blocks, path) < NEARLY_ALL * weight:
+                    path = own
+                texts.append(inside(blocks, path) if path else "\n".join(t for _, t in blocks))
             return {"page_id": batch.column(0), "url": batch.column(1), "text": texts,
                     "n_chars": [len(t) for t in texts]}
         return work

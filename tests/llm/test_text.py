@@ -135,3 +135,21 @@ def test_pages_lose_everything_but_the_article(spark):
     texts = sorted((r.page_id, r.text) for r in got.collect())
     body = "A sentence of the article & more of it, with bold words."
     assert texts == [(1, f"One\n{body}\nShort."), (2, f"Two\n{body}"), (2, f"Two\n{body}"), (3, f"Three\n{body}"), (4, ""), (5, "")]
+
+
+def extracted(spark, *pages):
+    rows = [(i, f"http://h.example/{i}", page) for i, page in enumerate(pages)]
+    got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in got.orderBy("page_id").collect()]
+
+
+def test_split_articles_and_other_layouts_stay_whole(spark):
+    part = "A long paragraph in one section of the article."
+    split = ("<body><nav>Home</nav><article><h1>Title</h1><p>The lead stands directly in the article."
+             + f"<section><p>{part}</section>" * 3 + "</article></body>")
+    plain = (f"<body><div class=top><p>Logo</div><div class=post><h1>Title</h1><div class=text><p>{part}<p>{part}</div></div></body>")
+    other = f"<body><article><p>A short teaser block, no more.</article><div class=story><h2>Story</h2>{f'<p>{part}' * 9}</div></body>"
+    got = extracted(spark, split, split, split, plain, other)
+    assert got[:3] == ["\n".join(["Title", "The lead stands directly in the article.", part, part, part])] * 3
+    assert got[3] == f"Title\n{part}\n{part}"
+    assert got[4].endswith("\n".join(["Story", *[part] * 9]))
