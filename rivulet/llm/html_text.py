@@ -30,10 +30,15 @@ _BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr pre blockquote figcaption c
 _CONTAINERS = frozenset("html body main article section div table tbody thead ul ol dl figure center td "
                         "nav header footer aside form menu dialog head button".split())
 _NOT_TEXT = frozenset("nav header footer aside form menu dialog head button".split())
+#: Tags that hold the page or its article, whatever their classes mention.
+_ALWAYS_TEXT = frozenset("html body main article".split())
+_SIDE = (r"(?:ads?|ads?[_-](?:container|wrapper)|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|side|"
+         r"header|footer|comments?|respond|replies|cookies?|consent|notice|popup|modal|subscribe|newsletter|share|"
+         r"sharing|social|related|recommended|widget|pagination|pager|toolbar|login|search|skip)")
+#: Whole names of side parts, such as "sidebar" or "share-buttons", but not "has-sidebar" or "comments-open".
 _NOT_TEXT_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|side|header|"
-    r"footer|comments?|respond|replies|cookies?|consent|notice|popup|modal|subscribe|newsletter|share|"
-    r"sharing|social|related|recommended|widget|pagination|pager|toolbar|login|search|skip)(?:$|[\s_-])", re.IGNORECASE)
+    rf"(?<!\S){_SIDE}(?:[_-]+(?:{_SIDE}|\d+|area|articles?|bar|box|buttons?|form|icons?|links?|list|posts?|section|"
+    r"signup|slot|unit))*(?!\S)", re.IGNORECASE)
 
 #: Share of a text that counts as nearly all of it.
 NEARLY_ALL = 0.9
@@ -67,7 +72,8 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
                 _, path, text = stack[-1]
                 names = " ".join(a or b or c for a, b, c in _NAMED.findall(found[4])) if "=" in found[4] else ""
                 name = re.sub(r"\d+", "", ".".join([tag, *names.lower().split()]))
-                text = text and tag not in _NOT_TEXT and not (names and _NOT_TEXT_NAMES.search(names))
+                text = text and tag not in _NOT_TEXT and (
+                    tag in _ALWAYS_TEXT or not (names and _NOT_TEXT_NAMES.search(names)))
                 stack.append((tag, f"{path}/{name}", text))
             elif any(tag == s[0] for s in stack[1:]):
                 while stack.pop()[0] != tag:

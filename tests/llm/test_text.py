@@ -153,3 +153,10 @@ def test_split_articles_and_other_layouts_stay_whole(spark):
     assert got[:3] == ["\n".join(["Title", "The lead stands directly in the article.", part, part, part])] * 3
     assert got[3] == f"Title\n{part}\n{part}"
     assert got[4].endswith("\n".join(["Story", *[part] * 9]))
+
+
+def test_classes_that_mention_side_parts_keep_the_page(spark):
+    page = ("<html class=sidebar><body class='post has-sidebar'><div class='row with-sidebar'><main id=skip><article class='hentry comments-open comments'>"
+            "<h1>Title</h1><p>The article has a sentence to keep.</p><div class=share-buttons>Tell all your friends about it</div>"
+            "</article></main><div class='sidebar left'><p>Other things to read on this site</div></div></body></html>")
+    assert extracted(spark, page) == ["Title\nThe article has a sentence to keep."]
