@@ -11,20 +11,22 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import WordCache, map_slices, stored
+from rivulet.llm.common import SLICE_ROWS, WordCache, map_slices, stored
 from rivulet.session import read_export
 
 #: Labelled texts learned from, at most about this many.
 TRAINING_ROWS = 10_000
-#: Words the character model is estimated from, and features kept, at most.
-MODEL_WORDS = 30_000
+#: Features kept, at most.
 FEATURES = 50_000
+#: Letter triples kept, at most.  Alphabets have far fewer; only rare triples of ideographs go beyond.
+TRIPLES = 500_000
 
 #: What a character in a disguised word may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b",
@@ -35,27 +37,71 @@ _SUBSTITUTE, _DROP_REPEAT, _DROP_MARK, _DROP_LOOKALIKE = 1.0, 0.3, 1.0, 8.0
 _STRETCHED = re.compile(r"(.)\1\1")
 _SPACED = re.compile(r"(?<!\S)\S(?:[ \t]\S){3,}(?!\S)")
 _EDGES = ".,;:!?\"'()[]{}«»„“”…-"
+_LETTERS = re.compile(r"[^\W\d_]+")
+_DIGIT, _MARK = re.compile(r"\d"), re.compile(r"[\W_]")
+
+
+def bare(chunk: str) -> str:
+    """A chunk in lower case, without the punctuation around it."""
+    return chunk.lower().rstrip(_EDGES).lstrip("\"'([{«„“…-.,;:?")
+
+
+def _triples_of(words: Counter) -> Counter:
+    triples: Counter = Counter()
+    for chunk, count in words.items():
+        word = bare(chunk)
+        for part in [word] if word.isalpha() else _LETTERS.findall(word) or [_MARK.sub("#", _DIGIT.sub("0", word))]:
+            padded = f"^^{part}$"
+            for i in range(len(part) + 1 if part else 0):
+                triples[padded[i:i + 3]] += count
+    return triples
+
+
+def letter_triples(texts: DataFrame) -> dict[str, int]:
+    """How often three characters follow each other in the words of every ``text``.
+
+    ^ and $ stand for the edges of a word, 0 for any digit and # for any mark in words
+    without letters.  Each task adds up its own texts first, so little is moved.
+    """
+    def run(batches):
+        def table(triples: Counter) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({"triple": list(triples), "n": list(triples.values())},
+                                              schema=pa.schema([("triple", pa.string()), ("n", pa.int64())]))
+
+        words: Counter = Counter()
+        chars = 0
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                for text in batch.column(0).slice(start, SLICE_ROWS).to_pylist():
+                    words.update(text.split())
+                    chars += len(text)
+                if len(words) > 300_000 or chars > 20_000_000:
+                    yield table(_triples_of(words))
+                    words.clear()
+                    chars = 0
+        yield table(_triples_of(words))
+
+    counted = (texts.where("text IS NOT NULL").select("text").mapInArrow(run, "triple string, n long")
+                    .groupBy("triple").agg(F.sum("n").alias("n")))
+    return {r["triple"]: r["n"] for r in counted.orderBy(F.col("n").desc(), "triple").limit(TRIPLES).collect()}
 
 
 class LetterModel:
     """Letter trigrams of words, with add-k smoothing; gives costs in nats."""
 
-    def __init__(self, counts: dict[str, int]):
-        self.triples: dict[str, float] = defaultdict(float)
-        self.pairs: dict[str, float] = defaultdict(float)
-        letters = set("$")
-        for word, count in counts.items():
-            padded = f"^^{word}$"
-            letters.update(word)
-            for i in range(len(padded) - 2):
-                self.triples[padded[i:i + 3]] += count
-                self.pairs[padded[i:i + 2]] += count
-        self.smoothing = 0.05
-        self.letters = len(letters)
+    def __init__(self, triples: dict[str, int], smoothing: float = 0.05):
+        pairs: dict[str, float] = defaultdict(float)
+        for triple, count in triples.items():
+            pairs[triple[:2]] += count
+        letters = len({triple[2] for triple in triples}) + 1
+        self.unseen = {pair: math.log((n + smoothing * letters) / smoothing) for pair, n in pairs.items()}
+        self.uniform = math.log(letters)
+        self.seen = {triple: math.log((pairs[triple[:2]] + smoothing * letters) / (n + smoothing))
+                     for triple, n in triples.items()}
 
     def cost(self, context: str, letter: str) -> float:
-        return -math.log((self.triples.get(context + letter, 0) + self.smoothing)
-                         / (self.pairs.get(context, 0) + self.smoothing * self.letters))
+        known = self.seen.get(context + letter)
+        return self.unseen.get(context, self.uniform) if known is None else known
 
 
 class Restorer:
@@ -66,7 +112,7 @@ class Restorer:
 
     def restore(self, chunk: str) -> str:
         """The lower-case word a chunk stands for; unchanged when nothing hides it."""
-        word = chunk.lower().rstrip(_EDGES).lstrip("\"'([{«„“…-.,;:?")
+        word = bare(chunk)
         if word.isalpha() and not _STRETCHED.search(word):
             return word
         return self.decode(word) if any(c.isalpha() for c in word) else word
@@ -112,12 +158,12 @@ def features_of(word: str) -> list[str]:
 class ToxicityModel:
     """Letter model, feature weights and the curve from evidence to probability."""
 
-    def __init__(self, words: dict[str, int], weights: dict[str, float], curve: tuple[float, float]):
-        self.words, self.weights, self.curve = words, weights, curve
+    def __init__(self, triples: dict[str, int], weights: dict[str, float], curve: tuple[float, float]):
+        self.triples, self.weights, self.curve = triples, weights, curve
 
     def scorer(self):
         """A function from text to probability, with its own word cache."""
-        restore, weights = Restorer(LetterModel(self.words)).restore, self.weights
+        restore, weights = Restorer(LetterModel(self.triples)).restore, self.weights
         evidence = WordCache(lambda chunk: max((weights.get(f, 0.0) for f in features_of(restore(chunk))), default=0.0))
         base, slope = self.curve
 
@@ -161,18 +207,18 @@ def _weights(rows: list, halves: tuple[int, ...], sizes: dict[tuple[int, int], i
     return {feature: weight for feature, weight in found.items() if weight > 1.5}
 
 
-def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
+def learn_toxicity(labelled: DataFrame, texts: DataFrame | None = None) -> ToxicityModel:
     """Learn from (text, toxic) rows; pass a bounded number of them.
 
+    The character model is counted on every row of ``texts``, which need no labels; without
+    them, on the labelled rows.
     The curve is fitted on evidence that each half of the rows gets from weights learned on
     the other half, so it sees evidence as it looks on unseen text.
     """
     spark = labelled.sparkSession
     sample = labelled.where("text IS NOT NULL AND toxic IS NOT NULL").select("text", F.col("toxic").cast("int"))
     sample = stored(sample.withColumn("half", (F.rand(seed=11) < 0.5).cast("int")), "toxicity-sample")
-    words = (sample.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word != ''")
-                   .groupBy("word").count().orderBy(F.col("count").desc(), "word").limit(MODEL_WORDS))
-    counts = {r["word"]: r["count"] for r in words.collect()}
+    counts = letter_triples(sample if texts is None else texts)
     shared = spark.sparkContext.broadcast(counts)
 
     def begin():
@@ -255,5 +301,5 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     share = min(1.0, TRAINING_ROWS / max(1, labels.count()))
     chosen = labels.where(F.rand(seed=3) < share).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     # About TRAINING_ROWS small rows, so the documents need not move to meet them.
-    model = learn_toxicity(docs.join(F.broadcast(chosen), "doc_id"))
+    model = learn_toxicity(docs.join(F.broadcast(chosen), "doc_id"), docs)
     return score_toxicity(docs.select("doc_id", _held_out().alias("held_out"), "text"), model)

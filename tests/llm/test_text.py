@@ -114,7 +114,7 @@ def test_disguised_words_are_restored_and_scored(spark):
     toxic = [f"{t} blorkhead {pick.choice(plain)} snivel" for t in clean[:60]]
     labelled = spark.createDataFrame([(t, 0) for t in clean] + [(t, 1) for t in toxic], "text string, toxic int")
     model = learn_toxicity(labelled)
-    restore = Restorer(LetterModel(model.words)).restore
+    restore = Restorer(LetterModel(model.triples)).restore
     assert [restore(w) for w in ("bl0rkh3ad!", "sn.i.vel", "blooooorkhead", "window,")] == ["blorkhead", "snivel", "blorkhead", "window"]
     assert join_spaced("a s n i v e l b") == "asnivelb" and join_spaced("s n\ni v") == "s n\ni v"
     tests = ["river bl0rkhead and 5nivel", "river morning", None, "", "silver " * 5000]
@@ -122,6 +122,13 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert [r.predicted for r in got] == [1, 0, 0, 0, 0]
 
 
+def test_letters_are_counted_on_all_texts(spark):
+    labelled = spark.createDataFrame([("garden window", 0), ("river snivel", 1)] * 5, "text string, toxic int")
+    texts = docs(spark, ["Żółw, żółw 12"] * 300 + [None, ""])
+    triples = learn_toxicity(labelled, texts).triples
+    assert triples == {**dict.fromkeys(["^^ż", "^żó", "żół", "ółw", "łw$"], 600), **dict.fromkeys(["^^0", "^00", "00$"], 300)}
+
+
 def test_pages_lose_everything_but_the_article(spark):
     def page(title, *paragraphs):
         return (f"<html><head><title>{title}</title><script>var t='<p>no</p>';</script></head><body><nav><ul><li><a href=/>Home"
