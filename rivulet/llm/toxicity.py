@@ -32,13 +32,21 @@ TRIPLES = 500_000
 LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b",
               "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l",
               "¡": "i", "*": "aeiou", "#": "h"}
-#: Costs in nats of a substitution, a dropped repeat, a dropped separator and a dropped look-alike.
-_SUBSTITUTE, _DROP_REPEAT, _DROP_MARK, _DROP_LOOKALIKE = 1.0, 0.3, 1.0, 8.0
+#: Costs in nats of a substitution, a dropped separator, a dropped look-alike, and of dropping
+#: a repeat of a character that the word stretches, or merely doubles.
+_SUBSTITUTE, _DROP_MARK, _DROP_LOOKALIKE, _DROP_REPEAT, _DROP_DOUBLE = 1.0, 1.0, 8.0, 0.3, 4.0
+_DOUBLED = re.compile(r"(.)\1")
 _STRETCHED = re.compile(r"(.)\1\1")
-_SPACED = re.compile(r"(?<!\S)\S(?:[ \t]\S){3,}(?!\S)")
+_GAP = re.compile(r" {2,}")
+#: Cost in nats of ending a word at a single space between spelled-out letters; wider gaps end words freely.
+_BREAK = 3.0
+#: Three or more single characters in a row, as in a word spelled out.
+_SPACED = re.compile(r"(?<!\S)\S(?:[ \t]+\S(?!\S)){2,}")
 _EDGES = ".,;:!?\"'()[]{}«»„“”…-"
 _LETTERS = re.compile(r"[^\W\d_]+")
 _DIGIT, _MARK = re.compile(r"\d"), re.compile(r"[\W_]")
+#: Costs in nats of one digit among ten and one mark among thirty, which the character model does not tell apart.
+_ANY_DIGIT, _ANY_MARK = math.log(10), math.log(30)
 
 
 def bare(chunk: str) -> str:
@@ -113,28 +121,46 @@ class Restorer:
     def restore(self, chunk: str) -> str:
         """The lower-case word a chunk stands for; unchanged when nothing hides it."""
         word = bare(chunk)
-        if word.isalpha() and not _STRETCHED.search(word):
-            return word
-        return self.decode(word) if any(c.isalpha() for c in word) else word
+        return word if word.isalpha() and not _DOUBLED.search(word) else self.decode(word)
+
+    def join_spaced(self, text: str) -> str:
+        """Write words spelled out with spaces between their letters as words."""
+        return _SPACED.sub(lambda m: self.decode(_GAP.sub("  ", m[0].lower().replace("\t", " "))), text)
 
     def decode(self, word: str) -> str:
-        """Viterbi search over the readings of every character; a state is the last two letters."""
+        """Viterbi search over the readings of every character; a state is the last two letters.
+
+        A space is either dropped or ends a word; two spaces stand for any wider gap.  Where no letter stands beside them, or
+        spaces do, digits and marks may also stand for themselves.
+        """
         cost = self.model.cost
+        literal = " " in word or not any(map(str.isalpha, word))
+        stretched = set(_STRETCHED.findall(word.replace(" ", "")))
         best: dict[str, tuple[float, tuple | None]] = {"^^": (0.0, None)}  # text so far as a linked list
         before = ""
-        for symbol in word:
+        for at, symbol in enumerate(word):
+            if symbol == " ":
+                price = 0.0 if word[at + 1:at + 2] == " " else _BREAK
+                ended = min(((total + (price + cost(context, "$") if context != "^^" else 0.0), context, text)
+                             for context, (total, text) in best.items()), key=lambda option: option[0])
+                best["^^"] = (ended[0], ended[2] if ended[1] == "^^" else (ended[2], " "))
+                continue
             likes = LOOKALIKES.get(symbol, "")
-            readings = [(symbol, 0.0)] if symbol.isalpha() else [
-                *((letter, _SUBSTITUTE) for letter in likes), ("", _DROP_LOOKALIKE if likes else _DROP_MARK)]
+            # What the model sees, the price, and what is written.
+            readings = [(symbol, 0.0, symbol)] if symbol.isalpha() else [
+                *((letter, _SUBSTITUTE, letter) for letter in likes),
+                ("", _DROP_LOOKALIKE if likes else _DROP_MARK, "")]
+            if literal and not symbol.isalpha():
+                readings.append(("0", _ANY_DIGIT, symbol) if symbol.isdecimal() else ("#", _ANY_MARK, symbol))
             if symbol == before:
-                readings.append(("", _DROP_REPEAT))
+                readings.append(("", _DROP_REPEAT if symbol in stretched else _DROP_DOUBLE, ""))
             following: dict[str, tuple[float, tuple | None]] = {}
             for context, (total, text) in best.items():
-                for letter, price in readings:
+                for letter, price, written in readings:
                     state = context[1] + letter if letter else context
                     value = total + price + (cost(context, letter) if letter else 0.0)
                     if state not in following or value < following[state][0]:
-                        following[state] = (value, (text, letter) if letter else text)
+                        following[state] = (value, (text, written) if letter else text)
             best, before = following, symbol
         _, text = min(((total + cost(context, "$"), text) for context, (total, text) in best.items()),
                       key=lambda option: option[0])
@@ -145,11 +171,6 @@ class Restorer:
         return "".join(reversed(letters))
 
 
-def join_spaced(text: str) -> str:
-    """Write single characters in a row, as in a word spelled out, as one word."""
-    return _SPACED.sub(lambda m: m[0].replace(" ", "").replace("\t", ""), text)
-
-
 def features_of(word: str) -> list[str]:
     """The word and its beginnings, which carry over to inflected forms."""
     return [f"{word}$", *(word[:n] for n in (4, 5, 6) if len(word) >= n)]
@@ -163,12 +184,13 @@ class ToxicityModel:
 
     def scorer(self):
         """A function from text to probability, with its own word cache."""
-        restore, weights = Restorer(LetterModel(self.triples)).restore, self.weights
-        evidence = WordCache(lambda chunk: max((weights.get(f, 0.0) for f in features_of(restore(chunk))), default=0.0))
+        restorer, weights = Restorer(LetterModel(self.triples)), self.weights
+        evidence = WordCache(lambda chunk: max((weights.get(f, 0.0) for f in features_of(restorer.restore(chunk))),
+                                               default=0.0))
         base, slope = self.curve
 
         def score(text: str | None) -> float:
-            total = sum(map(evidence.__getitem__, join_spaced(text or "").split()))
+            total = sum(map(evidence.__getitem__, restorer.join_spaced(text or "").split()))
             evidence.trim()
             return 1 / (1 + math.exp(-max(-30.0, min(30.0, base + slope * math.log1p(total)))))
         return score
@@ -222,12 +244,13 @@ def learn_toxicity(labelled: DataFrame, texts: DataFrame | None = None) -> Toxic
     shared = spark.sparkContext.broadcast(counts)
 
     def begin():
-        restore = WordCache(Restorer(LetterModel(shared.value)).restore)
+        restorer = Restorer(LetterModel(shared.value))
+        restore = WordCache(restorer.restore)
 
         def work(batch):
             out = {"feature": [], "toxic": [], "half": []}
             for text, toxic, half in zip(*(column.to_pylist() for column in batch.columns)):
-                own = {f for c in join_spaced(text).split() for f in features_of(restore[c])}
+                own = {f for c in restorer.join_spaced(text).split() for f in features_of(restore[c])}
                 out["feature"].extend(own)
                 out["toxic"].extend([toxic] * len(own))
                 out["half"].extend([half] * len(own))

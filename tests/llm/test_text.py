@@ -12,7 +12,7 @@ from rivulet.llm.language import drop_undetermined, learn_languages, predict_lan
 from rivulet.llm.pretokens import TOKENIZER_FILE, tokenizer_json
 from rivulet.llm.secret_scan import KINDS, SecretScanner, checksum, find_secrets
 from rivulet.llm.token_counts import count_tokens
-from rivulet.llm.toxicity import LetterModel, Restorer, join_spaced, learn_toxicity, score_toxicity
+from rivulet.llm.toxicity import LetterModel, Restorer, learn_toxicity, score_toxicity
 
 # All texts are made up for the tests; secrets and corrupted words among them are not real.
 ODD = [None, "", " ", "a" * 3000, "It's 42% naïve!!", "x<|endoftext|>y", "\x1c a\x1cb", "İstanbul ΣΑΣ", "漢字 🙂 é", "!" * 200]
@@ -114,14 +114,26 @@ def test_disguised_words_are_restored_and_scored(spark):
     toxic = [f"{t} blorkhead {pick.choice(plain)} snivel" for t in clean[:60]]
     labelled = spark.createDataFrame([(t, 0) for t in clean] + [(t, 1) for t in toxic], "text string, toxic int")
     model = learn_toxicity(labelled)
-    restore = Restorer(LetterModel(model.triples)).restore
+    restorer = Restorer(LetterModel(model.triples))
+    restore, join_spaced = restorer.restore, restorer.join_spaced
     assert [restore(w) for w in ("bl0rkh3ad!", "sn.i.vel", "blooooorkhead", "window,")] == ["blorkhead", "snivel", "blorkhead", "window"]
-    assert join_spaced("a s n i v e l b") == "asnivelb" and join_spaced("s n\ni v") == "s n\ni v"
+    assert [restore(w) for w in ("sniivel", "letter", "bloorkhead", "5n1v3l")] == ["snivel", "letter", "blorkhead", "snivel"]
+    assert join_spaced("s n i v e l b l o r k h e a d") == "snivel blorkhead" and join_spaced("s n\ni v") == "s n\ni v"
+    assert join_spaced("the s n i v e l  r i v e r end") == "the snivel river end"
     tests = ["river bl0rkhead and 5nivel", "river morning", None, "", "silver " * 5000]
     got = score_toxicity(docs(spark, tests).drop("score"), model).orderBy("doc_id").collect()
     assert [r.predicted for r in got] == [1, 0, 0, 0, 0]
 
 
+def test_short_words_in_disguise_and_plain_numbers():
+    # Counts made up for the test: a rude word of three letters, an article and years.
+    counts = {"^^a": 900, "^as": 300, "ass": 300, "ss$": 300, "^a$": 600, "^^m": 90, "^mo": 90, "mor": 90, "oro": 90, "ron": 90,
+              "on$": 90, "^^0": 200, "^00": 200, "000": 400, "00$": 200}
+    restorer = Restorer(LetterModel(counts))
+    assert [restorer.restore(w) for w in ("455", "@$$", "2019", "1995")] == ["ass", "ass", "2019", "1995"]
+    assert [restorer.join_spaced(t) for t in ("an a s s", "a m o r o n", "m o r o n  a s s")] == ["an ass", "a moron", "moron ass"]
+
+
 def test_letters_are_counted_on_all_texts(spark):
     labelled = spark.createDataFrame([("garden window", 0), ("river snivel", 1)] * 5, "text string, toxic int")
     texts = docs(spark, ["Żółw, żółw 12"] * 300 + [None, ""])
