@@ -112,10 +112,15 @@ def predict_language(docs: DataFrame, languages: list[LanguageWords]) -> DataFra
 
 
 def drop_undetermined(docs: DataFrame) -> DataFrame:
-    """The documents whose language can be told, with all their columns."""
+    """The documents whose language can be told, with all their columns.
+
+    Where no row names a language, every document with a letter stays.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(learn_languages(docs))
 
     def begin():
+        if not shared.value:
+            return lambda texts: [bool(_LETTERS.search(text or "")) for text in texts]
         parser = CrossParser(shared.value)
         return lambda texts: [parser.judge(text)[0] != UNDETERMINED for text in texts]
 

@@ -105,6 +105,8 @@ def test_languages_are_told_apart(spark):
     assert all(0 <= r.score <= 1 for r in got)
     assert {r.lang_pred for r in predict_language(docs(spark, unseen).drop("score"), []).collect()} == {"und"}
     assert drop_undetermined(docs(spark, unseen).selectExpr("*", "'aa' AS lang")).count() == 40
+    unlabelled = drop_undetermined(docs(spark, unseen).selectExpr("*", "CAST(NULL AS string) AS lang"))
+    assert {r.doc_id for r in unlabelled.collect()} == set(range(40))
 
 
 def test_disguised_words_are_restored_and_scored(spark):
