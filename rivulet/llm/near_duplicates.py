@@ -100,32 +100,32 @@ def _unpacked(counts: bytes) -> np.ndarray:
 
 
 def _first_pass(docs: DataFrame, size: int) -> DataFrame:
-    """Rows of (doc_id, n_shingles, node), and each task's token counts as (part, counts)."""
+    """Rows of (doc_id, text_key, n_shingles, node), and each task's token counts as (part, counts)."""
     id_type = docs.schema["doc_id"].dataType
 
     def run(batches):
         counts = np.zeros(COUNTERS, np.int64)
         schema = None
         for batch in batches:
-            schema = schema or pa.schema([("doc_id", batch.schema.field(0).type), ("n_shingles", pa.int64()),
+            schema = schema or pa.schema([("doc_id", batch.schema.field(0).type), ("text_key", pa.int64()), ("n_shingles", pa.int64()),
                                           ("node", pa.binary()), ("part", pa.int32()), ("counts", pa.binary())])
             sets = [shingles(text, size) for text in batch.column(1).to_pylist()]
             for tokens in sets:
                 np.add.at(counts, (tokens & np.uint64(COUNTERS - 1)).astype(np.int64), 1)
             empty = [None] * len(sets)
             yield pa.RecordBatch.from_pydict(
-                {"doc_id": batch.column(0), "n_shingles": [len(s) for s in sets],
+                {"doc_id": batch.column(0), "text_key": batch.column(2), "n_shingles": [len(s) for s in sets],
                  "node": [_set_id(s) for s in sets], "part": empty, "counts": empty}, schema=schema)
         if schema is not None:
             parts = range(COUNTERS // _PART)
             empty = [None] * len(parts)
             yield pa.RecordBatch.from_pydict(
-                {"doc_id": empty, "n_shingles": empty, "node": empty, "part": list(parts),
+                {"doc_id": empty, "text_key": empty, "n_shingles": empty, "node": empty, "part": list(parts),
                  "counts": [_packed(counts[p * _PART:(p + 1) * _PART]) for p in parts]},
                 schema=schema)
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {id_type.simpleString()}, n_shingles long, node binary, part int, counts binary")
+    return docs.select("doc_id", "text", F.xxhash64("text")).mapInArrow(
+        run, f"doc_id {id_type.simpleString()}, text_key long, n_shingles long, node binary, part int, counts binary")
 
 
 def _commonness(parts: DataFrame) -> np.ndarray:
@@ -282,18 +282,14 @@ def connected(links: DataFrame) -> DataFrame:
         edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct())
 
 
-def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
-    """Per document: doc_id, n_shingles, component_id.
+def _components(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Per document: doc_id, text_key, n_shingles and first, the least (doc_id, text_key) of its component.
 
-    Documents link when their sets of ``size``-word shingles have a Jaccard similarity of
-    ``percent`` / 100 or more; component_id is the smallest doc_id reachable by links.
-    Words are separated by ASCII white space and compared with A-Z in lower case.  A text of
-    fewer words is one shingle; null, empty and blank texts have none and link with
-    nothing.  Repeated rows link like copies; other columns are ignored.
+    Null ids come last; first is null for texts without shingles.
     """
     docs = docs.select("doc_id", "text")
     first = stored(_first_pass(docs, size), "shingle-sets")
-    rows = first.where("part IS NULL").select("doc_id", "n_shingles", "node")
+    rows = first.where("part IS NULL").select("doc_id", "text_key", "n_shingles", "node")
     common = _commonness(first.where("part IS NOT NULL").select("part", "counts"))
     signatures = _signatures(docs, common, size, percent)
 
@@ -325,20 +321,49 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = M
              .join(tested, ["a", "b"], "left_anti"))
     links = links.union(_verified(stored(rest, "other-pairs"), signatures, docs, size, percent))
 
-    least = rows.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("least_id"))
+    own = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    least = rows.where("node IS NOT NULL").groupBy("node").agg(F.min(own).alias("least"))
     named = (least.join(signatures.select("node", "id"), "node").join(connected(links), "id", "left")
                   .withColumn("component", F.coalesce("component", "id")))
-    names = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    of_node = stored(named.join(names, "component").select("node", "component_id"), "components")
-    return rows.join(of_node, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    names = named.groupBy("component").agg(F.min("least").alias("first"))
+    of_node = stored(named.join(names, "component").select("node", "first"), "components")
+    return rows.join(of_node, "node", "left").select("doc_id", "text_key", "n_shingles", "first")
+
+
+def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
+    """Per document: doc_id, n_shingles, component_id.
+
+    Documents link when their sets of ``size``-word shingles have a Jaccard similarity of
+    ``percent`` / 100 or more; component_id is the smallest doc_id reachable by links.
+    Words are separated by ASCII white space and compared with A-Z in lower case.  A text of
+    fewer words is one shingle; null, empty and blank texts have none and link with
+    nothing.  Repeated rows link like copies; other columns are ignored.
+    """
+    return _components(docs, size, percent).select(
+        "doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
-    """One document of each component, the one with the smallest doc_id, with all its columns."""
-    gone = (near_duplicates(docs, size, percent).where("doc_id != component_id")
-            .select(F.col("doc_id").alias("_gone_id")).distinct())
-    return docs.join(gone, docs["doc_id"] == gone["_gone_id"], "left_anti")
+    """One document of each component, the one with the smallest doc_id, with all its columns.
+
+    Rows are told apart by id and text, so other texts under a dropped document's id stay.
+    Texts without words belong to no component and all stay.
+    """
+    rows = _components(docs, size, percent).where("first IS NOT NULL")
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    marked = stored(rows.groupBy("doc_id", "text_key").agg(F.bool_or(is_first).alias("stays"), F.count(F.lit(1)).alias("n"))
+                        .where("NOT stays OR n > 1"), "near-copies")
+    keyed = docs.withColumn("_key", F.xxhash64("text"))
+
+    def matching(some: DataFrame, how: str) -> DataFrame:
+        some = some.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text_key"))
+        return keyed.join(some, keyed["doc_id"].eqNullSafe(some["_id"]) & (keyed["_key"] == some["_text_key"]), how)
+
+    left = matching(marked, "left_anti")
+    repeated = marked.where("stays")
+    if not repeated.isEmpty():
+        left = left.union(matching(repeated, "left_semi").dropDuplicates(["doc_id", "_key"]))
+    return left.select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -90,3 +90,13 @@ def test_near_duplicates_match_brute_force(spark):
     left = drop_near_duplicates(rows(spark, texts))
     expected = {i for i, (_, c) in components_by_brute_force(texts, 5, 80).items() if i == c}
     assert {r.doc_id for r in left.collect()} == expected and left.columns == rows(spark, []).columns
+
+
+def test_near_duplicates_are_dropped_by_row_not_by_id(spark):
+    words = [f"w{i}" for i in range(60)]
+    text, copy, other = " ".join(words), " ".join(words[:-1] + ["x"]), " ".join(reversed(words))
+    given = [(1, text), (2, copy), (2, other), (None, copy), (None, text), (1, text), (1, copy), (3, None), (3, None)]
+    docs = spark.createDataFrame(given, "doc_id long, text string")
+    left = [tuple(r) for r in drop_near_duplicates(docs).collect()]
+    assert len(left) == 4 and left.count((2, other)) == 1 and left.count((3, None)) == 2
+    assert left.count((1, text)) + left.count((1, copy)) == 1
