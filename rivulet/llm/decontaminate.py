@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import hashlib
 from collections import defaultdict
+from collections.abc import Iterator
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,21 +86,22 @@ def merge_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def benchmark_blocks(benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> list[list[tuple]]:
-    """The benchmark's distinct items in blocks of about ``block_words`` words each.
+def benchmark_blocks(benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[int, Iterator[Broadcast]]:
+    """The benchmark's distinct items in blocks of about ``block_words`` words each, and how many.
 
-    The benchmark is measured first; a larger one takes more passes, not more memory.
+    The benchmark is measured first; a larger one takes more passes, not more memory.  Each
+    block is collected when it is asked for; destroy it before asking for the next.
     """
     items = benchmark.select("item_id", "text").where(F.col("text").isNotNull())
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + int(total // (6 * block_words))
     of = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    return [[tuple(r) for r in items.where(of == b).distinct().collect()] for b in range(blocks)]
+    context = benchmark.sparkSession.sparkContext
+    return blocks, (context.broadcast([tuple(r) for r in items.where(of == b).distinct().collect()])
+                    for b in range(blocks))
 
 
-def _search_block(docs: DataFrame, items: list[tuple]) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(items)
-
+def _search_block(docs: DataFrame, shared: Broadcast) -> DataFrame:
     def begin():
         search = PassageSearch(shared.value)
 
@@ -149,10 +152,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, block_words: int = BLOC
     one window.  Null and empty texts have no words, on either side; an item without an id
     marks words but is not counted.  Repeated rows each get their result.
     """
-    blocks = benchmark_blocks(benchmark, block_words)
-    if len(blocks) == 1:
-        return _summarised(_search_block(docs, blocks[0]))
-    parts = [stored(_search_block(docs, block), "benchmark-hits") for block in blocks]
+    count, blocks = benchmark_blocks(benchmark, block_words)
+    if count == 1:
+        return _summarised(_search_block(docs, next(blocks)))
+    parts = []
+    for block in blocks:
+        parts.append(stored(_search_block(docs, block), "benchmark-hits"))
+        block.destroy()
     hits = parts[0].where(F.size("ranges") > 0)
     for part in parts[1:]:
         hits = hits.union(part.where(F.size("ranges") > 0))
@@ -170,15 +176,22 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, block_words: int = BLOC
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The documents that hold no benchmark window, with all their columns."""
-    for block in benchmark_blocks(benchmark, block_words):
-        shared = docs.sparkSession.sparkContext.broadcast(block)
-
-        def begin(shared=shared):
+    def holding(rows: DataFrame, shared: Broadcast, wanted: bool) -> DataFrame:
+        def begin():
             search = PassageSearch(shared.value)
-            return lambda texts: [not search.find(words_of(text))[0] for text in texts]
-
-        docs = filter_slices(docs, "text", begin)
-    return docs
+            return lambda texts: [bool(search.find(words_of(text))[0]) == wanted for text in texts]
+        return filter_slices(rows, "text", begin)
+
+    count, blocks = benchmark_blocks(benchmark, block_words)
+    if count == 1:
+        return holding(docs, next(blocks), False)
+    keyed = docs.withColumn("_key", F.xxhash64("text"))
+    for block in blocks:
+        found = holding(keyed.select("doc_id", "text", "_key"), block, True)
+        hits = stored(found.select(F.col("doc_id").alias("_id"), F.col("_key").alias("_hit")).distinct(), "benchmark-hits")
+        block.destroy()
+        keyed = keyed.join(hits, keyed["doc_id"].eqNullSafe(hits["_id"]) & (keyed["_key"] == hits["_hit"]), "left_anti")
+    return keyed.select(*docs.columns)
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 from tokenizers import Tokenizer
 
 from rivulet.llm.bpe import PrefixEncoder, encode_documents, token_ids
-from rivulet.llm.decontaminate import drop_contaminated, find_passages
+from rivulet.llm.decontaminate import benchmark_blocks, drop_contaminated, find_passages
 from rivulet.llm.html_text import extract_text
 from rivulet.llm.language import drop_undetermined, learn_languages, predict_language
 from rivulet.llm.pretokens import TOKENIZER_FILE, tokenizer_json
@@ -67,8 +67,15 @@ def test_benchmark_passages_match_brute_force(spark):
     for block_words in (500_000, 5):  # one pass, and several
         got = find_passages(docs(spark, texts), benchmark, block_words).collect()
         assert {r.doc_id: (r.n_words, r.n_hit, r.n_items) for r in got} == expected
-    left = drop_contaminated(docs(spark, texts), benchmark)
-    assert {r.doc_id for r in left.collect()} == {i for i, e in expected.items() if not e[1]}
+        left = drop_contaminated(docs(spark, texts), benchmark, block_words)
+        assert {r.doc_id for r in left.collect()} == {i for i, e in expected.items() if not e[1]}
+
+
+def test_benchmark_blocks_are_collected_one_at_a_time(spark):
+    benchmark = spark.createDataFrame([(i, f"item {i} of the benchmark") for i in range(20)], "item_id long, text string")
+    count, blocks = benchmark_blocks(benchmark, 10)
+    assert count > 1 and iter(blocks) is blocks
+    assert sorted(item for block in blocks for item, _ in block.value) == list(range(20))
 
 
 def secrets_by_brute_force(text):
