@@ -21,6 +21,8 @@ from rivulet.llm.common import filter_slices, map_slices, stored
 from rivulet.session import read_export
 
 WINDOW_WORDS = 10
+#: Words an item needs for its text alone to mark a document for removal; shorter ones are everyday phrases.
+TELLING_WORDS = 8
 #: Benchmark words searched for in one pass; bounds what a task holds in memory.
 BLOCK_WORDS = 500_000
 
@@ -34,14 +36,14 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class PassageSearch:
-    """Finds every window of the given items in lists of words."""
+    """Finds every window of the given items of ``least`` or more words in lists of words."""
 
-    def __init__(self, items: list[tuple[str | None, str | None]], size: int = WINDOW_WORDS):
+    def __init__(self, items: list[tuple[str | None, str | None]], size: int = WINDOW_WORDS, least: int = 1):
         by_length: dict[int, dict[tuple, set]] = defaultdict(lambda: defaultdict(set))
         for item_id, text in items:
             words = words_of(text)
             length = min(size, len(words))
-            for i in range(len(words) - length + 1 if length else 0):
+            for i in range(len(words) - length + 1 if len(words) >= least else 0):
                 by_length[length][tuple(words[i:i + length])].add(item_id)
         self.tables = [self._table(length, windows) for length, windows in sorted(by_length.items())]
 
@@ -175,10 +177,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, block_words: int = BLOC
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The documents that hold no benchmark window, with all their columns."""
+    """The documents that hold no benchmark window, with all their columns.
+
+    Items of fewer than ``TELLING_WORDS`` words do not count: a name or a common phrase
+    also stands in documents that never saw the benchmark.
+    """
     def holding(rows: DataFrame, shared: Broadcast, wanted: bool) -> DataFrame:
         def begin():
-            search = PassageSearch(shared.value)
+            search = PassageSearch(shared.value, least=TELLING_WORDS)
             return lambda texts: [bool(search.find(words_of(text))[0]) == wanted for text in texts]
         return filter_slices(rows, "text", begin)
 

@@ -64,11 +64,14 @@ def test_benchmark_passages_match_brute_force(spark):
     texts += [f"Before, {items[n][1].upper().replace(' ', '--')}! after" for n in (0, 2, 3)]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     expected = {i: passages_by_brute_force(t, items) for i, t in enumerate(texts)}
+    telling = [item for item in items if len((item[1] or "").split()) >= 8]
+    clean = {i for i, t in enumerate(texts) if not passages_by_brute_force(t, telling)[1]}
+    assert any(expected[i][1] for i in clean)  # short items alone drop nothing
     for block_words in (500_000, 5):  # one pass, and several
         got = find_passages(docs(spark, texts), benchmark, block_words).collect()
         assert {r.doc_id: (r.n_words, r.n_hit, r.n_items) for r in got} == expected
         left = drop_contaminated(docs(spark, texts), benchmark, block_words)
-        assert {r.doc_id for r in left.collect()} == {i for i, e in expected.items() if not e[1]}
+        assert {r.doc_id for r in left.collect()} == clean
 
 
 def test_benchmark_blocks_are_collected_one_at_a_time(spark):
