@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rivulet.plans import (events, models, moderation, prices, recommendations, replicate, search,
+from rivulet.plans import (associations, changes, events, models, moderation, prices, recommendations, replicate, search,
                            sessions, survey, survey_reports, tickets, topic)
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -37,6 +37,8 @@ JOBS: dict[str, Job] = {
     "survey_duplicate_lines": survey_reports.survey_duplicate_lines,
     "cohort_score_distribution": survey_reports.cohort_score_distribution,
     "treatment_naive_bayes": models.treatment_naive_bayes,
+    "survey_answer_associations": associations.survey_answer_associations,
+    "survey_wave_comparison": associations.survey_wave_comparison,
     "scorecard_weights_fit": models.scorecard_weights_fit,
     # survey topic
     "publish_survey_topic": topic.publish_survey_topic,
@@ -59,13 +61,17 @@ JOBS: dict[str, Job] = {
     "stream_event_logs_replica": replicate.stream_event_logs_replica,
     "invalid_time_report": replicate.invalid_time_report,
     "duplicate_business_keys": replicate.duplicate_business_keys,
+    "replica_change_capture": changes.replica_change_capture,
+    "refresh_changed_review_days": changes.refresh_changed_review_days,
     # shop reports
     "price_latest_change": prices.price_latest_change,
     "price_change_summary": prices.price_change_summary,
     "flatten_price_changes": prices.flatten_price_changes,
+    "price_validity_periods": prices.price_validity_periods,
     "ticket_resolution_by_issue": tickets.ticket_resolution_by_issue,
     "ticket_status_matrix": tickets.ticket_status_matrix,
     "flatten_ticket_messages": tickets.flatten_ticket_messages,
+    "ticket_context": tickets.ticket_context,
     "latest_recommendations_per_user": recommendations.latest_recommendations_per_user,
     "recommendation_product_popularity": recommendations.recommendation_product_popularity,
     "recommendation_coverage": recommendations.recommendation_coverage,

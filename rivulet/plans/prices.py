@@ -6,7 +6,7 @@ shuffle beyond picking the current document per product.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.arrays import list_size
@@ -66,8 +66,45 @@ def flatten_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def price_validity_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, from when to when each recorded price was in force.
+
+    Periods follow each other without gap or overlap and the last one is open.  Of changes at the
+    same time the highest price counts, and a change to the price in force starts no period.
+    """
+    changes = F.transform("price_changes", lambda x: F.struct(iso_time(x["dttm"]).alias("at"), x["price"].alias("price")))
+    usable = F.array_sort(F.filter(changes, lambda x: x["at"].isNotNull() & x["price"].isNotNull()))
+
+    def beside(name: str, neighbour: Column) -> Column:
+        """Each change as ``this`` with the one before or after it as ``other``."""
+        return F.arrays_zip(F.col(name).alias("this"), neighbour.alias("other"))
+
+    def after(name: str) -> Column:
+        return beside(name, F.slice(F.concat(F.col(name), F.array(F.lit(None))), F.lit(2), F.size(name)))
+
+    highest = F.filter(after("usable"), lambda x: x["other"].isNull() | (x["other"]["at"] != x["this"]["at"]))
+    before = beside("highest", F.slice(F.concat(F.array(F.lit(None)), F.col("highest")), F.lit(1), F.size("highest")))
+    new_price = F.filter(before, lambda x: x["other"].isNull() | (x["other"]["price"] != x["this"]["price"]))
+    products = current(spark, tables_dir, "product_price_history", ["price_changes"]).where("price_changes IS NOT NULL")
+    return (products.select("product_id", usable.alias("usable"))
+            .select("product_id", F.transform(highest, lambda x: x["this"]).alias("highest"))
+            .select("product_id", F.transform(new_price, lambda x: x["this"]).alias("periods"))
+            .select("product_id", F.explode(after("periods")).alias("period"))
+            .select("product_id", F.col("period.this.price").alias("price"), F.col("period.this.at").alias("valid_from"),
+                    F.col("period.other.at").alias("valid_to")))
+
+
 _CURRENT = current_sql("product_price_history")
 
+PRICE_VALIDITY_PERIODS_SQL = f"""
+WITH ch AS (SELECT product_id, {iso_sql('c.dttm')} AS changed, c.price AS price FROM {_CURRENT} p, UNNEST(p.price_changes) AS u(c)),
+one AS (SELECT product_id, changed, max(price) AS price FROM ch
+        WHERE changed IS NOT NULL AND price IS NOT NULL GROUP BY ALL),
+new AS (SELECT * FROM one QUALIFY lag(price) OVER (PARTITION BY product_id ORDER BY changed) IS DISTINCT FROM price)
+SELECT product_id, price, changed AS valid_from,
+       lead(changed) OVER (PARTITION BY product_id ORDER BY changed) AS valid_to FROM new
+"""
+
 LATEST_PRICE_CHANGE_SQL = f"""
 WITH p AS (SELECT * FROM {_CURRENT}),
 ch AS (

@@ -13,7 +13,9 @@ import pandas as pd
 
 TABLES = ["user_sessions", "product_price_history", "event_logs", "support_tickets",
           "user_recommendations", "moderation_queue", "search_queries", "survey_responses",
-          "survey_export", "survey_messages"]
+          "survey_export", "survey_messages", "survey_followup", "moderated_reviews",
+          "support_tickets_before", "moderation_queue_before", "product_price_history_before",
+          "user_recommendations_before"]
 
 
 def duckdb_over(tables_dir: str) -> duckdb.DuckDBPyConnection:

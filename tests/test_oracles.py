@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import compare, duckdb_over
-from rivulet.plans import (events, models, moderation, prices, recommendations, replicate, search,
+from rivulet.plans import (associations, changes, events, models, moderation, prices, recommendations, replicate, search,
                            sessions, survey, survey_reports, tickets, topic)
 
 CASES = {
@@ -95,6 +95,13 @@ CASES = {
     "overlapping_sessions_per_user": (sessions.overlapping_sessions_per_user,
                                       sessions.OVERLAPPING_SESSIONS_SQL),
     "user_monthly_retention": (sessions.user_monthly_retention, sessions.USER_MONTHLY_RETENTION_SQL),
+    "ticket_context": (tickets.ticket_context, tickets.TICKET_CONTEXT_SQL),
+    "price_validity_periods": (prices.price_validity_periods, prices.PRICE_VALIDITY_PERIODS_SQL),
+    "replica_change_capture": (changes.replica_change_capture, changes.REPLICA_CHANGES_SQL),
+    "refresh_changed_review_days": (changes.refresh_changed_review_days, changes.REFRESHED_REVIEWS_SQL),
+    "survey_answer_associations": (associations.survey_answer_associations,
+                                   associations.SURVEY_ANSWER_ASSOCIATIONS_SQL),
+    "survey_wave_comparison": (associations.survey_wave_comparison, associations.SURVEY_WAVE_COMPARISON_SQL),
     "hourly_event_counts": (events.hourly_event_counts, events.HOURLY_EVENT_COUNTS_SQL),
     "late_event_report": (events.late_event_report, events.LATE_EVENT_REPORT_SQL),
 }
