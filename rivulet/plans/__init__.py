@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rivulet.plans import (associations, changes, events, models, moderation, prices, recommendations, replicate, search,
+from rivulet.plans import (associations, changes, events, models, moderation, prices, recommendations, recommender, replicate, search,
                            sessions, survey, survey_reports, tickets, topic)
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -73,6 +73,7 @@ JOBS: dict[str, Job] = {
     "flatten_ticket_messages": tickets.flatten_ticket_messages,
     "ticket_context": tickets.ticket_context,
     "latest_recommendations_per_user": recommendations.latest_recommendations_per_user,
+    "recommend_products": recommender.recommend_products,
     "recommendation_product_popularity": recommendations.recommendation_product_popularity,
     "recommendation_coverage": recommendations.recommendation_coverage,
     "recommended_then_reviewed": recommendations.recommended_then_reviewed,
@@ -96,6 +97,7 @@ JOBS: dict[str, Job] = {
     "page_visit_counts": sessions.page_visit_counts,
     "page_transition_counts": sessions.page_transition_counts,
     "page_rank_visits": sessions.page_rank_visits,
+    "frequent_page_paths": sessions.frequent_page_paths,
     "heavy_users_top": sessions.heavy_users_top,
     "overlapping_sessions_per_user": sessions.overlapping_sessions_per_user,
     "user_monthly_retention": sessions.user_monthly_retention,

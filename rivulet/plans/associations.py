@@ -22,13 +22,14 @@ def answer_associations(staged: DataFrame, answers: list[str] | None = None) ->
     ones too, equals n (sum of o^2 / (r c)) - n over the seen ones.
     """
     shared_folder(staged.sparkSession)
-    pairs = [F.struct(F.lit(a).alias("answer_a"), F.lit(b).alias("answer_b"), F.col(a).cast("string").alias("value_a"),
-                      F.col(b).cast("string").alias("value_b")) for a, b in combinations(answers or ANSWERS, 2)]
-    counts = (staged.distinct().select(F.explode(F.array(*pairs)).alias("pair")).select("pair.*")
-              .groupBy("answer_a", "answer_b", "value_a", "value_b")
-              .agg(F.count(F.when(F.col("value_a").isNotNull() & F.col("value_b").isNotNull(), 1)).alias("seen")))
+    both = list(combinations(answers or ANSWERS, 2))
+    pairs = F.array(*[F.struct(F.lit(a).alias("answer_a"), F.lit(b).alias("answer_b"), F.col(a).cast("string").alias("value_a"),
+                               F.col(b).cast("string").alias("value_b")) for a, b in both])
     by_pair = ["answer_a", "answer_b"]
-    known = counts.where("seen > 0").checkpoint()  # one row per combination of values
+    known = (staged.distinct().select(F.explode(pairs).alias("pair")).select("pair.*")
+             .where("value_a IS NOT NULL AND value_b IS NOT NULL")
+             .groupBy(*by_pair, "value_a", "value_b").agg(F.count(F.lit(1)).alias("seen"))
+             .checkpoint())  # one row per combination of values
     firsts = known.groupBy(*by_pair, "value_a").agg(F.sum("seen").alias("with_a"))
     seconds = known.groupBy(*by_pair, "value_b").agg(F.sum("seen").alias("with_b"))
     kinds = (firsts.groupBy(*by_pair).agg(F.count(F.lit(1)).alias("kinds_a"))
@@ -39,7 +40,7 @@ def answer_associations(staged: DataFrame, answers: list[str] | None = None) ->
     smaller = F.least("kinds_a", "kinds_b")
     chi_square = F.greatest(F.col("respondents") * (F.col("shares") - 1), F.lit(0.0))
     # Pairs that no row answers both of have no combination, but still a row.
-    return (counts.select(*by_pair).distinct().join(sums, by_pair, "left")
+    return (staged.sparkSession.createDataFrame(both, "answer_a string, answer_b string").join(sums, by_pair, "left")
             .select(*by_pair, F.coalesce("respondents", F.lit(0)).cast("long").alias("respondents"),
                     F.when(smaller >= 2, chi_square).alias("chi_square"),
                     F.when(smaller >= 2, F.sqrt(chi_square / (F.col("respondents") * (smaller - 1)))).alias("cramers_v")))

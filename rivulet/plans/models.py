@@ -2,7 +2,7 @@
 
 * ``treatment_naive_bayes`` -- categorical naive Bayes written as grouped counts:
   training is one aggregate, scoring one join against the (small) likelihood table.
-* ``scorecard_weights_fit`` -- logistic regression over the scorecard's answers,
+* ``scorecard_weights_fit`` -- logistic regression over the scorecard's answer values,
   turned into points, as a learned alternative to the hand-set weights.
 * ``review_block_classifier`` -- text, rating and flag features to pre-screen reviews.
 * ``kmeans_session_clusters`` -- behaviour clusters of sessions.
@@ -12,7 +12,9 @@ The last three use Spark ML estimators, which train on executors.
 
 from __future__ import annotations
 
+import logging
 import math
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -20,7 +22,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import (HashingTF, IDF, OneHotEncoder, RegexTokenizer, StandardScaler,
                                 StringIndexer, VectorAssembler)
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,10 @@ from rivulet.functions.text import label
 from rivulet.functions.times import iso_time, minutes_between
 from rivulet.plans.common import current
 from rivulet.schemas import STAGED_COLUMNS
-from rivulet.session import read_export
+from rivulet.session import new_work_folder, read_export
+from rivulet.sinks.tables import write_csv
+
+LOG = logging.getLogger(__name__)
 
 NB_FEATURES = ["family_history", "coping_struggles", "self_employed", "days_indoors",
                "growing_stress", "change_habits", "mental_health_history", "mood_swings",
@@ -104,70 +109,67 @@ def _holdout(column: str, folds: int = 5) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(folds)) == 0
 
 
-def scorecard_weights_fit(spark: SparkSession, tables_dir: str, points: int = 10) -> DataFrame:
-    """Learned points per answer value for predicting treatment.
-
-    The scorecard's answers other than treatment itself are one-hot encoded (null
-    as its own value) and fit with L2-regularised logistic regression on distinct
-    staged rows outside a key-hashed holdout.  Each coefficient becomes points,
-    scaled so the strongest is ``points`` and rounded to a multiple of 5.  Every
-    row also carries the holdout AUC of the fitted model.
-    """
-    rows = scorecard_rows(read_export(spark, tables_dir, "survey_export"))
-    model = fit_scorecard(rows.where(~_holdout("id")))
-    auc = BinaryClassificationEvaluator().evaluate(model.transform(rows.where(_holdout("id"))))
-    weights = scorecard_coefficients(model)
-    table = spark.createDataFrame(weights, "column_name string, value string, coefficient double")
-    strongest = max((abs(w[2]) for w in weights), default=0.0) or 1.0
-    return table.select("column_name", "value", "coefficient",
-                        (F.round(F.col("coefficient") / strongest * (points / 5)) * 5).cast("int")
-                        .alias("points"),
-                        F.lit(auc).alias("holdout_auc"))
-
-
-SCORECARD_ANSWERS = [c for c in RISK_SCORECARD.columns if c != "treatment"]
+#: The scorecard's answers besides treatment, each with a value that adds to the log-odds.
+INDICATORS = [(rule.column, value) for rule in RISK_SCORECARD.rules if rule.column != "treatment"
+              for value in (rule.labels or ["true"])]
 
 
-def scorecard_rows(staged: DataFrame) -> DataFrame:
-    """Distinct staged rows with a treatment answer: id, label, the answers as text."""
-    return (staged.distinct()
-                  .where(F.col("id").isNotNull() & F.col("treatment").isNotNull())
-                  .select("id", F.col("treatment").cast("double").alias("label"),
-                          *[_value_text(c).alias(c) for c in SCORECARD_ANSWERS]))
+@dataclass
+class ScorecardFit:
+    """Fitted points, and how well they and the hand-set ones rank held-out respondents.
 
+    The areas under the ROC curve are None without held-out rows of both kinds.
+    """
 
-def fit_scorecard(training: DataFrame):
-    """One-hot answers (null a value of its own) into an L2-regularised logistic regression."""
-    answers = SCORECARD_ANSWERS
-    return Pipeline(stages=[
-        *[StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep",
-                        stringOrderType="alphabetAsc") for c in answers],
-        OneHotEncoder(inputCols=[f"{c}_ix" for c in answers], outputCols=[f"{c}_oh" for c in answers],
-                      dropLast=False, handleInvalid="keep"),
-        VectorAssembler(inputCols=[f"{c}_oh" for c in answers], outputCol="features"),
-        LogisticRegression(regParam=0.01, maxIter=100),
-    ]).fit(training)
+    points: DataFrame
+    fitted_auc: float | None
+    hand_set_auc: float | None
 
 
-def scorecard_coefficients(model) -> list[tuple[str, str | None, float]]:
-    """(answer, value, coefficient) per one-hot slot; value None stands for a null answer.
+def fit_scorecard(staged: DataFrame, penalty: float = 0.005) -> ScorecardFit:
+    """Weights of the scorecard's answers that best explain who sought treatment.
 
-    Each answer's slots are its indexed values in order, then the indexer's slot for
-    values unseen in training and the encoder's slot for invalid indexes, which are
-    left out.
+    Logistic regression over distinct rows whose id is not divisible by 5; ``penalty`` times
+    the sum of squared weights keeps them small.  Points are weights scaled so that the
+    strongest has 10.
+    """
+    spark = staged.sparkSession
+    indicators = [F.coalesce((F.col(c).cast("string") == value), F.lit(False)).cast("double") for c, value in INDICATORS]
+    hand_set = RISK_SCORECARD.score({"treatment": F.lit(False)}).cast("double")
+    rows = (staged.distinct().where("id IS NOT NULL AND treatment IS NOT NULL")
+            .select("id", F.col("treatment").cast("double").alias("label"), hand_set.alias("hand_set"),
+                    F.array(*indicators).alias("set")))
+    training = rows.where(F.pmod("id", F.lit(5)) != 0).select("label", array_to_vector("set").alias("features"))
+    if training.select("label").distinct().count() < 2:
+        raise ValueError("training rows need both treatment classes")
+    model = LogisticRegression(regParam=2 * penalty, standardization=False, maxIter=500, tol=1e-8).fit(training)
+    weights = [float(w) for w in model.coefficients]
+    strongest = max(map(abs, weights)) or 1.0
+    points = [math.floor(10 * abs(w) / strongest + 0.5) * (1 if w > 0 else -1) for w in weights]
+    table = spark.createDataFrame([(c, value, w, p) for (c, value), w, p in zip(INDICATORS, weights, points)],
+                                  "answer string, value string, weight double, points int")
+
+    fitted = F.aggregate(F.zip_with("set", F.array(*[F.lit(float(p)) for p in points]), lambda x, p: x * p),
+                         F.lit(0.0), lambda total, x: total + x)
+    held_out = rows.where(F.pmod("id", F.lit(5)) == 0).select("label", "hand_set", fitted.alias("fitted"))
+    both = held_out.select("label").distinct().count() == 2
+    areas = [BinaryClassificationEvaluator(rawPredictionCol=c, numBins=0).evaluate(held_out) if both else None
+             for c in ("fitted", "hand_set")]
+    return ScorecardFit(table, *areas)
+
+
+def scorecard_weights_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learned points per answer value, as a replacement for the hand-set ones.
+
+    The areas under the ROC curve of both are logged and written beside the weights.
     """
-    coefficients = model.stages[-1].coefficients.toArray()
-    indexers = model.stages[:len(SCORECARD_ANSWERS)]
-    encoder = model.stages[len(SCORECARD_ANSWERS)]
-    weights, offset = [], 0
-    for column, indexer, size in zip(SCORECARD_ANSWERS, indexers, encoder.categorySizes):
-        for i, value in enumerate(indexer.labels):
-            weights.append((column, None if value == NULL_VALUE else value[2:],
-                            float(coefficients[offset + i])))
-        offset += size + 1   # every category of the indexer, plus the encoder's invalid slot
-    if offset != len(coefficients):
-        raise ValueError("unexpected one-hot layout of the scorecard features")
-    return weights
+    fit = fit_scorecard(read_export(spark, tables_dir, "survey_followup"))
+    LOG.info("held-out area under the ROC curve: %s fitted, %s hand-set", fit.fitted_auc, fit.hand_set_auc)
+    work = new_work_folder(spark, "scorecard")
+    report = spark.createDataFrame([("fitted", fit.fitted_auc), ("hand_set", fit.hand_set_auc)], "points string, holdout_auc double")
+    write_csv(report, f"{work}/report", header=True)
+    fit.points.write.parquet(f"{work}/points")
+    return spark.read.parquet(f"{work}/points")
 
 
 FLAG_CODES = list(range(5))

@@ -200,6 +200,16 @@ def prepare_survey_job(spark: SparkSession, tables_dir: str, limit: int | None =
     return read_csv(spark, result.path, STAGED_SURVEY, header=True)
 
 
+def prepare_answer_files(spark: SparkSession, path: str) -> DataFrame:
+    """Prepare all rows of headed CSV answer files, in the order of their names, and return them as written.
+
+    A report of the rows prepared lies beside the result.
+    """
+    target = new_work_folder(spark, "prepared") + "/prepared_survey.csv"
+    result = prepare_file(spark, read_answer_files(spark, path), target)
+    return read_csv(spark, result.path, STAGED_SURVEY, header=True)
+
+
 def export_survey_snapshot_job(spark: SparkSession, tables_dir: str,
                                run_date: dt.date = dt.date(2025, 6, 5)) -> DataFrame:
     """Snapshot the staging table for a run date and return the snapshot as read back."""

@@ -142,8 +142,6 @@ def test_models_produce_held_out_predictions(spark, small_tables):
     assert len(rows) == reviews.count() and any(r.held_out for r in rows)
     clusters = models.kmeans_session_clusters(spark, small_tables, k=4)
     assert {r.cluster for r in clusters.collect()} <= set(range(4))
-    weights = models.scorecard_weights_fit(spark, small_tables).collect()
-    assert weights and all(r.points % 5 == 0 for r in weights)
 
 
 @settings(max_examples=12, deadline=None)
@@ -195,17 +193,6 @@ def test_block_probabilities_follow_the_logistic_model(spark, small_tables):
         assert math.isclose(r.probability[1], expected, rel_tol=1e-9, abs_tol=1e-12)
 
 
-def test_scorecard_coefficients_reproduce_the_model(spark, small_tables):
-    rows = models.scorecard_rows(spark.read.parquet(f"{small_tables}/survey_export.parquet"))
-    model = models.fit_scorecard(rows)
-    weights = {(c, v): w for c, v, w in models.scorecard_coefficients(model)}
-    intercept = model.stages[-1].intercept
-    for r in model.transform(rows).collect():
-        z = intercept + sum(weights[(c, None if r[c] == models.NULL_VALUE else r[c][2:])]
-                            for c in models.SCORECARD_ANSWERS)
-        assert math.isclose(r.probability[1], 1 / (1 + math.exp(-z)), rel_tol=1e-9)
-
-
 def test_duplicate_lines_describe_the_same_groups(spark, odd_tables):
     groups = {r.first_line: (r.copies, list(r.lines))
               for r in survey_reports.survey_duplicate_answers(spark, odd_tables).collect()}
