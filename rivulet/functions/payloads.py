@@ -39,12 +39,14 @@ def parse_object(text: Column) -> Column:
     """The payload as a VARIANT when it is valid UTF-8 and exactly one JSON object, else null.
 
     A parser may stop after the first value, so the payload is wrapped: what follows it
-    must still be there once the whole is parsed.
+    must still be there once the whole is parsed.  As a list it must parse too, so that it
+    cannot bring fields of its own into the wrapping.
     """
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
     whole = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":1}')))
     v = F.try_variant_get(whole, "$.v", "variant")
     complete = F.try_variant_get(whole, "$.end", "int") == 1
-    return F.when(F.is_valid_utf8(text) & complete & F.schema_of_variant(v).startswith("OBJECT"), v)
+    return F.when(F.is_valid_utf8(text) & alone & complete & F.schema_of_variant(v).startswith("OBJECT"), v)
 
 
 def _field_type(obj: Column, key: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import label
-from rivulet.functions.times import iso_time, ntz_from_micros, ntz_hour, ntz_micros
+from rivulet.functions.times import iso_text, iso_time, ntz_from_micros, ntz_hour, ntz_micros
 from rivulet.operators.scan import running_aggregate
 from rivulet.plans.common import current, current_sql, documents, iso_sql, label_sql
 from rivulet.schemas import EVENT_LOGS
@@ -78,27 +78,34 @@ def stream_window_counts(spark: SparkSession, source: str, output: str, checkpoi
     A bounded run ends before the last windows close.  The result therefore adds,
     as provisional counts, the windows still open at the final watermark, counted
     in batch from the same export; they are replaced by the stream's own emission
-    once later data moves the watermark past them.
+    once later data moves the watermark past them.  The watermark is kept beside the output,
+    since a run without new data does not report it again.
     """
     options = {} if max_files_per_trigger is None else {"maxFilesPerTrigger": str(max_files_per_trigger)}
     events = stream_documents(spark, source, EVENT_LOGS, options=options)
     writer = (windowed_event_counts(events, lateness).writeStream.outputMode("append")
               .format("parquet").option("path", output))
     query = run_until_caught_up(writer, checkpoint)
-    watermark = _final_watermark(query)
+    watermark = _keep_watermark(spark, f"{output}.watermark", query)
     schema = "window_start timestamp_ntz, window_end timestamp_ntz, event_type string, events bigint"
     closed = (spark.read.parquet(output) if path_exists(spark, f"{output}/_spark_metadata")
               else spark.createDataFrame([], schema))
     exported = spark.read.schema(EVENT_LOGS).parquet(stream_glob(source))
-    watermark_ntz = F.lit(watermark.removesuffix("Z")).cast("timestamp_ntz")
-    still_open = windowed_event_counts(exported, lateness).where(F.col("window_end") > watermark_ntz)
+    passed = F.lit(watermark).cast("timestamp_ntz")
+    # Valid times compare as text, which lets the reader skip files of windows long closed.
+    recent = exported.where(F.col("timestamp") >= iso_text(passed - F.expr("INTERVAL 1 HOUR")))
+    still_open = windowed_event_counts(recent, lateness).where(F.col("window_end") > passed)
     return closed.unionByName(still_open)
 
 
-def _final_watermark(query) -> str:
-    """The query's event-time watermark after its last batch, as ISO text with its zone."""
-    progress = query.lastProgress or {}
-    return (progress.get("eventTime") or {}).get("watermark", "1970-01-01T00:00:00.000Z")
+def _keep_watermark(spark: SparkSession, path: str, query) -> str:
+    """The greatest event-time watermark of this run and earlier ones, as zone-less ISO text."""
+    reported = ((query.lastProgress or {}).get("eventTime") or {}).get("watermark", "1970-01-01T00:00:00.000Z")
+    reported = reported.removesuffix("Z")
+    kept = spark.read.text(path).first().value if path_exists(spark, f"{path}/_SUCCESS") else ""
+    if reported > kept:
+        spark.createDataFrame([(reported,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    return max(reported, kept)
 
 
 def event_window_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from rivulet.functions.scoring import RISK_SCORECARD
 from rivulet.functions.times import survey_date, survey_time
 from rivulet.plans.survey import RISK_SCORE_SQL, SURVEY_DATE_SQL, score_cohort
+from rivulet.plans.topic import SURVEY_TOPIC, survey_values
 from rivulet.schemas import RAW_CANONICAL, RAW_SURVEY_COLUMNS, STAGED_CANONICAL, STAGED_COLUMNS
-from rivulet.session import new_work_folder, read_export
-from rivulet.sinks.tables import TableTarget, read_table as read_target, replace_table
+from rivulet.session import new_work_folder, read_export, shared_folder
+from rivulet.sinks.tables import TableTarget, read_table as read_target, replace_table, write_csv
+from rivulet.sinks.topic import publish
+from rivulet.sources.topic import TopicEndpoint
 
 ANSWER_COLUMNS = STAGED_COLUMNS[2:]
 
@@ -101,23 +104,25 @@ def quarantine_reasons(staged: DataFrame) -> DataFrame:
     return flagged.select(*STAGED_COLUMNS, F.filter(reasons, lambda r: r.isNotNull()).alias("reasons"))
 
 
-def fit_for_scoring(staged: DataFrame) -> DataFrame:
-    """Staged rows without any quarantine reason."""
-    return quarantine_reasons(staged).where(F.size("reasons") == 0).drop("reasons")
-
-
 def quarantine(staged: DataFrame, target: TableTarget) -> DataFrame:
     """Write the rows unfit for scoring or publishing, with reasons, to ``target`` and
     return the rows that pass; the reasons are computed once and checkpointed."""
+    shared_folder(staged.sparkSession)
     checked = quarantine_reasons(staged).checkpoint()
     replace_table(checked.where(F.size("reasons") > 0), target)
     return checked.where(F.size("reasons") == 0).drop("reasons")
 
 
 def staged_survey_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine the staging table's unfit rows and return the quarantine table."""
-    target = TableTarget(path=new_work_folder(spark, "quarantine"))
-    quarantine(_staged(spark, tables_dir), target)
+    """Quarantine the staging table's unfit rows; only the others are scored and published.
+
+    Returns the quarantine table.  The scores and the topic lie beside it.
+    """
+    work = new_work_folder(spark, "quarantine")
+    target = TableTarget(path=f"{work}/quarantine")
+    fit = quarantine(_staged(spark, tables_dir), target)
+    write_csv(score_cohort(fit), f"{work}/scores")
+    publish(survey_values(fit), TopicEndpoint(SURVEY_TOPIC, fmt="parquet", path=f"{work}/topic"))
     return read_target(spark, target)
 
 

@@ -20,7 +20,7 @@ from rivulet.operators.latest import latest_by_key
 from rivulet.plans.survey import RISK_SCORE_SQL, export_snapshot, read_snapshot
 from rivulet.schemas import STAGED_COLUMNS, STAGED_SURVEY, TOPIC_KEYS
 from rivulet.session import new_work_folder, read_export, table_path
-from rivulet.sinks.keyed import read_keyed, upsert
+from rivulet.sinks.keyed import compact, read_keyed, upsert
 from rivulet.sinks.tables import path_exists, write_text
 from rivulet.sinks.topic import publish
 from rivulet.sources.topic import TopicEndpoint, read_topic, subscribe
@@ -168,6 +168,7 @@ def upsert_latest_per_id(spark: SparkSession, endpoint: TopicEndpoint, table: st
         upsert(table, rows, "id", order)
 
     run_until_caught_up(subscribe(spark, endpoint).writeStream.foreachBatch(merge), checkpoint)
+    compact(spark, table, "id", order)
     return read_keyed(spark, table, "id", order).select("id", "partition", "offset", *STAGED_COLUMNS[1:])
 
 

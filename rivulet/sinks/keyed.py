@@ -1,8 +1,8 @@
 """Keyed tables that accept upserts: batches are appended, readers take each key's newest row.
 
 Appending never touches rows already written, so a failed batch loses nothing, and a batch
-written twice changes nothing that readers see.  ``compact`` rewrites the table with one row
-per key when enough replaced rows have gathered.
+written twice changes nothing that readers see.  A job ends with ``compact``, which rewrites
+the table with one row per key.
 """
 
 from __future__ import annotations
@@ -26,6 +26,13 @@ def read_keyed(spark: SparkSession, path: str, key: str, order: str | Column) ->
     return latest_by_key(spark.read.parquet(path), key, order)
 
 
-def compact(spark: SparkSession, path: str, key: str, order: str | Column) -> None:
-    """Rewrite the table with only the newest row of every key; no upsert may run meanwhile."""
-    replace_table(read_keyed(spark, path, key, order), TableTarget(path=path))
+def compact(spark: SparkSession, path: str, key: str, order: str | Column, replaced_share: float = 0.0) -> None:
+    """Leave only the newest row of every key, if more than ``replaced_share`` of the rows are replaced ones.
+
+    No upsert may run meanwhile.  Large tables with small batches take a share above 0, so
+    that they are not rewritten each time.
+    """
+    rows = spark.read.parquet(path)
+    total, keys = rows.count(), rows.select(key).distinct().count()
+    if total - keys > replaced_share * total:
+        replace_table(read_keyed(spark, path, key, order), TableTarget(path=path))

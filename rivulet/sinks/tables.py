@@ -7,7 +7,6 @@ there as JSON text.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,19 +47,32 @@ def _write(df: DataFrame, target: TableTarget, mode: str) -> None:
 def replace_table(df: DataFrame, target: TableTarget) -> None:
     """Replace the whole table, so reruns do not duplicate and deletes propagate.
 
-    A table of files is written beside the old one, which is renamed only once the new one
-    is complete: a failed run leaves the old table in place.  The replaced version stays as
-    ``<path>.replaced-<id>`` for rollback until its owner removes it.
+    A table of files is first written beside the old one, to ``<path>.previous``, and then
+    changes places with it: a failed run leaves the old table in place, and one replaced
+    version stays for rollback until the next refresh overwrites it.
     """
     if target.is_jdbc:
         _write(df, target, "overwrite")
         return
-    path, run = target.path.rstrip("/"), uuid.uuid4().hex[:12]
-    _write(df, replace(target, path=f"{path}.new-{run}"), "errorifexists")
-    spark = df.sparkSession
+    spark, path = df.sparkSession, target.path.rstrip("/")
+    finish_replacement(spark, path)
+    _write(df, replace(target, path=f"{path}.previous"), "overwrite")
     if path_exists(spark, path):
-        _rename(spark, path, f"{path}.replaced-{run}")
-    _rename(spark, f"{path}.new-{run}", path)
+        _rename(spark, path, f"{path}.leaving")
+        finish_replacement(spark, path)
+    else:
+        _rename(spark, f"{path}.previous", path)
+
+
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Complete a switch of versions that a crash interrupted; does nothing otherwise.
+
+    A version is only ever moved aside once its successor is complete.
+    """
+    if path_exists(spark, f"{path}.leaving"):
+        if not path_exists(spark, path):
+            _rename(spark, f"{path}.previous", path)
+        _rename(spark, f"{path}.leaving", f"{path}.previous")
 
 
 def append_table(df: DataFrame, target: TableTarget) -> None:

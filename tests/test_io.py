@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rivulet.plans import survey
 from rivulet.schemas import RAW_TO_STAGED, STAGED_SURVEY
 from rivulet.sinks.keyed import compact, read_keyed, upsert
-from rivulet.sinks.tables import TableTarget, append_table, read_table, replace_table, write_csv
+from rivulet.sinks.tables import TableTarget, append_table, finish_replacement, read_table, replace_table, write_csv
 from rivulet.sources.csv import read_csv
 
 
@@ -142,6 +142,23 @@ def test_failed_replacement_keeps_the_old_table(spark, scratch):
     assert read_table(spark, target).count() == 3
 
 
+def test_an_interrupted_replacement_is_completed(spark, scratch):
+    path = f"{scratch}/table"
+    versions = [spark.range(n) for n in (1, 2, 3, 4, 5)]
+    for version in versions[:2]:
+        replace_table(version, TableTarget(path=path))
+    assert (spark.read.parquet(path).count(), spark.read.parquet(f"{path}.previous").count()) == (2, 1)
+    # As left by a crash after the old version was moved aside, and after the new one took its place.
+    versions[2].write.mode("overwrite").parquet(f"{path}.previous")
+    os.rename(path, f"{path}.leaving")
+    finish_replacement(spark, path)
+    assert (spark.read.parquet(path).count(), spark.read.parquet(f"{path}.previous").count()) == (3, 2)
+    os.rename(f"{path}.previous", f"{path}.leaving")
+    replace_table(versions[3], TableTarget(path=path))
+    assert (spark.read.parquet(path).count(), spark.read.parquet(f"{path}.previous").count()) == (4, 3)
+    assert sorted(os.listdir(scratch)) == ["table", "table.previous"]
+
+
 def test_failed_and_repeated_upserts_leave_the_newest_rows(spark, scratch):
     table, shape = f"{scratch}/keyed", "k int, version int, v string"
 

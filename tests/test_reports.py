@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from oracle import duckdb_over
 from rivulet.operators.latest import latest_by_key
-from rivulet.plans import events, models, recommendations, search, sessions, survey_reports
+from rivulet.plans import events, models, recommendations, search, sessions, survey, survey_reports
 from rivulet.plans.common import current_sql, iso_sql
 from rivulet.plans.survey import RISK_SCORE_SQL
 from rivulet.schemas import USER_SESSIONS
@@ -200,3 +200,14 @@ def test_duplicate_lines_describe_the_same_groups(spark, odd_tables):
     for r in survey_reports.survey_duplicate_lines(spark, odd_tables).collect():
         lines.setdefault(r.first_line, (r.copies, []))[1].append(r.line)
     assert {k: (c, sorted(v)) for k, (c, v) in lines.items()} == groups
+
+
+def test_only_rows_without_a_reason_are_scored_and_published(spark, small_tables):
+    unfit = survey_reports.staged_survey_quarantine(spark, small_tables)
+    work = unfit.inputFiles()[0].rsplit("/", 2)[0]
+    published = spark.read.parquet(f"{work}/topic").count()
+    staged = spark.read.parquet(f"{small_tables}/survey_export.parquet")
+    assert unfit.count() > 0 and published > 0 and published == staged.count() - unfit.count()
+    unfit_ids = {r.id for r in unfit.collect()}
+    scored = survey.read_scores(spark, f"{work}/scores").collect()
+    assert scored and not unfit_ids & {r.id for r in scored}

@@ -126,6 +126,8 @@ def test_window_counts_hold_on_time_rows_when_the_watermark_moves(spark, scratch
     on_counts = Counter(t.replace(minute=0) for t in on_time)
     for window, on in on_counts.items():
         assert on <= got[window] <= all_counts[window]
+    again = events.stream_window_counts(spark, f"{scratch}/export/*", f"{scratch}/windows", f"{scratch}/ckpt")
+    assert sorted(again.collect()) == sorted(windows)  # a restart without new data repeats no window
 
 
 def test_stream_to_view(spark, scratch):
@@ -140,7 +142,7 @@ def test_stream_to_view(spark, scratch):
 def test_only_whole_objects_are_typed_and_records_keep_their_bounds(spark, scratch):
     # Deliberately corrupted payloads, made up for the test.
     payloads = [b'{"id":1,"country":"x"}', b'{"id":2} trailing', b'{"id":3}{"id":4}', b'{"id":5,"country":"\xff"}',
-                b'[1]', b'{"id":6},"end":1,"v":{}', b'{\n"id":7}', b'']
+                b'[1]', b'{"id":6},"end":1,"v":{}', b'{"id":6},"x":1', b'{\n"id":7}', b'']
     rows = [(None, p, "t", 0, i, dt.datetime(2025, 1, 1), 0) for i, p in enumerate(payloads)]
     schema = ("key binary, value binary, topic string, partition int, offset long, "
               "timestamp timestamp, timestampType int")
@@ -148,7 +150,7 @@ def test_only_whole_objects_are_typed_and_records_keep_their_bounds(spark, scrat
     endpoint = TopicEndpoint("t", fmt="parquet", path=f"{scratch}/topic")
     typed = topic.parse_payloads(spark, endpoint, f"{scratch}/rows", f"{scratch}/bad", f"{scratch}/c1")
     assert sorted(r.id for r in typed.collect()) == [1, 7]
-    assert spark.read.parquet(f"{scratch}/bad").count() == 6
+    assert spark.read.parquet(f"{scratch}/bad").count() == 7
     landed = topic.drain_topic(spark, endpoint, f"{scratch}/landed", f"{scratch}/c2", view="v_bounds")
     assert landed.count() == len(payloads)
     assert spark.read.text(f"{scratch}/landed").count() == len(payloads) + 1
