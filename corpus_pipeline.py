@@ -15,8 +15,8 @@ from rivulet.session import read_export
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any text in a language."""
-    return language.drop_undetermined(docs)
+    """Label documents with the language of their text; those without one go."""
+    return language.label_by_language(docs)
 
 
 def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

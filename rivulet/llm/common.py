@@ -65,6 +65,35 @@ def filter_slices(df: DataFrame, column: str,
     return df.mapInArrow(run, df.schema)
 
 
+def replace_slices(df: DataFrame, column: str, target: str,
+                   begin: Callable[[], Callable[[list], list[str | None]]]) -> DataFrame:
+    """Set the text column ``target`` to what the function made by ``begin`` says about ``column``.
+
+    Rows for which it says None go; all other columns pass through unchanged.
+    """
+    step = uuid.uuid4().hex
+    place, source = df.columns.index(target), df.columns.index(column)
+
+    def run(batches):
+        said = _once(step, begin)
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(start, SLICE_ROWS)
+                values = pa.array(said(part.column(source).to_pylist()), part.schema.field(place).type)
+                columns = [values if i == place else part.column(i) for i in range(part.num_columns)]
+                yield pa.RecordBatch.from_arrays(columns, schema=part.schema).filter(values.is_valid())
+
+    return df.mapInArrow(run, df.schema)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 class WordCache(dict):
     """Remembers ``compute(word)``; ``trim`` empties it once it holds too many characters."""
 

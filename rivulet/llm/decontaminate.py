@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import filter_slices, map_slices, stored
+from rivulet.llm.common import filter_slices, free_name, map_slices, stored
 from rivulet.session import read_export
 
 WINDOW_WORDS = 10
@@ -176,27 +176,29 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, block_words: int = BLOC
         F.coalesce("h.items", empty.cast("array<string>")).alias("items")))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, block_words: int = BLOCK_WORDS,
+                      telling_words: int = TELLING_WORDS) -> DataFrame:
     """The documents that hold no benchmark window, with all their columns.
 
-    Items of fewer than ``TELLING_WORDS`` words do not count: a name or a common phrase
-    also stands in documents that never saw the benchmark.
+    Items of fewer than ``telling_words`` words do not count: a name or a common phrase
+    also stands in documents that never saw the benchmark.  With 1 all items count.
     """
     def holding(rows: DataFrame, shared: Broadcast, wanted: bool) -> DataFrame:
         def begin():
-            search = PassageSearch(shared.value, least=TELLING_WORDS)
+            search = PassageSearch(shared.value, least=telling_words)
             return lambda texts: [bool(search.find(words_of(text))[0]) == wanted for text in texts]
         return filter_slices(rows, "text", begin)
 
     count, blocks = benchmark_blocks(benchmark, block_words)
     if count == 1:
         return holding(docs, next(blocks), False)
-    keyed = docs.withColumn("_key", F.xxhash64("text"))
+    key, its_id, its_key = (free_name(docs, name) for name in ("key", "its_id", "its_key"))
+    keyed = docs.withColumn(key, F.xxhash64("text"))
     for block in blocks:
-        found = holding(keyed.select("doc_id", "text", "_key"), block, True)
-        hits = stored(found.select(F.col("doc_id").alias("_id"), F.col("_key").alias("_hit")).distinct(), "benchmark-hits")
+        found = holding(keyed.select("doc_id", "text", key), block, True)
+        hits = stored(found.select(F.col("doc_id").alias(its_id), F.col(key).alias(its_key)).distinct(), "benchmark-hits")
         block.destroy()
-        keyed = keyed.join(hits, keyed["doc_id"].eqNullSafe(hits["_id"]) & (keyed["_key"] == hits["_hit"]), "left_anti")
+        keyed = keyed.join(hits, keyed["doc_id"].eqNullSafe(hits[its_id]) & (keyed[key] == hits[its_key]), "left_anti")
     return keyed.select(*docs.columns)
 
 

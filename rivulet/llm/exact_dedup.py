@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import stored
+from rivulet.llm.common import free_name, stored
 from rivulet.session import read_export
 
 
@@ -72,24 +72,14 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns; a repeated row stays once."""
+    sha, keep_id, keep_sha = (free_name(docs, name) for name in ("sha", "keep_id", "keep_sha"))
     keep = (exact_duplicates(docs).where("kept")
-            .select(F.col("doc_id").alias("_keep_id"), F.col("text_sha256").alias("_keep_sha")))
-    digest = F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256)
-    marked = docs.withColumn("_sha", digest)
-    same = marked["doc_id"].eqNullSafe(keep["_keep_id"]) & (marked["_sha"] == keep["_keep_sha"])
-    return (marked.join(keep, same, "left_semi")
-                  .dropDuplicates(["doc_id", "_sha"]).select(*docs.columns))
+            .select(F.col("doc_id").alias(keep_id), F.col("text_sha256").alias(keep_sha)))
+    marked = docs.withColumn(sha, F.sha2(F.coalesce(F.col("text"), F.lit("")).cast("binary"), 256))
+    same = marked["doc_id"].eqNullSafe(keep[keep_id]) & (marked[sha] == keep[keep_sha])
+    return marked.join(keep, same, "left_semi").dropDuplicates(["doc_id", sha]).select(*docs.columns)
 
 
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are exact copies, and which copy of each text stays."""
     return exact_duplicates(read_export(spark, tables_dir, "documents"))
-
-
-DOCUMENT_DUPLICATES_SQL = """
-WITH d AS (SELECT doc_id, sha256(coalesce(text, '')) AS text_sha256 FROM documents)
-SELECT doc_id, max(doc_id) OVER w AS keep_id, count(*) OVER w AS group_size,
-       row_number() OVER (PARTITION BY text_sha256 ORDER BY doc_id DESC NULLS LAST) = 1 AS kept,
-       text_sha256
-FROM d WINDOW w AS (PARTITION BY text_sha256)
-"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from rivulet.session import read_export
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)"""
     r"""|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.IGNORECASE | re.DOTALL)
+    r"""|<(/?)([a-z][a-z0-9:-]*)((?:=\s*+(?:"[^"]*"|'[^']*')|[^>])*+)>|<[!?/][^>]*>""", re.IGNORECASE | re.DOTALL)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 #: Tags that end a block of text without holding others.
@@ -29,7 +30,7 @@ _BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr pre blockquote figcaption c
 #: Tags that group blocks.
 _CONTAINERS = frozenset("html body main article section div table tbody thead ul ol dl figure center td "
                         "nav header footer aside form menu dialog head button".split())
-_NOT_TEXT = frozenset("nav header footer aside form menu dialog head button".split())
+_NOT_TEXT = frozenset("nav header footer aside menu dialog head button".split())
 #: Tags that hold the page or its article, whatever their classes mention.
 _ALWAYS_TEXT = frozenset("html body main article".split())
 _SIDE = (r"(?:ads?|ads?[_-](?:container|wrapper)|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|side|"
@@ -40,21 +41,39 @@ _NOT_TEXT_NAMES = re.compile(
     rf"(?<!\S){_SIDE}(?:[_-]+(?:{_SIDE}|\d+|area|articles?|bar|box|buttons?|form|icons?|links?|list|posts?|section|"
     r"signup|slot|unit))*(?!\S)", re.IGNORECASE)
 
+#: Elements that only a form around a whole page or article holds.
+_PAGE_PARTS = frozenset("main article h1".split())
+
 #: Share of a text that counts as nearly all of it.
 NEARLY_ALL = 0.9
 
 
+@dataclass
+class _Open:
+    """An open container: its tag, path, whether its text counts, and the number of the form it is in."""
+
+    tag: str
+    path: str
+    text: bool
+    form: int = 0
+
+
 def page_blocks(page: str) -> list[tuple[str, str]]:
-    """(container path, text) of every block outside menus, notices and the like, in page order."""
-    blocks: list[tuple[str, str]] = []
-    stack: list[tuple[str, str, bool]] = [("", "", True)]  # tag, path, holds text
+    """(container path, text) of every block outside menus, notices and the like, in page order.
+
+    The header of an article belongs to it.  Forms are left out, unless one is wrapped around the
+    page: then it holds the article or title, or three or more sentences and most of the text.
+    """
+    blocks: list[tuple[str, str, int]] = []
+    stack = [_Open("", "", True)]
     pieces: list[str] = []
+    forms, around = 0, {0}
 
     def finish() -> None:
         if pieces:
             text = " ".join(html.unescape("".join(pieces)).split())
-            if text and stack[-1][2]:
-                blocks.append((stack[-1][1], text))
+            if text and stack[-1].text:
+                blocks.append((stack[-1].path, text, stack[-1].form))
             pieces.clear()
 
     at = 0
@@ -66,17 +85,21 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
         if tag is None:
             continue
         tag = tag.lower()
+        if tag in _PAGE_PARTS and stack[-1].text:
+            around.add(stack[-1].form)
         if tag in _CONTAINERS:
             finish()
             if not found[2]:
-                _, path, text = stack[-1]
+                outer = stack[-1]
                 names = " ".join(a or b or c for a, b, c in _NAMED.findall(found[4])) if "=" in found[4] else ""
                 name = re.sub(r"\d+", "", ".".join([tag, *names.lower().split()]))
-                text = text and tag not in _NOT_TEXT and (
-                    tag in _ALWAYS_TEXT or not (names and _NOT_TEXT_NAMES.search(names)))
-                stack.append((tag, f"{path}/{name}", text))
-            elif any(tag == s[0] for s in stack[1:]):
-                while stack.pop()[0] != tag:
+                own_header = tag == "header" and any(x.tag in ("article", "main") for x in stack)
+                text = outer.text and (tag in _ALWAYS_TEXT or own_header or not (
+                    tag in _NOT_TEXT or names and _NOT_TEXT_NAMES.search(names)))
+                forms += tag == "form"
+                stack.append(_Open(tag, f"{outer.path}/{name}", text, forms if tag == "form" else outer.form))
+            elif any(tag == x.tag for x in stack[1:]):
+                while stack.pop().tag != tag:
                     pass
         elif tag in _BLOCKS:
             finish()
@@ -84,7 +107,13 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
             pieces.append(" ")
     pieces.append(page[at:])
     finish()
-    return blocks
+    if forms:
+        long = [(form, len(text)) for _, text, form in blocks if len(text) >= 25]
+        for form in {form for form, _ in long} - around:
+            own = [n for f, n in long if f == form]
+            if len(own) >= 3 and 2 * sum(own) > sum(n for _, n in long):
+                around.add(form)
+    return [(path, text) for path, text, form in blocks if form in around]
 
 
 def _weight(text: str) -> float:

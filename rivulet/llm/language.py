@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import WordCache, filter_slices, map_slices
+from rivulet.llm.common import WordCache, map_slices, replace_slices
 from rivulet.llm.suffix_automaton import SuffixAutomaton
 from rivulet.session import read_export
 
@@ -28,6 +28,11 @@ WORDS_PER_LANGUAGE = 5000
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether a text has a letter; number signs such as ½ are none."""
+    return any(map(str.isalpha, text or ""))
+
+
 @dataclass(frozen=True)
 class LanguageWords:
     """What a language is known by: its name and its most frequent words."""
@@ -81,7 +86,7 @@ class CrossParser:
         counts = [c for c in map(self.pieces.__getitem__, (text or "").split()) if c]
         self.pieces.trim()
         self.word_pieces.trim()
-        if not counts or not self.names:
+        if not counts or not self.names or not has_letter(text):
             return UNDETERMINED, 0.0
         costs = [sum(c) * bits for c, bits in zip(zip(*counts), self.bits)]
         first, *others = sorted(costs)
@@ -91,11 +96,13 @@ class CrossParser:
 def predict_language(docs: DataFrame, languages: list[LanguageWords]) -> DataFrame:
     """``docs`` (doc_id, text and any columns to keep) with lang_pred and score.
 
+    Columns that ``docs`` has under these two names are replaced.
+
     A text without letters, a null text, and every text when nothing was learned give
     ``und`` and 0.  Between equally cheap languages the more common one wins, at score 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(languages)
-    kept = [c for c in docs.columns if c != "text"]
+    kept = [c for c in docs.columns if c not in ("text", "lang_pred", "score")]
 
     def begin():
         parser = CrossParser(shared.value)
@@ -111,20 +118,26 @@ def predict_language(docs: DataFrame, languages: list[LanguageWords]) -> DataFra
     return map_slices(rows, begin, f"{types}, lang_pred string, score double")
 
 
-def drop_undetermined(docs: DataFrame) -> DataFrame:
-    """The documents whose language can be told, with all their columns.
+def label_by_language(docs: DataFrame) -> DataFrame:
+    """The documents whose language can be told, ``lang`` being the one their text is in.
 
-    Where no row names a language, every document with a letter stays.
+    The languages are learned from the documents' own ``lang``, which single rows may have wrong or
+    lack.  Where no row names one, every document with a letter stays as ``und``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(learn_languages(docs))
 
     def begin():
         if not shared.value:
-            return lambda texts: [bool(_LETTERS.search(text or "")) for text in texts]
+            return lambda texts: [UNDETERMINED if has_letter(text) else None for text in texts]
         parser = CrossParser(shared.value)
-        return lambda texts: [parser.judge(text)[0] != UNDETERMINED for text in texts]
 
-    return filter_slices(docs, "text", begin)
+        def languages(texts):
+            found = [parser.judge(text)[0] for text in texts]
+            return [None if name == UNDETERMINED else name for name in found]
+        return languages
+
+    named = docs.withColumn("lang", F.col("lang").cast("string"))
+    return replace_slices(named, "text", "lang", begin)
 
 
 def _held_out() -> Column:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import SLICE_ROWS, WordCache, map_slices, stored
+from rivulet.llm.common import free_name, map_slices, SLICE_ROWS, stored, WordCache
 from rivulet.session import read_export
 
 SHINGLE_WORDS = 5
@@ -353,16 +353,17 @@ def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: in
     is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
     marked = stored(rows.groupBy("doc_id", "text_key").agg(F.bool_or(is_first).alias("stays"), F.count(F.lit(1)).alias("n"))
                         .where("NOT stays OR n > 1"), "near-copies")
-    keyed = docs.withColumn("_key", F.xxhash64("text"))
+    key, its_id, its_key = (free_name(docs, name) for name in ("key", "its_id", "its_key"))
+    keyed = docs.withColumn(key, F.xxhash64("text"))
 
     def matching(some: DataFrame, how: str) -> DataFrame:
-        some = some.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text_key"))
-        return keyed.join(some, keyed["doc_id"].eqNullSafe(some["_id"]) & (keyed["_key"] == some["_text_key"]), how)
+        some = some.select(F.col("doc_id").alias(its_id), F.col("text_key").alias(its_key))
+        return keyed.join(some, keyed["doc_id"].eqNullSafe(some[its_id]) & (keyed[key] == some[its_key]), how)
 
     left = matching(marked, "left_anti")
     repeated = marked.where("stays")
     if not repeated.isEmpty():
-        left = left.union(matching(repeated, "left_semi").dropDuplicates(["doc_id", "_key"]))
+        left = left.union(matching(repeated, "left_semi").dropDuplicates(["doc_id", key]))
     return left.select(*docs.columns)
 
 

@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 from rivulet.llm.bpe import PrefixEncoder, encode_documents, token_ids
 from rivulet.llm.decontaminate import benchmark_blocks, drop_contaminated, find_passages
 from rivulet.llm.html_text import extract_text
-from rivulet.llm.language import drop_undetermined, learn_languages, predict_language
+from rivulet.llm.language import label_by_language, learn_languages, predict_language
 from rivulet.llm.pretokens import TOKENIZER_FILE, tokenizer_json
 from rivulet.llm.secret_scan import KINDS, SecretScanner, checksum, find_secrets
 from rivulet.llm.token_counts import count_tokens
@@ -109,13 +109,16 @@ def test_languages_are_told_apart(spark):
     text = lambda lang: " ".join(pick.choice(words[lang]) + pick.choice(words[lang]) for _ in range(12))
     labelled = spark.createDataFrame([(text(lang), lang) for lang in ("aa", "bb") for _ in range(40)] + [(None, "aa"), ("tok", None)], "text string, lang string")
     languages = learn_languages(labelled)
-    unseen = [text("aa") for _ in range(20)] + [text("bb") for _ in range(20)] + [None, "", "12 + 3"]
-    got = predict_language(docs(spark, unseen).drop("score"), languages).orderBy("doc_id").collect()
+    unseen = [text("aa") for _ in range(20)] + [text("bb") for _ in range(20)] + [None, "", "½ ² ① 12 + 3"]
+    got = predict_language(docs(spark, unseen), languages).orderBy("doc_id").collect()
     assert [r.lang_pred for r in got] == ["aa"] * 20 + ["bb"] * 20 + ["und"] * 3
     assert all(0 <= r.score <= 1 for r in got)
-    assert {r.lang_pred for r in predict_language(docs(spark, unseen).drop("score"), []).collect()} == {"und"}
-    assert drop_undetermined(docs(spark, unseen).selectExpr("*", "'aa' AS lang")).count() == 40
-    unlabelled = drop_undetermined(docs(spark, unseen).selectExpr("*", "CAST(NULL AS string) AS lang"))
+    assert {r.lang_pred for r in predict_language(docs(spark, unseen), []).collect()} == {"und"}
+    known = docs(spark, unseen).selectExpr("*", "CASE WHEN doc_id % 5 = 0 THEN NULL WHEN doc_id < 20 THEN 'aa' ELSE 'bb' END AS lang")
+    labelled_again = label_by_language(known)
+    assert labelled_again.columns == known.columns
+    assert {r.doc_id: r.lang for r in labelled_again.collect()} == {i: "aa" if i < 20 else "bb" for i in range(40)}
+    unlabelled = label_by_language(docs(spark, unseen).selectExpr("*", "CAST(NULL AS string) AS lang"))
     assert {r.doc_id for r in unlabelled.collect()} == set(range(40))
 
 
@@ -133,7 +136,7 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert join_spaced("s n i v e l b l o r k h e a d") == "snivel blorkhead" and join_spaced("s n\ni v") == "s n\ni v"
     assert join_spaced("the s n i v e l  r i v e r end") == "the snivel river end"
     tests = ["river bl0rkhead and 5nivel", "river morning", None, "", "silver " * 5000]
-    got = score_toxicity(docs(spark, tests).drop("score"), model).orderBy("doc_id").collect()
+    got = score_toxicity(docs(spark, tests), model).orderBy("doc_id").collect()
     assert [r.predicted for r in got] == [1, 0, 0, 0, 0]
 
 
@@ -191,3 +194,27 @@ def test_classes_that_mention_side_parts_keep_the_page(spark):
             "<h1>Title</h1><p>The article has a sentence to keep.</p><div class=share-buttons>Tell all your friends about it</div>"
             "</article></main><div class='sidebar left'><p>Other things to read on this site</div></div></body></html>")
     assert extracted(spark, page) == ["Title\nThe article has a sentence to keep."]
+
+
+def test_forms_headers_and_apostrophes_leave_the_article_whole(spark):
+    """Pages put together from parts, of which only the article's own may come back."""
+    pick = random.Random(8)
+    sentence = lambda: " ".join(pick.choices("river stone it's café 5&lt;6 walks under a bridge".split(), k=12)) + "."
+    plain = lambda text: text.replace("&lt;", "<")
+    pages, expected = [], []
+    for _ in range(60):
+        title, parts = " ".join(sentence().split()[:4]), [sentence() for _ in range(pick.randint(3, 6))]
+        head = pick.choice(["<h1>{}</h1>", "<header><h1>{}</h1></header>", "<header class=header><h1 title=it's>{}</h1></header>"]).format(title)
+        body = "".join(pick.choice(["<p>{}</p>", "<p title=it's>{}</p>", "<p>{}", "<p data-x='a>b'>{}</p>"]).format(x) for x in parts)
+        form = "<form action=/s><label>Your name</label><input name=n><p>We answer every letter within two days.</p></form>"
+        article = f"<article>{head}{body}{pick.choice(['', form])}</article>"
+        page = f"<header><h2>Site name</h2></header><nav><ul><li>Home</ul></nav>{article}<aside><p>{sentence()}</aside><footer>Imprint</footer>"
+        page = pick.choice(["{}", "<form id=page><input type=hidden name=state>{}</form>", "<div class=wrap>{}</div>"]).format(page)
+        if form in page and page.startswith("<form"):
+            page = page.replace(form, "")  # forms do not nest
+        pages.append(f"<html><body>{page}</body></html>")
+        expected.append("\n".join([plain(title), *map(plain, parts)]))
+    assert extracted(spark, *pages) == expected
+    only = "<body><form><p>Write to us and we answer within two days.</p><label>Name</label><input></form></body>"
+    wrapped = "<body><form><div><p>" + "</p><p>".join(parts[:3]) + "</p></div></form></body>"
+    assert extracted(spark, only, wrapped, "<body><form>" + "<a b='c' " * 5000) == ["", "\n".join(map(plain, parts[:3])), ""]
