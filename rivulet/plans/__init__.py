@@ -72,6 +72,8 @@ JOBS: dict[str, Job] = {
     "ticket_status_matrix": tickets.ticket_status_matrix,
     "flatten_ticket_messages": tickets.flatten_ticket_messages,
     "ticket_context": tickets.ticket_context,
+    "similar_resolved_tickets": tickets.similar_resolved_tickets,
+    "stream_tickets_after_search": tickets.stream_tickets_after_search,
     "latest_recommendations_per_user": recommendations.latest_recommendations_per_user,
     "recommend_products": recommender.recommend_products,
     "recommendation_product_popularity": recommendations.recommendation_product_popularity,

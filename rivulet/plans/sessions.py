@@ -174,40 +174,26 @@ def heavy_users_top(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFr
 def overlapping_sessions_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users whose sessions overlap in time, with the number of overlapping pairs.
 
-    Pairs are counted, never listed.  For a session i of a user, the sessions j
-    overlapping it number A - B + C - [i has positive length], where A counts
-    sessions starting before i ends, B those ending no later than i starts, and C
-    the zero-length sessions at i's instant when i itself has zero length.  A and B
-    come from one ordered scan per user over four kinds of rows at equal times: ends,
-    then the probe at each end (so starts at that instant are not counted), then the
-    probe at each start (so ends at that instant are), then starts.
+    Pairs are counted, never listed: one ordered scan per user keeps the number of sessions
+    under way, and each session overlaps as many earlier ones as are under way when it starts.  At equal
+    times sessions end first.  Those without length come next, which never count as under way,
+    and then others start.
     """
     sessions = _sessions(spark, tables_dir, ["user_id", "start_time", "end_time"])
-    counted = (sessions.select("user_id", "session_id",
-                               ntz_micros(iso_time("start_time")).alias("s"),
-                               ntz_micros(iso_time("end_time")).alias("e"))
-                       .where(F.col("user_id").isNotNull() & F.col("s").isNotNull()
-                              & F.col("e").isNotNull() & (F.col("e") >= F.col("s"))))
-
-    end, probe_end, probe_start, start = 0, 1, 2, 3
-    rows = None
-    for time, kind in (("e", end), ("e", probe_end), ("s", probe_start), ("s", start)):
-        part = counted.select("user_id", "session_id", "s", "e", F.col(time).alias("t"),
-                              F.lit(kind).alias("kind"))
-        rows = part if rows is None else rows.unionByName(part)
-    scanned = running_aggregates(rows, ["user_id"], ["t", "kind", "session_id"], {
-        "a": ((F.col("kind") == start).cast("long"), "sum"),   # starts strictly before e_i
-        "b": ((F.col("kind") == end).cast("long"), "sum")})    # ends at or before s_i
-    # Only sums per user matter.  Zero-length sessions are grouped by instant first: c of
-    # them at one instant add c each.
-    instant = F.when(F.col("s") == F.col("e"), F.col("s"))
-    sums = (scanned.where(F.col("kind").isin(probe_end, probe_start)).groupBy("user_id", instant.alias("instant"))
-            .agg(F.count_if(F.col("kind") == probe_end).alias("n"),
-                 F.sum(F.when(F.col("kind") == probe_end, F.col("a")).otherwise(-F.col("b"))).alias("crossing")))
-    own = F.when(F.col("instant").isNull(), -F.col("n")).otherwise(F.col("n") * F.col("n"))
-    per_user = sums.groupBy("user_id").agg(F.sum("n").alias("sessions"),
-                                           (F.sum(F.col("crossing") + own) / 2).cast("long").alias("overlapping_pairs"))
-    return per_user.where(F.col("overlapping_pairs") > 0)
+    start, end = F.col("s"), F.col("e")
+    steps = F.when(end > start, F.array(_step(end, 0, -1), _step(start, 2, 1))).otherwise(F.array(_step(start, 1, 0)))
+    rows = (sessions.select("user_id", "session_id", ntz_micros(iso_time("start_time")).alias("s"),
+                            ntz_micros(iso_time("end_time")).alias("e"))
+            .where(F.col("user_id").isNotNull() & (end >= start))
+            .select("user_id", "session_id", F.inline(steps)))
+    scanned = running_aggregates(rows, ["user_id"], ["t", "kind", "session_id"], {"under_way": (F.col("change"), "sum")})
+    return (scanned.where("kind > 0").groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("sessions"), F.sum("under_way").alias("overlapping_pairs"))
+            .where(F.col("overlapping_pairs") > 0))
+
+
+def _step(time: Column, kind: int, change: int) -> Column:
+    return F.struct(time.alias("t"), F.lit(kind).alias("kind"), F.lit(change).cast("long").alias("change"))
 
 
 def user_monthly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators import (bipartite_components, frequent_items, latest_by_key, merge_latest,
                                number_rows, pagerank, running_aggregate, top_k_with_ties)
+from rivulet.operators import matching
 from rivulet.operators.graph import spread_edges
 from rivulet.operators.quantiles import exact_lower_quantile
 
@@ -205,3 +206,21 @@ def test_hub_edges_are_spread_and_stay_in_place(spark):
     assert joined.count() == len(edges)
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1   # the values move, the edges do not
+
+
+def test_most_similar_equals_scoring_every_pair(spark, monkeypatch):
+    pick = random.Random(5)
+    common, rare = [f"w{i}" for i in range(6)], [f"r{i}" for i in range(40)]
+    words = lambda: pick.choices(common, k=pick.randint(0, 12)) + pick.choices(rare, k=pick.randint(0, 3))
+    texts, queries = [(i, words()) for i in range(80)], [(i, words()) for i in range(30)] + [(30, []), (31, None), (32, ["new"])]
+    held = [(i, t) for i, t in texts if t]
+    mean, spread = sum(len(t) for _, t in held) / len(held), Counter(w for _, t in held for w in set(t))
+    expected = {}
+    for q, asked in queries:
+        scores = [(-round(sum(math.log(1 + (len(held) - spread[w] + 0.5) / (spread[w] + 0.5)) * 2.2 * t.count(w)
+                              / (t.count(w) + 0.3 + 0.9 * len(t) / mean) for w in set(asked or []) & set(t)), 6), i) for i, t in held]
+        expected.update({(q, place): i for place, (score, i) in enumerate(sorted(scores)[:3], 1) if score < 0})
+    frames = [spark.createDataFrame(rows, f"{name} long, words array<string>") for rows, name in ((queries, "query"), (texts, "text"))]
+    for queries_at_once in (7, 1000):
+        monkeypatch.setattr(matching, "BLOCK_QUERIES", queries_at_once)
+        assert {(r.query, r.position): r.text for r in matching.most_similar(*frames).collect()} == expected

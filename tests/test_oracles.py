@@ -96,6 +96,8 @@ CASES = {
                                       sessions.OVERLAPPING_SESSIONS_SQL),
     "user_monthly_retention": (sessions.user_monthly_retention, sessions.USER_MONTHLY_RETENTION_SQL),
     "ticket_context": (tickets.ticket_context, tickets.TICKET_CONTEXT_SQL),
+    "similar_resolved_tickets": (tickets.similar_resolved_tickets, tickets.SIMILAR_RESOLVED_TICKETS_SQL),
+    "stream_tickets_after_search": (tickets.stream_tickets_after_search, tickets.TICKETS_AFTER_SEARCH_SQL),
     "price_validity_periods": (prices.price_validity_periods, prices.PRICE_VALIDITY_PERIODS_SQL),
     "replica_change_capture": (changes.replica_change_capture, changes.REPLICA_CHANGES_SQL),
     "refresh_changed_review_days": (changes.refresh_changed_review_days, changes.REFRESHED_REVIEWS_SQL),

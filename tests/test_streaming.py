@@ -1,12 +1,13 @@
 """Streams: restarts from a checkpoint neither repeat nor skip records."""
 
 import datetime as dt
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from rivulet.plans import events, replicate, topic
-from rivulet.schemas import EVENT_LOGS, TOPIC_RECORD
+from rivulet.plans import events, replicate, tickets, topic
+from rivulet.schemas import EVENT_LOGS, SEARCH_QUERIES, SUPPORT_TICKETS, TOPIC_RECORD
 from rivulet.sinks.topic import publish
 from rivulet.sources.documents import stream_documents
 from rivulet.sources.topic import TopicEndpoint, read_topic
@@ -154,3 +155,29 @@ def test_only_whole_objects_are_typed_and_records_keep_their_bounds(spark, scrat
     landed = topic.drain_topic(spark, endpoint, f"{scratch}/landed", f"{scratch}/c2", view="v_bounds")
     assert landed.count() == len(payloads)
     assert spark.read.text(f"{scratch}/landed").count() == len(payloads) + 1
+
+
+def test_streams_joined_in_pieces_equal_the_whole_join(spark, scratch):
+    # Made-up tickets and searches over ten days; the tickets run ahead of the searches.
+    pick, start = random.Random(3), dt.datetime(2025, 3, 1)
+    at = lambda minute: (start + dt.timedelta(minutes=minute)).isoformat()
+    opened = sorted((pick.randint(0, 14_400), pick.randint(1, 4), i) for i in range(80))
+    searched = sorted((pick.randint(0, 14_400), pick.randint(1, 4), i) for i in range(200))
+    expected = {(f"t{i}", f"q{j}") for t, user, i in opened for s, own, j in searched if user == own and s <= t <= s + 1440}
+
+    def export(kind, number, rows):
+        if kind == "tickets":
+            docs = [(f"t{i}", i, user, "open", "purchase", [], at(t), None) for t, user, i in rows]
+        else:
+            docs = [(f"q{i}", i, user, "shoes", at(t), [], i, None) for t, user, i in rows]
+        schema = SUPPORT_TICKETS if kind == "tickets" else SEARCH_QUERIES
+        spark.createDataFrame(docs, schema).coalesce(1).write.parquet(f"{scratch}/{kind}/f{number}")
+
+    found = []
+    for part in range(3):  # every run takes up where the last one stopped
+        for number in range(2 * part, 2 * part + 2):
+            export("tickets", number, opened[min(number, 4) * 16:(min(number, 4) + 1) * 16] if number < 5 else [])
+            export("searches", number, searched[number * 34:(number + 1) * 34])
+        found = tickets.match_tickets_to_searches(spark, f"{scratch}/tickets/*", f"{scratch}/searches/*", f"{scratch}/matches",
+                                                  f"{scratch}/checkpoint", max_files_per_trigger=1).collect()
+    assert len(found) == len(expected) > 20 and {(r.ticket_doc, r.query_doc) for r in found} == expected
