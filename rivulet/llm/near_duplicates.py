@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import free_name, map_slices, SLICE_ROWS, stored, WordCache
+from rivulet.llm.common import SLICE_ROWS, WordCache, free_name, map_slices, stored
 from rivulet.session import read_export
 
 SHINGLE_WORDS = 5
