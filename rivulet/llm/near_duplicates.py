@@ -2,8 +2,8 @@
 
 Two sets as similar as asked for must share a token among the first few of each, whatever
 order all tokens are sorted by.  Candidates are therefore generated from the first tokens
-under one order and must also share first tokens under two more before their sets are
-compared.  Tokens common in the corpus sort last under every order, by counts taken over
+under one order and must also share enough first tokens under two more, as many as their sizes
+demand, before their sets are compared.  Tokens common in the corpus sort last under every order, by counts taken over
 all documents, so passages found in many texts hardly ever generate candidates.
 
 Documents with equal sets are one node.  Within a token's group, nodes are first compared
@@ -160,9 +160,10 @@ def _first_tokens(tokens: np.ndarray, common: np.ndarray, order: int, percent: i
 
 
 def _signatures(docs: DataFrame, common: np.ndarray, size: int, percent: int) -> DataFrame:
-    """(id, node, doc_id, n, first0 .. first2): each set's first tokens under every order.
+    """(id, node, doc_id, n, clashes, first0 .. first2): each set's first tokens under every order.
 
     Every distinct set has one row; ``id`` is a short name for it and ``doc_id`` one of its documents.
+    The further orders keep half of each hash; ``clashes`` counts the tokens this makes equal.
     """
     shared = docs.sparkSession.sparkContext.broadcast(common)
     id_type = docs.schema["doc_id"].dataType
@@ -171,7 +172,7 @@ def _signatures(docs: DataFrame, common: np.ndarray, size: int, percent: int) ->
         seen, common, schema = set(), shared.value, None
         for batch in batches:
             schema = schema or pa.schema([
-                ("node", pa.binary()), ("doc_id", batch.schema.field(0).type), ("n", pa.int64()),
+                ("node", pa.binary()), ("doc_id", batch.schema.field(0).type), ("n", pa.int64()), ("clashes", pa.int32()),
                 ("first0", pa.list_(pa.int64())), *((f"first{k}", pa.list_(pa.int32())) for k in range(1, ORDERS))])
             for start in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(start, SLICE_ROWS)
@@ -186,13 +187,17 @@ def _signatures(docs: DataFrame, common: np.ndarray, size: int, percent: int) ->
                     out["doc_id"].append(doc_id)
                     out["n"].append(len(tokens))
                     out["first0"].append(_first_tokens(tokens, common, 0, percent).view(np.int64))
-                    for k in range(1, ORDERS):  # half a hash may only let more candidates pass
-                        out[f"first{k}"].append(
-                            _first_tokens(tokens, common, k, percent).astype(np.uint32).view(np.int32))
+                    clashes = 0
+                    for k in range(1, ORDERS):
+                        first = _first_tokens(tokens, common, k, percent)
+                        halves = np.unique(first.astype(np.uint32))
+                        clashes = max(clashes, len(first) - len(halves))
+                        out[f"first{k}"].append(halves.view(np.int32))
+                    out["clashes"].append(clashes)
                 yield pa.RecordBatch.from_pydict(out, schema=schema)
 
     found = docs.select("doc_id", "text").mapInArrow(
-        run, f"node binary, doc_id {id_type.simpleString()}, n long, first0 array<long>, "
+        run, f"node binary, doc_id {id_type.simpleString()}, n long, clashes int, first0 array<long>, "
         + ", ".join(f"first{k} array<int>" for k in range(1, ORDERS)))
     found = stored(found.withColumn("id", F.monotonically_increasing_id()), "signatures")
     # Several tasks may have met the same set; the row with the least id speaks for it.
@@ -210,17 +215,27 @@ def _can_link(n_a: Column, at_a: Column, n_b: Column, at_b: Column, percent: int
     return ((n_a - at_a) * (100 + percent) >= overlap) & ((n_b - at_b) * (100 + percent) >= overlap)
 
 
+def _least_shared(n_a: Column, n_b: Column, percent: int) -> Column:
+    """How many of their first tokens similar sets of these sizes share at least, under any order.
+
+    Of the set whose first tokens end earlier, only the other tokens can be common unnoticed.
+    """
+    overlap = F.ceil((n_a + n_b) * percent / (100 + percent))
+    return overlap - F.ceil(F.greatest(n_a, n_b) * percent / 100) + 1
+
+
 def _verified(pairs: DataFrame, signatures: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The (a, b) pairs that pass the other orders and whose whole sets are similar enough."""
     orders = [f"first{k}" for k in range(1, ORDERS)]
     # Written tables have known sizes, so Spark sends small ones to every task and shuffles large ones.
     named = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-ids")
-    named = stored(signatures.select("id", "node", "doc_id", *orders).join(named, "id", "left_semi"), "candidates")
+    named = stored(signatures.select("id", "node", "doc_id", "n", "clashes", *orders).join(named, "id", "left_semi"), "candidates")
     for side in ("a", "b"):
-        pairs = pairs.join(named.select(*[F.col(c).alias(f"{c}_{side}") for c in ("id", "node", "doc_id", *orders)]),
+        pairs = pairs.join(named.select(*[F.col(c).alias(f"{c}_{side}") for c in named.columns]),
                            F.col(side) == F.col(f"id_{side}"))
+    needed = _least_shared(F.col("n_a"), F.col("n_b"), percent) - F.col("clashes_a")
     for o in orders:
-        pairs = pairs.where(F.arrays_overlap(f"{o}_a", f"{o}_b"))
+        pairs = pairs.where(F.size(F.array_intersect(f"{o}_a", f"{o}_b")) >= needed)
     pairs = stored(pairs.select("a", "b", "node_a", "node_b", "doc_id_a", "doc_id_b"), "candidate-pairs")
     wanted = stored(pairs.select(F.explode(F.array("doc_id_a", "doc_id_b")).alias("wanted_id")).distinct(),
                     "candidate-documents")

@@ -100,3 +100,19 @@ def test_near_duplicates_are_dropped_by_row_not_by_id(spark):
     left = [tuple(r) for r in drop_near_duplicates(docs).collect()]
     assert len(left) == 4 and left.count((2, other)) == 1 and left.count((3, None)) == 2
     assert left.count((1, text)) + left.count((1, copy)) == 1
+
+
+def test_texts_made_of_the_same_passages_link_only_when_similar(spark):
+    pick = random.Random(3)
+    passages = [" ".join(f"w{pick.randrange(900)}" for _ in range(11)) for _ in range(14)]
+    texts = []
+    for i in range(0, 160, 2):
+        chosen = pick.sample(passages, pick.choice([2, 5, 8]))
+        texts.append((i, "\n".join(chosen)))
+        words = " ".join(chosen).split()
+        words[pick.randrange(len(words))] = "edited"
+        texts.append((i + 1, " ".join(words[:len(words) - pick.choice([0, 0, 3, 9])])))
+    for size, percent in ((3, 90), (5, 80)):
+        got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(rows(spark, texts), size, percent).collect()}
+        assert got == components_by_brute_force(texts, size, percent)
+        assert 80 < len({component for _, component in got.values()}) < 160
