@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.scoring import (FLAGSHIP_COHORT, RISK_SCORECARD, Scorecard, cohort_filter,
                                        to_flag)
 from rivulet.functions.times import invalid_survey_time, survey_date
+from rivulet.operators.profile import profile_columns
 from rivulet.operators.scan import number_rows
 from rivulet.schemas import (RAW_FLAG_COLUMNS, RAW_TO_STAGED, SCORED_COLUMNS, SCORED_SURVEY,
                              STAGED_COLUMNS, STAGED_SURVEY)
@@ -123,6 +124,11 @@ def prepare_file(spark: SparkSession, raw: DataFrame, target: str,
 
 # -- staging and snapshots -----------------------------------------------------------
 
+def profile_answer_file(spark: SparkSession, source: str) -> DataFrame:
+    """Types, fill, variety and range of every column of a headed answer file, to judge it before it is staged."""
+    return profile_columns(read_csv(spark, source, header=True))
+
+
 def import_csv(spark: SparkSession, path: str, target: TableTarget, header: bool = True,
                sep: str = ",", line_sep: str | None = "\n") -> None:
     """Bulk-load CSV into the staging table: skip the header line, bind fields by
