@@ -23,10 +23,10 @@ from rivulet.session import read_export
 
 #: Labelled texts learned from, at most about this many.
 TRAINING_ROWS = 10_000
-#: Features kept, at most.
-FEATURES = 50_000
-#: Letter triples kept, at most.  Alphabets have far fewer; only rare triples of ideographs go beyond.
-TRIPLES = 500_000
+#: Letters from here on are ideographs and syllables, which nothing else stands for.  The character model
+#: sees them as one letter, so it stays as small as alphabets are, whatever the texts.
+_FIRST_IDEOGRAPH = "\u2e80"
+_IDEOGRAPH, _IDEOGRAPHS = "\u4e00", re.compile(f"[{_FIRST_IDEOGRAPH}-\U0010ffff]")
 
 #: What a character in a disguised word may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b",
@@ -59,7 +59,7 @@ def _triples_of(words: Counter) -> Counter:
     for chunk, count in words.items():
         word = bare(chunk)
         for part in [word] if word.isalpha() else _LETTERS.findall(word) or [_MARK.sub("#", _DIGIT.sub("0", word))]:
-            padded = f"^^{part}$"
+            padded = f"^^{part if part.isascii() else _IDEOGRAPHS.sub(_IDEOGRAPH, part)}$"
             for i in range(len(part) + 1 if part else 0):
                 triples[padded[i:i + 3]] += count
     return triples
@@ -69,7 +69,7 @@ def letter_triples(texts: DataFrame) -> dict[str, int]:
     """How often three characters follow each other in the words of every ``text``.
 
     ^ and $ stand for the edges of a word, 0 for any digit and # for any mark in words
-    without letters.  Each task adds up its own texts first, so little is moved.
+    without letters, and one ideograph for all.  Each task adds up its own texts first, so little is moved.
     """
     def run(batches):
         def table(triples: Counter) -> pa.RecordBatch:
@@ -91,7 +91,7 @@ def letter_triples(texts: DataFrame) -> dict[str, int]:
 
     counted = (texts.where("text IS NOT NULL").select("text").mapInArrow(run, "triple string, n long")
                     .groupBy("triple").agg(F.sum("n").alias("n")))
-    return {r["triple"]: r["n"] for r in counted.orderBy(F.col("n").desc(), "triple").limit(TRIPLES).collect()}
+    return {r["triple"]: r["n"] for r in counted.collect()}  # triples of alphabets, whatever the input
 
 
 class LetterModel:
@@ -147,7 +147,7 @@ class Restorer:
                 continue
             likes = LOOKALIKES.get(symbol, "")
             # What the model sees, the price, and what is written.
-            readings = [(symbol, 0.0, symbol)] if symbol.isalpha() else [
+            readings = [(symbol if symbol < _FIRST_IDEOGRAPH else _IDEOGRAPH, 0.0, symbol)] if symbol.isalpha() else [
                 *((letter, _SUBSTITUTE, letter) for letter in likes),
                 ("", _DROP_LOOKALIKE if likes else _DROP_MARK, "")]
             if literal and not symbol.isalpha():
@@ -264,8 +264,8 @@ def learn_toxicity(labelled: DataFrame, texts: DataFrame | None = None) -> Toxic
                for half in (0, 1) for toxic, name in ((0, "good"), (1, "bad"))]
     bad, good = F.col("bad0") + F.col("bad1"), F.col("good0") + F.col("good1")
     share = sum(n for (_, t), n in sizes.items() if t == 1) / max(1, sum(sizes.values()))
-    features = (seen.groupBy("feature").agg(*tallies).where((bad >= 3) & (bad > 3 * share * (bad + good)))
-                    .orderBy(bad.desc(), "feature").limit(FEATURES)).collect()
+    # As many as the labelled rows, whose number is bounded, have telling words.
+    features = seen.groupBy("feature").agg(*tallies).where((bad >= 3) & (bad > 3 * share * (bad + good))).collect()
     scored = []
     for half in (0, 1):
         other = ToxicityModel(counts, _weights(features, (1 - half,), sizes), (0.0, 1.0))

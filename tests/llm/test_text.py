@@ -156,6 +156,15 @@ def test_letters_are_counted_on_all_texts(spark):
     assert triples == {**dict.fromkeys(["^^ż", "^żó", "żół", "ółw", "łw$"], 600), **dict.fromkeys(["^^0", "^00", "00$"], 300)}
 
 
+def test_ideographs_count_as_one_letter_and_stay_in_texts(spark):
+    # Made-up runs of ideographs.
+    texts = docs(spark, ["".join(chr(0x4e00 + 7 * i + k) for k in range(4)) for i in range(300)])
+    labelled = spark.createDataFrame([("garden window", 0)] * 3, "text string, toxic int")
+    triples = learn_toxicity(labelled, texts).triples
+    assert triples == {"^^一": 300, "^一一": 300, "一一一": 600, "一一$": 300}
+    assert Restorer(LetterModel(triples)).restore("河河流.水") == "河河流水"
+
+
 def test_pages_lose_everything_but_the_article(spark):
     def page(title, *paragraphs):
         return (f"<html><head><title>{title}</title><script>var t='<p>no</p>';</script></head><body><nav><ul><li><a href=/>Home"
