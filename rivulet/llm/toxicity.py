@@ -291,12 +291,14 @@ def _evidence(sample: DataFrame, model: ToxicityModel) -> DataFrame:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` (doc_id, text and any columns to keep) with score and predicted.
 
+    Columns that ``docs`` has under these two names are replaced.
+
     The score is the estimated probability of the label toxic, from the whole text;
     predicted is 1 from 0.5 on.  Null and empty texts get the score of a text without any
     sign of toxicity.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = [c for c in docs.columns if c != "text"]
+    kept = [c for c in docs.columns if c not in ("text", "score", "predicted")]
 
     def begin():
         score = shared.value.scorer()
