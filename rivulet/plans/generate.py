@@ -3,20 +3,25 @@
 Every value is a function of (seed, column, row id, list position) through an MD5
 hash, so a table is identical however many partitions generate it, and any size
 can be produced by ``spark.range``.  Times are written as zone-less ISO text, as
-the collections store them.  ``seed_collections`` appends all seven to a store.
+the collections store them.  ``seed_collections`` appends all seven to a store;
+``seed_like_existing`` makes each as large as the shop's own, for load tests.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.scoring import scale_round
 from rivulet.functions.times import iso_text
+from rivulet.plans.common import KEYS
+from rivulet.schemas import COLLECTIONS
+from rivulet.session import new_work_folder, read_export
 from rivulet.sinks.tables import append_documents
+from rivulet.sources.documents import read_documents
 
 DEVICES = ["phone", "tablet", "web-phone", "web-tablet", "web"]
 ACTIONS = ["search", "to_product", "to_cart", "to_favorites", "buy", "account", "support"]
@@ -30,13 +35,23 @@ WORDS = ["amber", "basket", "cedar", "delta", "ember", "fable", "garnet", "harbo
          "ribbon", "saffron", "timber", "umber", "velvet", "willow", "yarrow", "zephyr"]
 
 
+#: Documents one task writes at most.
+DOCUMENTS_PER_TASK = 1_000_000
+
+
 @dataclass(frozen=True)
 class GeneratorConfig:
+    """What the documents refer to, and when they were made.
+
+    User and product ids lie below ``users`` and ``products``.  All times lie in [start, end).
+    ``loaded`` only enters ``_id``, which rises from one load to the next.
+    """
     seed: int = 42
     users: int = 1000
     products: int = 3000
     start: dt.datetime = dt.datetime(2025, 1, 1)
     end: dt.datetime = dt.datetime(2026, 1, 1)
+    loaded: dt.datetime = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _h(config: GeneratorConfig, tag: str, row: Column, pos: Column | int = 0) -> Column:
@@ -56,9 +71,9 @@ def _choice(config, tag, row, values: list[str], pos: Column | int = 0) -> Colum
                         (F.lit(1) + F.pmod(_h(config, tag, row, pos), F.lit(len(values)))).cast("int"))
 
 
-def _time(config, tag, row, pos: Column | int = 0) -> Column:
-    """A zone-less timestamp in [start, end), to the second."""
-    seconds = int((config.end - config.start).total_seconds())
+def _time(config, tag, row, pos: Column | int = 0, before_end: dt.timedelta = dt.timedelta()) -> Column:
+    """A zone-less timestamp in [start, end), to the second, at least ``before_end`` from the end."""
+    seconds = int((config.end - config.start - before_end).total_seconds())
     base = F.lit(config.start).cast("timestamp_ntz")
     return F.timestamp_add("SECOND", F.pmod(_h(config, tag, row, pos), F.lit(seconds)), base)
 
@@ -80,15 +95,17 @@ def _sentence(config, tag, row, pos: Column | int = 0) -> Column:
 
 
 def _doc_id(config, collection: str, row: Column) -> Column:
-    return F.substring(F.md5(F.concat_ws(":", F.lit(str(config.seed)), F.lit(collection),
-                                         row.cast("string"))), 1, 24)
+    """24 hex digits: the second of the load, then a hash."""
+    load = config.loaded.isoformat()
+    text = F.concat_ws(":", F.lit(str(config.seed)), F.lit(collection), F.lit(load), row.cast("string"))
+    return F.concat(F.lit(f"{int(config.loaded.timestamp()):08x}"), F.substring(F.md5(text), 1, 16))
 
 
 def user_sessions(spark: SparkSession, n: int, config: GeneratorConfig = GeneratorConfig(),
                   partitions: int | None = None) -> DataFrame:
     """Sessions of 1-60 minutes: a user, a device, 1-20 pages (1-100) and 1-10 actions."""
     i = F.col("id")
-    start = _time(config, "start", i)
+    start = _time(config, "start", i, before_end=dt.timedelta(hours=1))
     end = F.timestamp_add("MINUTE", _int(config, "minutes", i, 1, 60), start)
     return spark.range(0, n, numPartitions=partitions).select(
         _doc_id(config, "user_sessions", i).alias("_id"), i.alias("session_id"),
@@ -130,7 +147,7 @@ def support_tickets(spark: SparkSession, n: int, config: GeneratorConfig = Gener
                     partitions: int | None = None) -> DataFrame:
     """Tickets with a status, an issue type, 1-10 messages, updated 1-72 hours after creation."""
     i = F.col("id")
-    created = _time(config, "created", i)
+    created = _time(config, "created", i, before_end=dt.timedelta(hours=72))
     return spark.range(0, n, numPartitions=partitions).select(
         _doc_id(config, "support_tickets", i).alias("_id"), i.alias("ticket_id"),
         _int(config, "user", i, 0, config.users - 1).alias("user_id"),
@@ -169,7 +186,7 @@ def moderation_queue(spark: SparkSession, n: int, config: GeneratorConfig = Gene
 
 def search_queries(spark: SparkSession, n: int, config: GeneratorConfig = GeneratorConfig(),
                    partitions: int | None = None) -> DataFrame:
-    """Searches with text, 0-5 filter words (an empty list is normal) and 0-3,000 results."""
+    """Searches with text, 0-5 filter words (an empty list is normal) and up to as many results as products."""
     i = F.col("id")
     return spark.range(0, n, numPartitions=partitions).select(
         _doc_id(config, "search_queries", i).alias("_id"), i.alias("query_id"),
@@ -177,7 +194,7 @@ def search_queries(spark: SparkSession, n: int, config: GeneratorConfig = Genera
         _sentence(config, "text", i).alias("query_text"),
         iso_text(_time(config, "at", i)).alias("timestamp"),
         _list(config, "filters", i, 0, 5, lambda p: _choice(config, "filter", i, WORDS, p)).alias("filters"),
-        _int(config, "results", i, 0, 3000).alias("results_count"))
+        _int(config, "results", i, 0, config.products).alias("results_count"))
 
 
 GENERATORS = {
@@ -199,7 +216,41 @@ def seed_collections(spark: SparkSession, target_root: str, counts: dict[str, in
                      config: GeneratorConfig = GeneratorConfig(), fmt: str = "json") -> None:
     """Generate and append every collection under ``target_root/<collection>``.
 
-    Appending twice adds the documents twice, as a bulk insert would.
+    Appending twice adds the documents twice, as a bulk insert would: equal but for their ``_id``.
     """
+    config = replace(config, loaded=dt.datetime.now(dt.timezone.utc))
     for name, n in (counts or DEFAULT_COUNTS).items():
-        append_documents(GENERATORS[name](spark, n, config), f"{target_root}/{name}", fmt)
+        tasks = max(spark.sparkContext.defaultParallelism, -(-n // DOCUMENTS_PER_TASK))
+        append_documents(GENERATORS[name](spark, n, config, tasks), f"{target_root}/{name}", fmt)
+
+
+def seeded_documents(spark: SparkSession, target_root: str) -> DataFrame:
+    """All documents below ``target_root``: (collection, key, document).
+
+    ``document`` is a JSON object without ``_id``; ``key`` is its business key.
+    """
+    parts = []
+    for name, schema in COLLECTIONS.items():
+        docs = read_documents(spark, f"{target_root}/{name}", schema, "json")
+        fields = [c for c in docs.columns if c != "_id"]
+        parts.append(docs.select(F.lit(name).alias("collection"), F.col(KEYS[name]).alias("key"),
+                                 F.to_json(F.struct(*fields)).alias("document")))
+    everything = parts[0]
+    for part in parts[1:]:
+        everything = everything.unionByName(part)
+    return everything
+
+
+def seed_like_existing(spark: SparkSession, tables_dir: str, target_root: str | None = None,
+                       seed: int = GeneratorConfig.seed) -> DataFrame:
+    """Append as many fresh documents to each collection as the shop's own has, and list what is stored.
+
+    User ids lie below the number of recommendation lists and product ids below that of price
+    histories, so the documents refer to each other as real ones do; where those tables are empty,
+    the only id is 0.  Without ``target_root`` the collections are new ones in the shared folder.
+    """
+    target_root = target_root or new_work_folder(spark, "seeded-collections")
+    counts = {name: read_export(spark, tables_dir, name).count() for name in COLLECTIONS}
+    config = GeneratorConfig(seed, max(1, counts["user_recommendations"]), max(1, counts["product_price_history"]))
+    seed_collections(spark, target_root, counts, config)
+    return seeded_documents(spark, target_root)

@@ -1,12 +1,15 @@
 """Generated seed collections: declared shapes, value ranges, independence from partitioning."""
 
+import collections
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from rivulet.functions.times import iso_time
 from rivulet.plans import generate
+from rivulet.plans.common import KEYS, documents
 from rivulet.schemas import COLLECTIONS
 
 
@@ -52,3 +55,47 @@ def test_seed_appends(spark, scratch):
     assert spark.read.json(f"{scratch}/event_logs").count() == 100
     ratings = {r.rating for r in spark.read.json(f"{scratch}/moderation_queue").collect()}
     assert ratings <= set(range(1, 7))
+
+
+def _lengths(documents, field):
+    return {len(d[field]) for d in documents}
+
+
+def test_collections_seeded_as_large_as_the_existing(spark, small_tables, scratch):
+    rows = generate.seed_like_existing(spark, small_tables, scratch).collect()
+    found = collections.defaultdict(dict)
+    for row in rows:
+        found[row.collection][row.key] = json.loads(row.document)
+    sizes = {name: documents(spark, small_tables, name).count() for name in COLLECTIONS}
+    assert len(rows) == sum(sizes.values())
+    users, products = sizes["user_recommendations"], sizes["product_price_history"]
+    misspelled = {"_id", "uder_id", "resulst_count"}
+    for name, schema in COLLECTIONS.items():
+        assert sorted(found[name]) == list(range(sizes[name]))
+        for key, document in found[name].items():
+            assert document[KEYS[name]] == key
+            assert set(document) == set(schema.names) - misspelled
+            assert 0 <= document.get("user_id", 0) < users and 0 <= document.get("product_id", 0) < products
+            for field in set(document) & {"start_time", "end_time", "timestamp", "created_at", "updated_at",
+                                          "last_updated", "submitted_at"}:
+                assert dt.datetime.fromisoformat(document[field]).year == 2025
+
+    sessions, searches = found["user_sessions"].values(), found["search_queries"].values()
+    assert _lengths(sessions, "pages_visited") == set(range(1, 21))
+    assert _lengths(sessions, "actions") == set(range(1, 11)) and _lengths(searches, "filters") == set(range(6))
+    devices = collections.Counter(d["device"] for d in sessions)
+    assert set(devices) == set(generate.DEVICES) and max(devices.values()) < 1.5 * min(devices.values())
+    assert {d["results_count"] for d in searches} <= set(range(products + 1))
+    assert all(set(d["recommended_products"]) <= set(range(products)) for d in found["user_recommendations"].values())
+
+    # a second load adds the same documents under later ids
+    again = generate.seed_like_existing(spark, small_tables, scratch).collect()
+    assert collections.Counter(again) == collections.Counter(rows + rows)
+    ids = spark.read.json(f"{scratch}/event_logs").select("_id").distinct().count()
+    assert ids == 2 * sizes["event_logs"]
+
+
+def test_seeding_from_empty_collections(spark, scratch):
+    for name, schema in COLLECTIONS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")
+    assert generate.seed_like_existing(spark, scratch, f"{scratch}/seeded").count() == 0
