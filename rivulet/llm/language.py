@@ -1,10 +1,9 @@
 """Language identification by cross-parsing entropy.
 
-For every language a suffix automaton holds the words of labelled text.  A word to be
-judged is cut into the longest pieces that occur there: the better it fits the language,
-the fewer pieces it takes.  Pieces times the bits needed to point at one of them estimate
-the information a text carries under each language, and the cheapest language wins.  A
-parse starts anew at each word, so each distinct word is parsed once.
+For every language a suffix automaton holds passages of labelled text.  A text to be judged is
+cut into the longest pieces that occur there, across words: the better it fits the language, the
+fewer pieces it takes.  Pieces times the bits needed to point at one of them estimate the
+information a text carries under each language, and the cheapest language wins.
 """
 
 from __future__ import annotations
@@ -16,16 +15,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import WordCache, map_slices, replace_slices
-from rivulet.llm.suffix_automaton import SuffixAutomaton
+from rivulet.llm.common import map_slices, replace_slices
+from rivulet.llm.suffix_automaton import SuffixAutomaton, count_phrases
 from rivulet.session import read_export
 
 UNDETERMINED = "und"
-#: Labelled rows and distinct words learned from, for each language.
+#: The sample learned from: labels (the commonest), labelled rows of each, and passages of their texts.
+LANGUAGES = 200
 ROWS_PER_LANGUAGE = 500
-WORDS_PER_LANGUAGE = 5000
+PASSAGES_PER_LANGUAGE = 150
+PASSAGE_CHARS = 200
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+_NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def has_letter(text: str | None) -> bool:
@@ -33,62 +34,58 @@ def has_letter(text: str | None) -> bool:
     return any(map(str.isalpha, text or ""))
 
 
+def _spaced_words(text: str) -> str:
+    """The text in lower case, everything between its words being one space."""
+    return _NO_LETTERS.sub(" ", f" {text.lower()} ")
+
+
 @dataclass(frozen=True)
-class LanguageWords:
-    """What a language is known by: its name and its most frequent words."""
+class LanguageSample:
+    """What a language is known by: its name and passages written in it."""
 
     name: str
-    words: tuple[str, ...]
+    passages: tuple[str, ...]
 
 
-def learn_languages(labelled: DataFrame, rows: int = ROWS_PER_LANGUAGE,
-                    words: int = WORDS_PER_LANGUAGE) -> list[LanguageWords]:
-    """Words of each ``lang``, from about ``rows`` labelled texts, the commonest language first.
+def learn_languages(labelled: DataFrame, rows: int = ROWS_PER_LANGUAGE, passages: int = PASSAGES_PER_LANGUAGE,
+                    languages: int = LANGUAGES) -> list[LanguageSample]:
+    """Different passages of each ``lang``, from about ``rows`` labelled texts, the commonest language first.
 
-    Rows without text or label are ignored.
+    Passages come from anywhere in the whole texts.  Rows without text or label are ignored.
     """
     labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    commonest = labelled.groupBy("lang").count().orderBy(F.col("count").desc(), "lang").limit(languages)
+    sizes = {r["lang"]: r["count"] for r in commonest.collect()}
     if not sizes:
         return []
     million = 1_000_000
     share = F.create_map(*[F.lit(x) for name, n in sizes.items()
                            for x in (name, min(million, rows * million // n + 1))])
-    chosen = labelled.where(F.rand(seed=7) * million < share[F.col("lang")])
-    counts = (chosen.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
-                    .where("word != ''").groupBy("lang", "word").count())
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.col("count").desc(), "word"))
-    found = counts.withColumn("rank", rank).where(F.col("rank") <= words).orderBy("lang", "rank")
-    by_language: dict[str, list[str]] = {name: [] for name in sizes}
-    for row in found.select("lang", "word").collect():
-        by_language[row["lang"]].append(row["word"])
-    order = sorted(by_language, key=lambda name: (-sizes[name], name))
-    return [LanguageWords(name, tuple(by_language[name])) for name in order if by_language[name]]
+    chosen = labelled.where(F.rand(seed=7) * million < F.try_element_at(share, "lang"))
+    pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), F.lit(0))
+    different = chosen.select("lang", F.explode(pieces).alias("passage")).where(r"passage RLIKE '\\p{L}'").distinct()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("passage"), "passage"))
+    found: dict[str, list[str]] = {name: [] for name in sizes}
+    for row in different.withColumn("rank", rank).where(F.col("rank") <= passages).orderBy("lang", "rank").collect():
+        found[row["lang"]].append(row["passage"])
+    return [LanguageSample(name, tuple(texts)) for name, texts in found.items() if texts]
 
 
 class CrossParser:
     """Judges texts by the languages learned."""
 
-    def __init__(self, languages: list[LanguageWords]):
+    def __init__(self, languages: list[LanguageSample]):
+        samples = [[_spaced_words(passage) for passage in x.passages] for x in languages]
         self.names = [x.name for x in languages]
-        self.automata = [SuffixAutomaton(f" {word} " for word in x.words) for x in languages]
-        self.bits = [math.log2(2 + sum(len(w) + 2 for w in x.words)) for x in languages]
-        self.pieces = WordCache(self._pieces)
-        self.word_pieces = WordCache(lambda word: tuple(a.phrases(f" {word} ") for a in self.automata))
-
-    def _pieces(self, chunk: str) -> tuple[int, ...] | None:
-        """Pieces per language of all words in a chunk; None without letters."""
-        words = [self.word_pieces[word] for word in _LETTERS.findall(chunk.lower())]
-        return words[0] if len(words) == 1 else tuple(map(sum, zip(*words))) or None
+        self.automata = [SuffixAutomaton(sample).linked() for sample in samples]
+        self.bits = [math.log2(1 + sum(map(len, sample))) for sample in samples]
 
     def judge(self, text: str | None) -> tuple[str, float]:
         """(language, lead): how much cheaper the winner is than the runner-up, from 0 to 1."""
-        counts = [c for c in map(self.pieces.__getitem__, (text or "").split()) if c]
-        self.pieces.trim()
-        self.word_pieces.trim()
-        if not counts or not self.names or not has_letter(text):
+        if not self.names or not has_letter(text):
             return UNDETERMINED, 0.0
-        costs = [sum(c) * bits for c, bits in zip(zip(*counts), self.bits)]
+        words = _spaced_words(text)
+        costs = [count_phrases(start, words) * bits for start, bits in zip(self.automata, self.bits)]
         first, *others = sorted(costs)
         return self.names[costs.index(first)], 1.0 - first / others[0] if others else 1.0
 

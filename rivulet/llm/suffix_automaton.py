@@ -52,17 +52,25 @@ class SuffixAutomaton:
             self.links[state] = child if exact else self._split(at, symbol, child)
         return state
 
-    def phrases(self, text: str) -> int:
-        """Pieces needed to spell ``text``, each the longest match with a substring.
+    def linked(self) -> dict[str, dict]:
+        """The start state, every transition leading straight to the next state's own transitions."""
+        states = [{} for _ in self.steps]
+        for state, steps in zip(states, self.steps):
+            state.update((symbol, states[following]) for symbol, following in steps.items())
+        return states[0]
 
-        A character that occurs nowhere is a piece of its own.
-        """
-        steps, count, state = self.steps, 0, 0
-        for symbol in text:
-            following = steps[state].get(symbol)
-            if following is None:  # the piece so far is as long as it gets
-                count += state != 0
-                following = steps[0].get(symbol, 0)
-                count += following == 0
-            state = following
-        return count + (state != 0)
+
+def count_phrases(start: dict[str, dict], text: str) -> int:
+    """Pieces needed to spell ``text``, each the longest match with a substring of a linked automaton.
+
+    A character that occurs nowhere is a piece of its own.
+    """
+    ended: dict[str, dict] = {}
+    count, state = 0, ended
+    for symbol in text:
+        following = state.get(symbol)
+        if following is None:  # the piece so far is as long as it gets
+            count += 1
+            following = start.get(symbol, ended)
+        state = following
+    return count

@@ -11,6 +11,7 @@ from rivulet.llm.html_text import extract_text
 from rivulet.llm.language import label_by_language, learn_languages, predict_language
 from rivulet.llm.pretokens import TOKENIZER_FILE, tokenizer_json
 from rivulet.llm.secret_scan import KINDS, SecretScanner, checksum, find_secrets
+from rivulet.llm.suffix_automaton import SuffixAutomaton, count_phrases
 from rivulet.llm.token_counts import count_tokens
 from rivulet.llm.toxicity import LetterModel, Restorer, learn_toxicity, score_toxicity
 
@@ -122,6 +123,29 @@ def test_languages_are_told_apart(spark):
     assert {r.doc_id for r in unlabelled.collect()} == set(range(40))
 
 
+def test_pieces_are_the_longest_matches():
+    pick = random.Random(4)
+    for _ in range(200):
+        known = ["".join(pick.choices("abc ", k=pick.randint(0, 30))) for _ in range(3)]
+        text = "".join(pick.choices("abcd ", k=pick.randint(0, 40)))
+        pieces, rest = 0, text
+        while rest:
+            longest = max(n for n in range(len(rest) + 1) if any(rest[:n] in k for k in known))
+            pieces, rest = pieces + 1, rest[max(1, longest):]
+        assert count_phrases(SuffixAutomaton(known).linked(), text) == pieces
+
+
+def test_languages_of_odd_tables(spark):
+    rows = [("tok lem rit " * 9, "aa"), ("tok lem rit " * 9, "bb"), ("tok lem rit " * 9, "bb"), ("12 34", "cc")]
+    languages = learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert [x.name for x in languages] == ["bb", "aa"]
+    # equally cheap languages, repeated rows, a very long text
+    got = predict_language(docs(spark, ["tok rit", "tok rit", "lem " * 200_000]), languages).collect()
+    assert [(r.lang_pred, r.score) for r in got] == [("bb", 0.0)] * 3
+    assert predict_language(docs(spark, ["x"]).limit(0), languages).count() == 0
+    assert learn_languages(spark.createDataFrame([], "text string, lang string")) == []
+
+
 def test_disguised_words_are_restored_and_scored(spark):
     pick = random.Random(3)
     plain = "garden window river morning table silver market letter".split()
