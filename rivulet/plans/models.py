@@ -32,7 +32,7 @@ from rivulet.functions.text import label
 from rivulet.functions.times import iso_time, minutes_between
 from rivulet.plans.common import current
 from rivulet.schemas import STAGED_COLUMNS
-from rivulet.session import new_work_folder, read_export
+from rivulet.session import new_work_folder, read_export, shared_folder
 from rivulet.sinks.tables import write_csv
 
 LOG = logging.getLogger(__name__)
@@ -60,9 +60,8 @@ def naive_bayes_scores(staged: DataFrame, features: list[str] = NB_FEATURES) ->
     P(c) = n_c / n and P(x = v | c) = (n_cv + 1) / (n_c + K) with K the feature's
     distinct training values (null counted); p_treatment is P(true | row).
     """
-    rows = staged.distinct().where(F.col("id").isNotNull())
-    train = rows.where((F.pmod("id", F.lit(5)) != 0) & F.col("treatment").isNotNull())
-    test_rows = rows.where(F.pmod("id", F.lit(5)) == 0)
+    train = staged.where((F.pmod("id", F.lit(5)) != 0) & F.col("treatment").isNotNull()).distinct()
+    test_rows = staged.where(F.pmod("id", F.lit(5)) == 0)
     order = F.struct(F.col("answer_date").isNull(), "answer_date",
                      *[F.col(c) for c in STAGED_COLUMNS if c not in ("id", "answer_date")])
     test = test_rows.groupBy("id").agg(F.min_by(F.struct(*features), order).alias("r")).select("id", "r.*")
@@ -71,11 +70,13 @@ def naive_bayes_scores(staged: DataFrame, features: list[str] = NB_FEATURES) ->
     n_cv = cells.groupBy("feature", "value").agg(
         F.count(F.when(F.col("treatment"), 1)).alias("n_true"),
         F.count(F.when(~F.col("treatment"), 1)).alias("n_false"))
+    # One row per answer value; stored, so that the training rows are read only once.
+    shared_folder(staged.sparkSession)
+    n_cv = n_cv.checkpoint()
     k = n_cv.groupBy("feature").agg(F.count(F.lit(1)).alias("k"))
-    # The two class sizes are one small aggregate; they become literals of the model.
-    c_true, c_false = train.agg(F.count(F.when(F.col("treatment"), 1)),
-                                F.count(F.when(~F.col("treatment"), 1))).first()
-    if c_true == 0 or c_false == 0:
+    # Every training row has one value of any feature, so its counts add up to the class sizes.
+    c_true, c_false = n_cv.where(F.col("feature") == features[0]).agg(F.sum("n_true"), F.sum("n_false")).first()
+    if not c_true or not c_false:
         raise ValueError("training rows need both treatment classes")
 
     likelihood = n_cv.join(k, "feature").select(
