@@ -23,6 +23,8 @@ from rivulet.session import read_export
 
 #: Labelled texts learned from, at most about this many.
 TRAINING_ROWS = 10_000
+#: How much text a task remembers the evidence of, word by word; takes up to about 200 MB.
+CACHE_CHARS = 16_000_000
 #: Letters from here on are ideographs and syllables, which nothing else stands for.  The character model
 #: sees them as one letter, so it stays as small as alphabets are, whatever the texts.
 _FIRST_IDEOGRAPH = "\u2e80"
@@ -55,13 +57,18 @@ def bare(chunk: str) -> str:
 
 
 def _triples_of(words: Counter) -> Counter:
-    triples: Counter = Counter()
+    alike: dict[int, list[str]] = defaultdict(list)  # the parts of all words that occur equally often
     for chunk, count in words.items():
         word = bare(chunk)
-        for part in [word] if word.isalpha() else _LETTERS.findall(word) or [_MARK.sub("#", _DIGIT.sub("0", word))]:
-            padded = f"^^{part if part.isascii() else _IDEOGRAPHS.sub(_IDEOGRAPH, part)}$"
-            for i in range(len(part) + 1 if part else 0):
-                triples[padded[i:i + 3]] += count
+        alike[count].extend([word] if word.isalpha() else
+                            _LETTERS.findall(word) or ([_MARK.sub("#", _DIGIT.sub("0", word))] if word else []))
+    triples: Counter = Counter()
+    for count, parts in alike.items():
+        line = f"^^{'$^^'.join(parts)}$"
+        line = line if line.isascii() else _IDEOGRAPHS.sub(_IDEOGRAPH, line)
+        for triple, times in Counter([line[i:i + 3] for i in range(len(line) - 2)]).items():
+            if "$" not in triple[:2]:  # else it spans two words
+                triples[triple] += times * count
     return triples
 
 
@@ -145,6 +152,15 @@ class Restorer:
                              for context, (total, text) in best.items()), key=lambda option: option[0])
                 best["^^"] = (ended[0], ended[2] if ended[1] == "^^" else (ended[2], " "))
                 continue
+            if symbol != before and symbol.isalpha():  # most letters have one reading only
+                letter = symbol if symbol < _FIRST_IDEOGRAPH else _IDEOGRAPH
+                following = {}
+                for context, (total, text) in best.items():
+                    state, value = context[1] + letter, total + cost(context, letter)
+                    if state not in following or value < following[state][0]:
+                        following[state] = (value, (text, symbol))
+                best, before = following, symbol
+                continue
             likes = LOOKALIKES.get(symbol, "")
             # What the model sees, the price, and what is written.
             readings = [(symbol if symbol < _FIRST_IDEOGRAPH else _IDEOGRAPH, 0.0, symbol)] if symbol.isalpha() else [
@@ -154,7 +170,7 @@ class Restorer:
                 readings.append(("0", _ANY_DIGIT, symbol) if symbol.isdecimal() else ("#", _ANY_MARK, symbol))
             if symbol == before:
                 readings.append(("", _DROP_REPEAT if symbol in stretched else _DROP_DOUBLE, ""))
-            following: dict[str, tuple[float, tuple | None]] = {}
+            following = {}
             for context, (total, text) in best.items():
                 for letter, price, written in readings:
                     state = context[1] + letter if letter else context
@@ -185,8 +201,8 @@ class ToxicityModel:
     def scorer(self):
         """A function from text to probability, with its own word cache."""
         restorer, weights = Restorer(LetterModel(self.triples)), self.weights
-        evidence = WordCache(lambda chunk: max((weights.get(f, 0.0) for f in features_of(restorer.restore(chunk))),
-                                               default=0.0))
+        evidence = WordCache(lambda chunk: max([weights.get(f, 0.0) for f in features_of(restorer.restore(chunk))]),
+                             CACHE_CHARS)
         base, slope = self.curve
 
         def score(text: str | None) -> float:
