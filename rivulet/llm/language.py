@@ -51,7 +51,7 @@ def learn_languages(labelled: DataFrame, rows: int = ROWS_PER_LANGUAGE, passages
                     languages: int = LANGUAGES) -> list[LanguageSample]:
     """Different passages of each ``lang``, from about ``rows`` labelled texts, the commonest language first.
 
-    Passages come from anywhere in the whole texts.  Rows without text or label are ignored.
+    Passages come from anywhere in the whole texts; those of mislabelled texts are left out.  Rows without text or label are ignored.
     """
     labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     commonest = labelled.groupBy("lang").count().orderBy(F.col("count").desc(), "lang").limit(languages)
@@ -68,7 +68,7 @@ def learn_languages(labelled: DataFrame, rows: int = ROWS_PER_LANGUAGE, passages
     found: dict[str, list[str]] = {name: [] for name in sizes}
     for row in different.withColumn("rank", rank).where(F.col("rank") <= passages).orderBy("lang", "rank").collect():
         found[row["lang"]].append(row["passage"])
-    return [LanguageSample(name, tuple(texts)) for name, texts in found.items() if texts]
+    return _without_mislabelled([LanguageSample(name, tuple(texts)) for name, texts in found.items() if texts])
 
 
 class CrossParser:
@@ -90,6 +90,24 @@ class CrossParser:
         return self.names[costs.index(first)], 1.0 - first / others[0] if others else 1.0
 
 
+def _without_mislabelled(languages: list[LanguageSample]) -> list[LanguageSample]:
+    """The samples without passages that read like another language.
+
+    Each half of the passages is judged by the other half, so that none vouches for itself.  A language
+    that would lose all its passages, or has a single one, keeps them.
+    """
+    kept: dict[str, list[str]] = {x.name: [] for x in languages}
+    for half in (0, 1):
+        parser = CrossParser([LanguageSample(x.name, x.passages[1 - half::2]) for x in languages if len(x.passages) > 1])
+        for x in languages:
+            for passage in x.passages[half::2]:
+                name, lead = parser.judge(passage)
+                if name == x.name or lead == 0.0:
+                    kept[x.name].append(passage)
+    return [LanguageSample(x.name, tuple(kept[x.name]) if len(x.passages) > 1 and kept[x.name] else x.passages)
+            for x in languages]
+
+
 def predict_language(docs: DataFrame, languages: list[LanguageWords]) -> DataFrame:
     """``docs`` (doc_id, text and any columns to keep) with lang_pred and score.
 
