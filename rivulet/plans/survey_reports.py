@@ -249,8 +249,8 @@ def survey_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     The child-table form of the duplicate groups: (first_line, line, copies), where
     first_line names the group by its least line.  Groups are keyed by a SHA-256 of
     the 17 answers as JSON (nulls kept apart from empty text), so counting is a
-    map-side aggregate and attaching each line to its group is a one-column join,
-    which adaptive execution can split when one group is huge.
+    map-side aggregate and attaching each line to its group is a one-column join.
+    Lines and groups both grow with the file, so neither is sent whole to every executor.
     """
     raw = _raw(spark, tables_dir)
     keyed = raw.select("line", F.sha2(F.to_json(F.struct(*[
@@ -259,7 +259,10 @@ def survey_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     groups = (keyed.groupBy("answers")
               .agg(F.min("line").alias("first_line"), F.count(F.lit(1)).alias("copies"))
               .where(F.col("copies") >= 2))
-    return keyed.join(groups, "answers").select("first_line", "line", "copies")
+    # Joining by the digests' bytes deals both sides anew, so adaptive execution can split a huge group.
+    digest = F.unhex("answers").alias("digest")
+    return (keyed.select("line", digest).hint("merge").join(groups.select("first_line", "copies", digest), "digest")
+            .select("first_line", "line", "copies"))
 
 
 SURVEY_DUPLICATE_LINES_SQL = f"""

@@ -80,3 +80,8 @@ def test_scans_read_only_the_columns_they_use(spark, small_tables, report, unuse
     for schema in read_schemas:
         for column in unused:
             assert f"{column}:" not in schema
+
+
+def test_duplicate_lines_are_not_sent_whole_to_every_executor(spark, small_tables):
+    plan = _plan(survey_reports.survey_duplicate_lines(spark, small_tables))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
