@@ -13,7 +13,7 @@ from rivulet.functions.times import iso_time, minutes_between, ntz_micros
 from rivulet.operators.graph import pagerank
 from rivulet.operators.ranking import top_k_with_ties
 from rivulet.operators.scan import running_aggregates
-from rivulet.plans.common import current, current_sql, iso_sql, label_sql, minutes_sql
+from rivulet.plans.common import current, current_sql, documents, iso_sql, label_sql, minutes_sql
 from rivulet.session import shared_folder
 
 FUNNEL_STEPS = ["search", "to_product", "to_cart", "buy"]
@@ -102,15 +102,27 @@ def action_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.select(rows.alias("r")).select("r.*")
 
 
+def _marked(values: Column) -> Column:
+    """(value, before) pairs of a sorted list: a value that differs from the one before it is the list's first of its kind."""
+    return F.arrays_zip(values.alias("value"), F.concat(F.array(F.lit(None)), values).alias("before"))
+
+
+#: Documents whose visits one task counts at once, so that its memory does not grow with the table.
+_SESSIONS_PER_TASK = 200_000
+
+
 def page_visit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per page: visits, sessions visiting it, distinct users of those sessions."""
-    sessions = _sessions(spark, tables_dir, ["user_id", "pages_visited"])
-    visits = (sessions.select("session_id", "user_id", F.explode("pages_visited").alias("page"))
-                      .where(F.col("page").isNotNull())
-                      .groupBy("page", "session_id", "user_id").agg(F.count(F.lit(1)).alias("n")))
-    return visits.groupBy("page").agg(F.sum("n").alias("visits"),
-                                      F.count(F.lit(1)).alias("sessions"),
-                                      F.countDistinct("user_id").alias("users"))
+    tasks = documents(spark, tables_dir, "user_sessions").count() // _SESSIONS_PER_TASK + 1
+    sessions = _sessions(spark, tables_dir, ["user_id", "pages_visited"]).repartition(tasks, "session_id")
+    visits = (sessions.select("user_id", F.sort_array("pages_visited").alias("pages"))
+                      .select("user_id", F.explode(_marked(F.col("pages"))).alias("p"))
+                      .where(F.col("p.value").isNotNull()))
+    first = F.when(F.col("p.value").eqNullSafe(F.col("p.before")), 0).otherwise(1)
+    per_user = visits.groupBy(F.col("p.value").alias("page"), "user_id").agg(
+        F.count(F.lit(1)).alias("visits"), F.sum(first).alias("sessions"))
+    return per_user.groupBy("page").agg(F.sum("visits").alias("visits"), F.sum("sessions").alias("sessions"),
+                                        F.count("user_id").alias("users"))
 
 
 def _transitions(spark: SparkSession, tables_dir: str) -> DataFrame:

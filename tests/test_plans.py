@@ -1,5 +1,7 @@
 """Physical plan checks: pushdown, pruning, no Python in hot paths, no needless shuffles."""
 
+import re
+
 import pytest
 
 from rivulet.session import read_export
@@ -85,3 +87,9 @@ def test_scans_read_only_the_columns_they_use(spark, small_tables, report, unuse
 def test_duplicate_lines_are_not_sent_whole_to_every_executor(spark, small_tables):
     plan = _plan(survey_reports.survey_duplicate_lines(spark, small_tables))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+@pytest.mark.parametrize("report", [sessions.page_visit_counts], ids=lambda f: f.__name__)
+def test_page_counts_keep_no_entry_for_every_page_of_a_session(spark, small_tables, report):
+    keys = re.findall(r"Aggregate\(keys?=\[([^\]]*)\]", _plan(report(spark, small_tables)))
+    assert keys and not [k for k in keys if "session_id" in k and "page" in k]

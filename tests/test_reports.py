@@ -211,3 +211,12 @@ def test_only_rows_without_a_reason_are_scored_and_published(spark, small_tables
     unfit_ids = {r.id for r in unfit.collect()}
     scored = survey.read_scores(spark, f"{work}/scores").collect()
     assert scored and not unfit_ids & {r.id for r in scored}
+
+
+def test_pages_and_moves_repeated_within_a_session_count_it_once(spark, scratch):
+    t = "2025-01-01T00:00:00"
+    lists = [(1, 1, [5, 7, 5, 7, None, 5]), (2, 1, [5, 5, 5]), (3, None, [7]), (4, 2, [None]), (5, 2, None), (6, 2, [])]
+    _write_sessions(spark, scratch, [(f"i{s}", s, user, t, t, pages, "web", []) for s, user, pages in lists])
+    assert {tuple(r) for r in sessions.page_visit_counts(spark, scratch).collect()} == {(5, 6, 2, 1), (7, 3, 2, 1)}
+    assert {tuple(r) for r in sessions.page_transition_counts(spark, scratch).collect()} == {
+        (5, 7, 2, 1), (7, 5, 1, 1), (5, 5, 2, 1)}
