@@ -125,23 +125,23 @@ def page_visit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         F.count("user_id").alias("users"))
 
 
-def _transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    sessions = _sessions(spark, tables_dir, ["pages_visited"])
+def _moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(moves): every current session's page-to-page moves, those from or to null left out."""
     pages = F.col("pages_visited")
     n = F.size(pages)
-    pairs = F.when(pages.isNotNull() & (n >= 2),
-                   F.arrays_zip(F.slice(pages, 1, n - 1).alias("a"), F.slice(pages, 2, n - 1).alias("b")))
-    return (sessions.select("session_id", F.explode(pairs).alias("p"))
-                    .select("session_id", F.col("p.a").alias("from_page"), F.col("p.b").alias("to_page"))
-                    .where(F.col("from_page").isNotNull() & F.col("to_page").isNotNull()))
+    pairs = F.when(pages.isNotNull() & (n >= 2), F.arrays_zip(F.slice(pages, 1, n - 1).alias("from_page"),
+                                                              F.slice(pages, 2, n - 1).alias("to_page")))
+    return _sessions(spark, tables_dir, ["pages_visited"]).select(
+        F.filter(pairs, lambda p: p.from_page.isNotNull() & p.to_page.isNotNull()).alias("moves"))
 
 
 def page_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (from_page, to_page): consecutive moves and the sessions containing them."""
-    per_session = (_transitions(spark, tables_dir).groupBy("from_page", "to_page", "session_id")
-                   .agg(F.count(F.lit(1)).alias("n")))
-    return per_session.groupBy("from_page", "to_page").agg(F.sum("n").alias("transitions"),
-                                                           F.count(F.lit(1)).alias("sessions"))
+    moves = (_moves(spark, tables_dir).select(F.sort_array("moves").alias("moves"))
+             .select(F.explode(_marked(F.col("moves"))).alias("m")).where(F.col("m.value").isNotNull()))
+    first = F.when(F.col("m.value").eqNullSafe(F.col("m.before")), 0).otherwise(1)
+    return moves.groupBy("m.value.from_page", "m.value.to_page").agg(F.count(F.lit(1)).alias("transitions"),
+                                                                     F.sum(first).alias("sessions"))
 
 
 def page_rank_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,7 +149,7 @@ def page_rank_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     sessions = _sessions(spark, tables_dir, ["pages_visited"])
     nodes = (sessions.select(F.explode("pages_visited").alias("node"))
                      .where(F.col("node").isNotNull()).distinct())
-    edges = (_transitions(spark, tables_dir).where(F.col("from_page") != F.col("to_page"))
+    edges = (_moves(spark, tables_dir).select(F.inline("moves")).where(F.col("from_page") != F.col("to_page"))
              .groupBy(F.col("from_page").alias("src"), F.col("to_page").alias("dst"))
              .agg(F.count(F.lit(1)).cast("double").alias("weight")))
     return pagerank(nodes, edges).select(F.col("node").alias("page"), "rank")

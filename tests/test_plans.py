@@ -89,7 +89,7 @@ def test_duplicate_lines_are_not_sent_whole_to_every_executor(spark, small_table
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
-@pytest.mark.parametrize("report", [sessions.page_visit_counts], ids=lambda f: f.__name__)
+@pytest.mark.parametrize("report", [sessions.page_visit_counts, sessions.page_transition_counts], ids=lambda f: f.__name__)
 def test_page_counts_keep_no_entry_for_every_page_of_a_session(spark, small_tables, report):
     keys = re.findall(r"Aggregate\(keys?=\[([^\]]*)\]", _plan(report(spark, small_tables)))
     assert keys and not [k for k in keys if "session_id" in k and "page" in k]
