@@ -181,3 +181,16 @@ def test_streams_joined_in_pieces_equal_the_whole_join(spark, scratch):
         found = tickets.match_tickets_to_searches(spark, f"{scratch}/tickets/*", f"{scratch}/searches/*", f"{scratch}/matches",
                                                   f"{scratch}/checkpoint", max_files_per_trigger=1).collect()
     assert len(found) == len(expected) > 20 and {(r.ticket_doc, r.query_doc) for r in found} == expected
+
+
+def test_tickets_meet_only_their_users_searches_of_that_time_and_older_ones_are_forgotten(spark, scratch):
+    # Made-up exports: one user searches and opens a ticket every hour of thirty days.
+    at = [(dt.datetime(2025, 3, 1) + dt.timedelta(hours=hour)).isoformat() for hour in range(720)]
+    opened = [(f"t{i}", i, 1, "open", "purchase", [], t, None) for i, t in enumerate(at)]
+    searched = [(f"q{i}", i, 1, "shoes", t, [], i, None) for i, t in enumerate(at)]
+    spark.createDataFrame(opened, SUPPORT_TICKETS).write.parquet(f"{scratch}/tickets")
+    spark.createDataFrame(searched, SEARCH_QUERIES).write.parquet(f"{scratch}/searches")
+    found = tickets.match_tickets_to_searches(spark, f"{scratch}/tickets", f"{scratch}/searches", f"{scratch}/m", f"{scratch}/c")
+    assert found.count() == sum(min(i, 24) + 1 for i in range(720))
+    waiting = spark.read.parquet(f"{scratch}/c-waiting/epoch=0").groupBy("kind").count().collect()
+    assert {r.kind: r["count"] for r in waiting} == {"ticket": 2, "search": 26}
