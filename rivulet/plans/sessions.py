@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import label
 from rivulet.functions.times import iso_time, minutes_between, ntz_micros
 from rivulet.operators.graph import pagerank
+from rivulet.operators.paths import frequent_paths
 from rivulet.operators.ranking import top_k_with_ties
 from rivulet.operators.scan import running_aggregates
 from rivulet.plans.common import current, current_sql, documents, iso_sql, label_sql, minutes_sql
-from rivulet.session import shared_folder
+from rivulet.session import new_work_folder
 
 FUNNEL_STEPS = ["search", "to_product", "to_cart", "buy"]
 
@@ -158,22 +158,15 @@ def page_rank_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def frequent_page_paths(spark: SparkSession, tables_dir: str, share: float = 0.005) -> DataFrame:
     """Page sequences, other pages in between allowed, that at least ``share`` of all sessions contain.
 
-    Mined by prefix projection: only paths whose shorter beginnings are frequent are ever
-    extended, each within the sessions that contain them.
+    Grown page by page: only frequent paths are ever extended, each within the sessions that contain them.
     """
-    visits = current(spark, tables_dir, "user_sessions", ["pages_visited"]).select(
-        F.transform(F.filter("pages_visited", lambda page: page.isNotNull()), lambda page: F.array(page)).alias("sequence"))
-    shared_folder(spark)
-    visits = visits.checkpoint()
-    sessions, walked = visits.agg(F.count(F.lit(1)), F.count("sequence")).first()
-    needed = max(2, math.ceil(round(share * sessions, 6)))
-    if walked < needed:
-        return spark.createDataFrame([], "pages array<bigint>, sessions bigint, share double")
-    # Half a session less, so that rounding in the miner cannot raise the number needed.
-    miner = PrefixSpan(minSupport=(needed - 0.5) / walked, maxPatternLength=1_000_000)
-    paths = miner.findFrequentSequentialPatterns(visits.where("sequence IS NOT NULL"))
-    return paths.where(F.size("sequence") > 1).select(
-        F.flatten("sequence").alias("pages"), F.col("freq").alias("sessions"), (F.col("freq") / sessions).alias("share"))
+    folder = new_work_folder(spark, "pages-visited")
+    _sessions(spark, tables_dir, ["pages_visited"]).select("pages_visited").write.parquet(folder)
+    visits = spark.read.schema("pages_visited array<bigint>").parquet(folder)
+    sessions = visits.count()
+    paths = frequent_paths(visits, max(2, math.ceil(round(share * sessions, 6))))
+    return spark.createDataFrame([(pages, n, n / sessions) for pages, n in paths],
+                                 "pages array<bigint>, sessions bigint, share double")
 
 
 def heavy_users_top(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:

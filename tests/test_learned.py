@@ -4,10 +4,12 @@ import datetime as dt
 import itertools
 import math
 import random
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from rivulet.operators import paths
 from rivulet.plans import models, recommender, sessions
 from rivulet.schemas import USER_SESSIONS
 
@@ -94,3 +96,14 @@ def test_frequent_paths_equal_brute_force(spark, scratch):
     needed = max(2, math.ceil(0.1 * len(visits)))
     found = {tuple(r.pages): (r.sessions, r.share) for r in sessions.frequent_page_paths(spark, scratch, 0.1).collect()}
     assert found == {p: (n, n / len(visits)) for p, n in expected.items() if n >= needed}
+
+
+def test_paths_counted_in_blocks_equal_brute_force(spark, monkeypatch):
+    pick = random.Random(8)
+    lists = [pick.choices([3, 5, 8, 2 ** 40, None], k=pick.randint(0, 6)) for _ in range(50)] + [None]
+    expected = Counter(path for values in lists for path in {
+        c for size in range(2, 7) for c in itertools.combinations([v for v in values or [] if v is not None], size)})
+    monkeypatch.setattr(paths, "BLOCK_EXTENSIONS", 9)
+    found = paths.frequent_paths(spark.createDataFrame([(v,) for v in lists], "pages array<bigint>"), 4)
+    assert {tuple(path): n for path, n in found} == {path: n for path, n in expected.items() if n >= 4}
+    assert len(found) == len({tuple(path) for path, _ in found})
