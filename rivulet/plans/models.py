@@ -258,10 +258,14 @@ def fit_session_clusters(features: DataFrame, k: int = 6, seed: int = 42):
 
 
 def kmeans_session_clusters(spark: SparkSession, tables_dir: str, k: int = 6, seed: int = 42) -> DataFrame:
-    """Behaviour cluster of every current session (k-means on standardised features)."""
+    """Behaviour cluster of every current session (k-means on standardised features).
+
+    The features are computed once, since standardising, clustering and labelling all read them.
+    """
     sessions = current(spark, tables_dir, "user_sessions",
                        ["start_time", "end_time", "pages_visited", "actions"])
-    features = session_features(sessions)
+    shared_folder(spark)
+    features = session_features(sessions).checkpoint()
     clustered = fit_session_clusters(features, k, seed).transform(features)
     return clustered.select("session_id", F.col("cluster").cast("int").alias("cluster"),
                             "length_minutes", "pages", "actions")

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from rivulet.session import read_export
-from rivulet.plans import events, moderation, prices, search, sessions, survey, survey_reports, tickets
+from rivulet.plans import events, models, moderation, prices, search, sessions, survey, survey_reports, tickets
 
 
 def _plan(df) -> str:
@@ -93,3 +93,7 @@ def test_duplicate_lines_are_not_sent_whole_to_every_executor(spark, small_table
 def test_page_counts_keep_no_entry_for_every_page_of_a_session(spark, small_tables, report):
     keys = re.findall(r"Aggregate\(keys?=\[([^\]]*)\]", _plan(report(spark, small_tables)))
     assert keys and not [k for k in keys if "session_id" in k and "page" in k]
+
+
+def test_session_clusters_read_the_sessions_once(spark, small_tables):
+    assert "FileScan" not in _plan(models.kmeans_session_clusters(spark, small_tables))
