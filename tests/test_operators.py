@@ -224,3 +224,14 @@ def test_most_similar_equals_scoring_every_pair(spark, monkeypatch):
     for queries_at_once in (7, 1000):
         monkeypatch.setattr(matching, "BLOCK_QUERIES", queries_at_once)
         assert {(r.query, r.position): r.text for r in matching.most_similar(*frames).collect()} == expected
+
+
+def test_common_and_rare_words_count_alike(spark, monkeypatch):
+    pick, vocabulary = random.Random(9), [f"w{i}" for i in range(50)]
+    frames = [spark.createDataFrame([(i, pick.choices(vocabulary, k=pick.randint(0, 20))) for i in range(number)],
+                                    f"{name} long, words array<string>") for name, number in (("query", 300), ("text", 200))]
+    found = []
+    for common in (1, 10, 10 ** 9):  # all words by matrix product, some, none
+        monkeypatch.setattr(matching, "_COMMON", common)
+        found.append({(r.query, r.position): (r.text, r.score) for r in matching.most_similar(*frames).collect()})
+    assert found[0] == found[1] == found[2] and len(found[0]) > 800
