@@ -5,6 +5,9 @@ token for every prefix of a word: it is the vocabulary string ending there whose
 neighbour, the last token of the prefix before it, would stay separate from it under the
 merge rules.  A suffix automaton of the vocabulary bounds how long such a string can be.
 Following the last tokens back from the word's end gives the ids.
+
+How a prefix goes on depends only on the starts of vocabulary strings it ends in and on the
+last tokens before them.  Prefixes alike in these are worked out once, whatever their word.
 """
 
 from __future__ import annotations
@@ -22,10 +25,11 @@ from rivulet.session import read_export
 class _Match:
     """A piece of the vocabulary matched at some position, with what can follow and end there."""
 
-    __slots__ = ("state", "text", "then", "inner", "final")
+    __slots__ = ("state", "text", "then", "inner", "final", "begun")
 
-    def __init__(self, state: int, text: str, inner: list, final: list):
+    def __init__(self, state: int, text: str, inner: list, final: list, begun: list[int]):
         self.state, self.text, self.inner, self.final = state, text, inner, final
+        self.begun = begun  # lengths of the ends of the text with which a longer token begins
         self.then: dict[str, _Match] = {}
 
 
@@ -43,10 +47,31 @@ class _Memo(dict):
         return value
 
 
+class _Prefix(dict):
+    """All prefixes that go on alike; holds the prefix that follows with each next symbol."""
+
+    __slots__ = ("match", "token", "last", "ends", "encoder")
+
+    def __init__(self, encoder: PrefixEncoder, match: _Match, last: tuple[int, ...]):
+        super().__init__()
+        self.encoder, self.match = encoder, match
+        self.token = last[0]  # the last token
+        self.last = last  # the same of prefixes 0, 1, 2, ... symbols shorter, where still needed
+        self.ends: dict[str, int] = {}  # the last token of the word that ends with each symbol
+
+    def __missing__(self, symbol: str) -> _Prefix:
+        value = self[symbol] = self.encoder.follow(self, symbol)
+        return value
+
+
 class PrefixEncoder:
-    """Encodes and decodes with the vocabulary of a word-end BPE file."""
+    """Encodes and decodes with the vocabulary of a word-end BPE file.
+
+    Beyond ``most_prefixes`` remembered prefixes it starts afresh; the ids do not depend on it.
+    """
 
-    def __init__(self, content: str):
+    def __init__(self, content: str, most_prefixes: int = 200_000):
+        self.most_prefixes = most_prefixes
         bpe = self.bpe = WordBpe(content)
         self.strings = {i: s for s, i in [*bpe.vocab.items(), *bpe.special.items()]}
         #: The two ids each token was merged from, and the rank of that merge.
@@ -59,9 +84,16 @@ class PrefixEncoder:
         self.sizes = {i: len(s.removesuffix(bpe.end)) for s, i in bpe.vocab.items()}
         ends = {s.removesuffix(bpe.end) for s in bpe.vocab if s != bpe.end}
         self.automaton = SuffixAutomaton(sorted(ends))
-        self._start = _Match(0, "", [], [])
+        self._starts = {s[:size] for s in ends for size in range(len(s))}
+        self._start = _Match(0, "", [], [], [0])
         self._matches: dict[str, _Match] = {}  # at most one for each substring of the vocabulary
         self._separate = _Memo(self._stay_separate)
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start afresh with the empty prefix."""
+        self._prefixes: dict[tuple, _Prefix] = {}
+        self._first = _Prefix(self, self._start, (-1,))
 
     def _stay_separate(self, pair: int) -> bool:
         """Whether two adjacent tokens, left * width + right, survive all merges across their border.
@@ -105,26 +137,53 @@ class PrefixEncoder:
         text = (match.text[len(match.text) - length:] if length else "") + symbol
         if text not in self._matches:
             self._matches[text] = _Match(automaton.steps[state][symbol], text,
-                                         self._ending(text, ""), self._ending(text, self.bpe.end))
+                                         self._ending(text, ""), self._ending(text, self.bpe.end),
+                                         [n for n in range(len(text) + 1) if text[len(text) - n:] in self._starts])
         match.then[symbol] = self._matches[text]
         return self._matches[text]
 
+    def _last_token(self, last: tuple[int, ...], tokens: list[tuple[int, int]]) -> int:
+        """The one of the tokens ending here that stays separate from the token before it."""
+        separate, width = self._separate, self.bpe.width
+        for size, token in tokens:
+            if separate[last[size - 1] * width + token]:
+                return token
+        raise ValueError("the vocabulary lacks a symbol")
+
+    def follow(self, prefix: _Prefix, symbol: str) -> _Prefix:
+        """The prefix one symbol longer."""
+        match = prefix.match.then.get(symbol) or self._advance(prefix.match, symbol)
+        before = (self._last_token(prefix.last, match.inner), *prefix.last)
+        last = [-1] * (match.begun[-1] + 1)
+        for size in match.begun:
+            last[size] = before[size]
+        key = match.text[len(match.text) - match.begun[-1]:], *last
+        if key not in self._prefixes:
+            if len(self._prefixes) >= self.most_prefixes:
+                self._forget()
+            self._prefixes[key] = _Prefix(self, match, tuple(last))
+        return self._prefixes[key]
+
+    def _end(self, prefix: _Prefix, symbol: str) -> int:
+        match = prefix.match.then.get(symbol) or self._advance(prefix.match, symbol)
+        token = prefix.ends[symbol] = self._last_token(prefix.last, match.final)
+        return token
+
     def encode_word(self, word: str) -> list[int]:
         """Token ids of one word in the byte alphabet."""
-        separate, width, match = self._separate, self.bpe.width, self._start
-        last = [-1]  # the last token of every prefix so far
+        prefix, last = self._first, [-1]  # the last token of every prefix so far
         for symbol in word[:-1]:
-            match = match.then.get(symbol) or self._advance(match, symbol)
-            for size, token in match.inner:
-                if separate[last[-size] * width + token]:
-                    last.append(token)
-                    break
-        match = match.then.get(word[-1]) or self._advance(match, word[-1])
-        token = next(t for size, t in match.final if separate[last[-size] * width + t])
-        ids, stop = [token], len(word) - self.sizes[token]
+            prefix = prefix[symbol]
+            last.append(prefix.token)
+        token = prefix.ends.get(word[-1])
+        if token is None:
+            token = self._end(prefix, word[-1])
+        sizes = self.sizes
+        ids, stop = [token], len(word) - sizes[token]
         while stop:
-            ids.append(last[stop])
-            stop -= self.sizes[last[stop]]
+            token = last[stop]
+            ids.append(token)
+            stop -= sizes[token]
         return ids[::-1]
 
     def encode_chunk(self, chunk: str) -> list[int]:
@@ -133,7 +192,7 @@ class PrefixEncoder:
         return [i for word in self.bpe.words(chunk) for i in self.encode_word(word)]
 
     def encode(self, text: str | None) -> list[int]:
-        return [i for chunk in self.bpe.chunks(text or "") for i in self.encode_chunk(chunk)]
+        return [i for piece in self.bpe.pieces(text or "") for i in self.encode_chunk(piece)]
 
     def decode(self, ids: list[int]) -> str:
         """The file names no decoder, so token strings are joined by spaces."""
@@ -152,29 +211,21 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     def begin():
         encoder = PrefixEncoder(shared.value)
 
-        def texts(ids: list[int]) -> tuple[int, bytes, bytes]:
-            return len(ids), " ".join(map(str, ids)).encode(), encoder.decode(ids).encode()
-
-        def chunk_texts(chunk: str) -> tuple[int, bytes, bytes]:
-            if chunk in encoder.bpe.special:
-                return texts([encoder.bpe.special[chunk]])
-            parts = [words[word] for word in encoder.bpe.words(chunk)]
-            if len(parts) == 1:
-                return parts[0]
-            return sum(p[0] for p in parts), b" ".join([p[1] for p in parts]), b" ".join([p[2] for p in parts])
+        def texts(piece: str) -> tuple[bytes, bytes]:
+            ids = encoder.encode_chunk(piece)
+            return " ".join(map(str, ids)).encode(), encoder.decode(ids).encode()
 
-        words = WordCache(lambda word: texts(encoder.encode_word(word)))
-        known = WordCache(chunk_texts)
+        known = WordCache(texts, max_chars=8_000_000)
 
         def work(batch):
             out = {"doc_id": batch.column(0), "n_tokens": [], "ids_sha256": [], "decoded_sha256": []}
             for text in batch.column(1).to_pylist():
-                parts = list(map(known.__getitem__, encoder.bpe.chunks(text))) if text else []
-                out["n_tokens"].append(sum(p[0] for p in parts))
-                out["ids_sha256"].append(hashlib.sha256(b" ".join([p[1] for p in parts])).hexdigest())
-                out["decoded_sha256"].append(hashlib.sha256(b" ".join([p[2] for p in parts])).hexdigest())
+                parts = list(map(known.__getitem__, encoder.bpe.pieces(text))) if text else []
+                ids = b" ".join([p[0] for p in parts])
+                out["n_tokens"].append(ids.count(b" ") + 1 if ids else 0)
+                out["ids_sha256"].append(hashlib.sha256(ids).hexdigest())
+                out["decoded_sha256"].append(hashlib.sha256(b" ".join([p[1] for p in parts])).hexdigest())
                 known.trim()
-                words.trim()
             return out
         return work
 
@@ -194,7 +245,7 @@ def token_ids(docs: DataFrame, tokenizer: str) -> DataFrame:
         def work(batch):
             out = []
             for text in batch.column(1).to_pylist():
-                out.append([i for c in encoder.bpe.chunks(text or "") for i in known[c]])
+                out.append([i for p in encoder.bpe.pieces(text or "") for i in known[p]])
                 known.trim()
             return {"doc_id": batch.column(0), "ids": out}
         return work

@@ -10,6 +10,7 @@ import heapq
 import json
 import os
 import re
+from collections.abc import Callable
 
 from tokenizers import Tokenizer
 
@@ -19,7 +20,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 #: Chunks of printable ASCII and Latin-1 letters need no normalising beyond lower case.
 _LATIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
-_LATIN_WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+_LATIN_WORDS = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|'(?:s|t|re|ve|m|ll|d)|[^\t-\r a-z0-9ß-öø-ÿ]+")
+#: Runs of such chunks with the white space between them, and every other chunk.
+_RUNS = re.compile(r"([\t-\r -~À-ÖØ-öø-ÿ]+)(?!\S)|(\S+)")
 _NEVER = 1 << 60
 
 
@@ -59,15 +62,34 @@ class WordBpe:
 
     def chunks(self, text: str) -> list[str]:
         """White-space separated chunks; special tokens stand alone."""
+        return self._cut(text, self._split)
+
+    def pieces(self, text: str) -> list[str]:
+        """The same with Latin chunks cut into their lower-case words, which repeat more often.
+
+        No special token may look like a single word; those of the file are set in ``<|``, ``|>``.
+        """
+        return self._cut(text, self._split_words)
+
+    def _cut(self, text: str, split: Callable[[str], list[str]]) -> list[str]:
         if self._special and any(s in text for s in self.special):
             return [c for part in self._special.split(text) if part
-                    for c in ([part] if part in self.special else self._split(part))]
-        return self._split(text)
+                    for c in ([part] if part in self.special else split(part))]
+        return split(text)
 
     @staticmethod
     def _split(text: str) -> list[str]:
         return [text] if _SEPARATORS.search(text) else text.split()
 
+    @staticmethod
+    def _split_words(text: str) -> list[str]:
+        if _SEPARATORS.search(text):
+            return [text]
+        out: list[str] = []
+        for latin, other in _RUNS.findall(text):
+            out += _LATIN_WORDS.findall(latin.lower()) if latin else [other]
+        return out
+
     def words(self, chunk: str) -> list[str]:
         """The words of a chunk in the vocabulary's byte alphabet, without word ends."""
         if _LATIN.fullmatch(chunk):

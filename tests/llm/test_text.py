@@ -43,6 +43,31 @@ def test_encoding_equals_the_tokenizer(spark):
         assert r.n_bytes == len((texts[r.doc_id] or "").encode())
 
 
+def test_alike_prefixes_are_encoded_once():
+    encoder, steps = PrefixEncoder(tokenizer_json()), []
+
+    def follow(prefix, symbol):
+        steps.append(symbol)
+        return PrefixEncoder.follow(encoder, prefix, symbol)
+
+    encoder.follow = follow
+    encoder.encode("Internationalist")
+    assert "".join(steps) == "internationalis"
+    encoder.encode("internationalism international, INTERNATIONALISTS")
+    assert "".join(steps) == "internationalist"
+
+
+def test_encoding_of_mixed_scripts_with_few_remembered_prefixes():
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    pick = random.Random(3)
+    pieces = ["don", "'T", "'", "''", "ll", "É", "e", "\u0301", "“", "”", "\xa0", "\x85", " ", "\t", "ª", "²", "×", "Ω", "7", "?!",
+              "inter", "nation", "<|endoftext|>", "<|ENDOFTEXT|>", "\x1f", "中"]
+    texts = ["".join(pick.choices(pieces, k=pick.randint(1, 30))) for _ in range(2000)]
+    encoder = PrefixEncoder(tokenizer_json(), most_prefixes=20)
+    expected = reference.encode_batch(texts, add_special_tokens=False)
+    assert [encoder.encode(t) for t in texts] == [e.ids for e in expected]
+
+
 def passages_by_brute_force(text, items):
     words_of = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     words, hit, found = words_of(text), set(), set()
