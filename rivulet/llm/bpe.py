@@ -13,51 +13,40 @@ last tokens before them.  Prefixes alike in these are worked out once, whatever
 from __future__ import annotations
 
 import hashlib
+from array import array
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from rivulet.llm.common import WordCache, filter_slices, map_slices
 from rivulet.llm.pretokens import WordBpe, tokenizer_json
-from rivulet.llm.suffix_automaton import SuffixAutomaton
+from rivulet.llm.suffix_automaton import PackedAutomaton, SuffixAutomaton
 from rivulet.session import read_export
 
 
 class _Match:
     """A piece of the vocabulary matched at some position, with what can follow and end there."""
 
-    __slots__ = ("state", "text", "then", "inner", "final", "begun")
+    __slots__ = ("state", "text", "then", "inner", "final", "begun", "open")
 
     def __init__(self, state: int, text: str, inner: list, final: list, begun: list[int]):
         self.state, self.text, self.inner, self.final = state, text, inner, final
         self.begun = begun  # lengths of the ends of the text with which a longer token begins
+        self.open = text[len(text) - begun[-1]:]  # the longest of these ends
         self.then: dict[str, _Match] = {}
 
 
-class _Memo(dict):
-    """Remembers ``compute(key)``, starting afresh when it gets too large."""
-
-    def __init__(self, compute, most: int = 400_000):
-        super().__init__()
-        self.compute, self.most = compute, most
-
-    def __missing__(self, key):
-        if len(self) >= self.most:
-            self.clear()
-        value = self[key] = self.compute(key)
-        return value
-
-
 class _Prefix(dict):
     """All prefixes that go on alike; holds the prefix that follows with each next symbol."""
 
-    __slots__ = ("match", "token", "last", "ends", "encoder")
+    __slots__ = ("match", "token", "last", "encoder")
 
-    def __init__(self, encoder: PrefixEncoder, match: _Match, last: tuple[int, ...]):
+    def __init__(self, encoder: PrefixEncoder, match: _Match, last: tuple):
         super().__init__()
         self.encoder, self.match = encoder, match
         self.token = last[0]  # the last token
-        self.last = last  # the same of prefixes 0, 1, 2, ... symbols shorter, where still needed
-        self.ends: dict[str, int] = {}  # the last token of the word that ends with each symbol
+        self.last = last  # the same of prefixes 0, 1, 2, ... symbols shorter, where still needed; then match.open
 
     def __missing__(self, symbol: str) -> _Prefix:
         value = self[symbol] = self.encoder.follow(self, symbol)
@@ -74,26 +63,28 @@ class PrefixEncoder:
         self.most_prefixes = most_prefixes
         bpe = self.bpe = WordBpe(content)
         self.strings = {i: s for s, i in [*bpe.vocab.items(), *bpe.special.items()]}
-        #: The two ids each token was merged from, and the rank of that merge.
-        self.halves: dict[int, tuple[int, int]] = {}
+        #: The two ids each token was merged from, as left * width + right, and the rank of that merge.
+        self.halves: dict[int, int] = {}
         self.born: dict[int, int] = {}
         for pair, rank in bpe.ranks.items():
             if bpe.made[rank] not in self.born:
-                self.halves[bpe.made[rank]] = divmod(pair, bpe.width)
+                self.halves[bpe.made[rank]] = pair
                 self.born[bpe.made[rank]] = rank
         self.sizes = {i: len(s.removesuffix(bpe.end)) for s, i in bpe.vocab.items()}
         ends = {s.removesuffix(bpe.end) for s in bpe.vocab if s != bpe.end}
-        self.automaton = SuffixAutomaton(sorted(ends))
+        self.automaton = PackedAutomaton(SuffixAutomaton(sorted(ends)))
         self._starts = {s[:size] for s in ends for size in range(len(s))}
         self._start = _Match(0, "", [], [], [0])
         self._matches: dict[str, _Match] = {}  # at most one for each substring of the vocabulary
-        self._separate = _Memo(self._stay_separate)
+        self._prefixes: dict[tuple, _Prefix] = {}
         self._forget()
 
     def _forget(self) -> None:
         """Start afresh with the empty prefix."""
-        self._prefixes: dict[tuple, _Prefix] = {}
-        self._first = _Prefix(self, self._start, (-1,))
+        for prefix in self._prefixes.values():
+            prefix.clear()  # prefixes can lead back to each other, which would keep them in memory
+        self._prefixes.clear()
+        self._first = _Prefix(self, self._start, (-1, ""))
 
     def _stay_separate(self, pair: int) -> bool:
         """Whether two adjacent tokens, left * width + right, survive all merges across their border.
@@ -111,9 +102,9 @@ class PrefixEncoder:
             if born_left == born_right == -1:
                 return True
             if born_left > born_right:
-                limit, left = born_left, halves[left][1]
+                limit, left = born_left, halves[left] % width
             else:  # of equal merges the leftmost runs first, so one across would precede this
-                limit, right = born_right + 1, halves[right][0]
+                limit, right = born_right + 1, halves[right] // width
         return False
 
     def _ending(self, match: str, end: str) -> list[tuple[int, int]]:
@@ -131,22 +122,22 @@ class PrefixEncoder:
     def _advance(self, match: _Match, symbol: str) -> _Match:
         """The longest piece of the vocabulary ending in ``symbol``, by the suffix automaton."""
         automaton, state, length = self.automaton, match.state, len(match.text)
-        while symbol not in automaton.steps[state]:
+        while (following := automaton.step(state, symbol)) < 0:
             state = automaton.links[state]
             length = automaton.lengths[state]
         text = (match.text[len(match.text) - length:] if length else "") + symbol
         if text not in self._matches:
-            self._matches[text] = _Match(automaton.steps[state][symbol], text,
+            self._matches[text] = _Match(following, text,
                                          self._ending(text, ""), self._ending(text, self.bpe.end),
                                          [n for n in range(len(text) + 1) if text[len(text) - n:] in self._starts])
         match.then[symbol] = self._matches[text]
         return self._matches[text]
 
-    def _last_token(self, last: tuple[int, ...], tokens: list[tuple[int, int]]) -> int:
+    def _last_token(self, last: tuple, tokens: list[tuple[int, int]]) -> int:
         """The one of the tokens ending here that stays separate from the token before it."""
-        separate, width = self._separate, self.bpe.width
+        width = self.bpe.width
         for size, token in tokens:
-            if separate[last[size - 1] * width + token]:
+            if self._stay_separate(last[size - 1] * width + token):
                 return token
         raise ValueError("the vocabulary lacks a symbol")
 
@@ -157,17 +148,17 @@ class PrefixEncoder:
         last = [-1] * (match.begun[-1] + 1)
         for size in match.begun:
             last[size] = before[size]
-        key = match.text[len(match.text) - match.begun[-1]:], *last
-        if key not in self._prefixes:
+        key = *last, match.open
+        following = self._prefixes.get(key)
+        if following is None:
             if len(self._prefixes) >= self.most_prefixes:
                 self._forget()
-            self._prefixes[key] = _Prefix(self, match, tuple(last))
-        return self._prefixes[key]
+            following = self._prefixes[key] = _Prefix(self, match, key)
+        return following
 
     def _end(self, prefix: _Prefix, symbol: str) -> int:
         match = prefix.match.then.get(symbol) or self._advance(prefix.match, symbol)
-        token = prefix.ends[symbol] = self._last_token(prefix.last, match.final)
-        return token
+        return self._last_token(prefix.last, match.final)
 
     def encode_word(self, word: str) -> list[int]:
         """Token ids of one word in the byte alphabet."""
@@ -175,9 +166,7 @@ class PrefixEncoder:
         for symbol in word[:-1]:
             prefix = prefix[symbol]
             last.append(prefix.token)
-        token = prefix.ends.get(word[-1])
-        if token is None:
-            token = self._end(prefix, word[-1])
+        token = self._end(prefix, word[-1])
         sizes = self.sizes
         ids, stop = [token], len(word) - sizes[token]
         while stop:
@@ -240,14 +229,16 @@ def token_ids(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def begin():
         encoder = PrefixEncoder(shared.value)
-        known = WordCache(encoder.encode_chunk)
+        known = WordCache(lambda piece: array("i", encoder.encode_chunk(piece)).tobytes())
 
         def work(batch):
-            out = []
+            ids, ends = bytearray(), [0]
             for text in batch.column(1).to_pylist():
-                out.append([i for p in encoder.bpe.pieces(text or "") for i in known[p]])
+                ids += b"".join(map(known.__getitem__, encoder.bpe.pieces(text or "")))
+                ends.append(len(ids) // 4)
                 known.trim()
-            return {"doc_id": batch.column(0), "ids": out}
+            return {"doc_id": batch.column(0),
+                    "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(ids, np.int32))}
         return work
 
     rows = docs.select("doc_id", "text")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 from collections.abc import Callable
 
@@ -23,6 +24,7 @@ _prepared: dict[str, Callable] = {}
 def _once(step: str, begin: Callable[[], Callable]) -> Callable:
     if step not in _prepared:
         _prepared.clear()
+        gc.collect()  # models whose parts refer to each other would stay beside the new ones
         _prepared[step] = begin()
     return _prepared[step]
 

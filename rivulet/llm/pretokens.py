@@ -58,7 +58,9 @@ class WordBpe:
             self.ranks[self.vocab[left] * self.width + self.vocab[right]] = len(self.made)
             self.made.append(self.vocab[left + right])
         self._special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self._rules = Tokenizer.from_str(content)
+        # Only the rules for normalising and splitting are asked of the library, so it needs no vocabulary.
+        bare = {**model["model"], "vocab": {}, "merges": []}
+        self._rules = Tokenizer.from_str(json.dumps({**model, "model": bare, "added_tokens": [], "post_processor": None}))
 
     def chunks(self, text: str) -> list[str]:
         """White-space separated chunks; special tokens stand alone."""

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+from array import array
+from itertools import accumulate, chain
+
 
 class SuffixAutomaton:
     """The smallest automaton accepting every substring of the added strings.
@@ -60,6 +64,21 @@ class SuffixAutomaton:
         return states[0]
 
 
+class PackedAutomaton:
+    """A finished suffix automaton in flat arrays, a small part of its size in memory."""
+
+    def __init__(self, automaton: SuffixAutomaton):
+        self.links, self.lengths = array("i", automaton.links), array("i", automaton.lengths)
+        self._symbols = [sys.intern("".join(steps)) for steps in automaton.steps]
+        self._begin = array("i", accumulate(map(len, automaton.steps), initial=0))
+        self._following = array("i", chain.from_iterable(steps.values() for steps in automaton.steps))
+
+    def step(self, state: int, symbol: str) -> int:
+        """The state that ``symbol`` leads to, -1 if there is none."""
+        at = self._symbols[state].find(symbol)
+        return self._following[self._begin[state] + at] if at >= 0 else -1
+
+
 def count_phrases(start: dict[str, dict], text: str) -> int:
     """Pieces needed to spell ``text``, each the longest match with a substring of a linked automaton.
 

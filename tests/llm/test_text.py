@@ -1,7 +1,9 @@
+import gc
 import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 from tokenizers import Tokenizer
 
@@ -68,6 +70,35 @@ def test_encoding_of_mixed_scripts_with_few_remembered_prefixes():
     assert [encoder.encode(t) for t in texts] == [e.ids for e in expected]
 
 
+def test_encoder_and_its_remembered_prefixes_take_little_memory():
+    pick, content = random.Random(4), tokenizer_json()
+    words = ["".join(pick.choices("etaoinshrdlu", k=8)) for _ in range(20_000)]
+    gc.collect()
+    tracemalloc.start()
+    try:
+        encoder = PrefixEncoder(content)
+        tables = tracemalloc.get_traced_memory()[0]
+        for word in words:
+            encoder.encode_word(word)
+        remembered = tracemalloc.get_traced_memory()[0] - tables
+    finally:
+        tracemalloc.stop()
+    assert tables < 40_000_000
+    assert remembered < 700 * len(encoder._prefixes)
+
+
+def test_forgotten_prefixes_leave_memory_at_once():
+    encoder, pick = PrefixEncoder(tokenizer_json(), most_prefixes=500), random.Random(5)
+    gc.collect()
+    gc.disable()
+    try:
+        for _ in range(5_000):
+            encoder.encode_word("".join(pick.choices("aent", k=12)))
+        assert sum(type(x) is type(encoder._first) for x in gc.get_objects()) < 600
+    finally:
+        gc.enable()
+
+
 def passages_by_brute_force(text, items):
     words_of = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     words, hit, found = words_of(text), set(), set()
