@@ -26,13 +26,16 @@ def read_keyed(spark: SparkSession, path: str, key: str, order: str | Column) ->
     return latest_by_key(spark.read.parquet(path), key, order)
 
 
-def compact(spark: SparkSession, path: str, key: str, order: str | Column, replaced_share: float = 0.0) -> None:
+def compact(spark: SparkSession, path: str, key: str, order: str | Column, replaced_share: float = 0.0) -> DataFrame:
     """Leave only the newest row of every key, if more than ``replaced_share`` of the rows are replaced ones.
 
     No upsert may run meanwhile.  Large tables with small batches take a share above 0, so
-    that they are not rewritten each time.
+    that they are not rewritten each time.  Returns the newest row of every key; a table just
+    rewritten is read as it stands, without comparing its rows again.
     """
     rows = spark.read.parquet(path)
     total, keys = rows.count(), rows.select(key).distinct().count()
     if total - keys > replaced_share * total:
         replace_table(read_keyed(spark, path, key, order), TableTarget(path=path))
+        return spark.read.parquet(path)
+    return read_keyed(spark, path, key, order)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rivulet.plans import survey
+from rivulet.plans.replicate import upsert_replica
 from rivulet.schemas import RAW_TO_STAGED, STAGED_SURVEY
 from rivulet.sinks.keyed import compact, read_keyed, upsert
 from rivulet.sinks.tables import TableTarget, append_table, finish_replacement, read_table, replace_table, write_csv
@@ -183,6 +184,25 @@ def test_failed_and_repeated_upserts_leave_the_newest_rows(spark, scratch):
     assert content() == expected and spark.read.parquet(table).count() == 3
 
 
+def test_merged_replica_is_read_without_a_shuffle(spark, scratch):
+    table, shape = f"{scratch}/replica", "k int, _id string, v array<int>"
+
+    def merged(rows, share=0.0):
+        return upsert_replica(spark, table, spark.createDataFrame(rows, shape), "k", replaced_share=share)
+
+    # rows without a key, without an _id, and repeated ones
+    first = [(1, "a", [1]), (2, "a", None), (2, "a", None), (None, "a", [3]), (4, None, [4])]
+    assert {r.k for r in merged(first).collect()} == {1, 2, None, 4}
+    changes = [(1, "b", [5]), (None, "b", []), (2, "0", [6]), (5, "a", [7])]
+    expected = {(1, "b", (5,)), (2, "a", None), (None, "b", ()), (4, None, None), (5, "a", (7,))}
+    for share, shuffled in ((0.9, True), (0.0, False)):
+        replica = merged(changes, share)
+        assert replica.columns == ["k", "_id", "v"]
+        rows = [(r.k, r._id, r.v if r.v is None else tuple(r.v)) for r in replica.collect()]
+        assert len(rows) == 5 and set(rows) == expected
+        assert ("Exchange" in replica._jdf.queryExecution().executedPlan().toString()) == shuffled
+
+
 def test_inferred_csv_with_missing_markers(spark, scratch):
     # Made-up raw answers for the test, with missing-value markers.
     with open(f"{scratch}/raw.csv", "w") as handle:
