seed_collections: generate only the list elements that are kept

Symptom: Every list and sentence was generated at its greatest length and then cut, so about half of the hashes were thrown away.
Evidence: Sessions, with lists of up to 20 pages and 10 actions, took 41 of the query's CPU seconds for 908,921 documents.
Fix: The positions are cut to the list's length first, and elements are generated for those alone. Same seed, same documents.
Effect: at 1 GB of input CPU 1257 -> 1037 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 5.08 GB, longest task 39 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6581 -> 4968 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 30.72 -> 30.72 GB, longest task 84 -> 42 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1272 -> 1078 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 5.08 GB, longest task 39 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -78,19 +78,22 @@ def _time(config, tag, row, pos: Column | int = 0, before_end: dt.timedelta = dt
     return F.timestamp_add("SECOND", F.pmod(_h(config, tag, row, pos), F.lit(seconds)), base)
 
 
+def _positions(most: int, size: Column) -> Column:
+    """The positions 1..size of a list of up to ``most`` elements, so that only those kept are generated."""
+    return F.slice(F.sequence(F.lit(1), F.lit(most)), 1, size)
+
+
 def _list(config, tag, row, low: int, high: int, element) -> Column:
     """A list of low..high elements; ``element(pos)`` builds each."""
-    size = _int(config, f"{tag}#n", row, low, high)
-    padded = F.transform(F.sequence(F.lit(1), F.lit(max(high, 1))), element)
-    return F.slice(padded, 1, size)
+    return F.transform(_positions(max(high, 1), _int(config, f"{tag}#n", row, low, high)), element)
 
 
 def _sentence(config, tag, row, pos: Column | int = 0) -> Column:
     """A capitalised sentence of 3-12 invented words ending with a full stop."""
     base = (pos if isinstance(pos, Column) else F.lit(pos)) * 100
-    words = F.transform(F.sequence(F.lit(1), F.lit(12)),
+    words = F.transform(_positions(12, _int(config, f"{tag}#len", row, 3, 12, pos)),
                         lambda j: _choice(config, f"{tag}#w", row, WORDS, base + j))
-    text = F.array_join(F.slice(words, 1, _int(config, f"{tag}#len", row, 3, 12, pos)), " ")
+    text = F.array_join(words, " ")
     return F.concat(F.upper(F.substring(text, 1, 1)), F.substring(text, 2, 1000), F.lit("."))
 
 

@@ -35,6 +35,26 @@ def test_session_values_stay_in_range(spark):
         assert r.a.year == 2025
 
 
+def test_only_the_elements_a_list_keeps_are_generated(spark):
+    config, row = generate.GeneratorConfig(), F.col("id")
+    size = generate._int(config, "tag#n", row, 0, 5)
+
+    def element(position):
+        return F.when(position <= size, position * 10).otherwise(F.raise_error(F.lit("past the end of the list")))
+
+    rows = spark.range(200).select(size.alias("n"), generate._list(config, "tag", row, 0, 5, element).alias("made"))
+    found = rows.collect()
+    assert {r.n for r in found} == set(range(6))
+    assert all(r.made == [10 * i for i in range(1, r.n + 1)] for r in found)
+
+
+def test_same_seed_gives_the_known_sentences(spark):
+    known = {0: "Lantern cedar timber pebble.",
+             1: "Yarrow umber delta harbor saffron pebble lantern cedar basket saffron ember.",
+             2: "Kettle fable harbor umber indigo."}
+    assert {r.event_id: r.details for r in generate.event_logs(spark, 3).collect()} == known
+
+
 def test_prices_filters_and_tickets(spark):
     for r in generate.product_price_history(spark, 500).collect():
         assert 100 <= r.current_price <= 100_000 and 1 <= len(r.price_changes) <= 5
