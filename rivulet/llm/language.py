@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,6 +26,8 @@ LANGUAGES = 200
 ROWS_PER_LANGUAGE = 500
 PASSAGES_PER_LANGUAGE = 150
 PASSAGE_CHARS = 200
+#: Characters of text parsed under one language before the next one's turn.
+GROUP_CHARS = 200_000
 
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -80,14 +83,31 @@ class CrossParser:
         self.automata = [SuffixAutomaton(sample).linked() for sample in samples]
         self.bits = [math.log2(1 + sum(map(len, sample))) for sample in samples]
 
-    def judge(self, text: str | None) -> tuple[str, float]:
-        """(language, lead): how much cheaper the winner is than the runner-up, from 0 to 1."""
-        if not self.names or not has_letter(text):
-            return UNDETERMINED, 0.0
-        words = _spaced_words(text)
-        costs = [count_phrases(start, words) * bits for start, bits in zip(self.automata, self.bits)]
-        first, *others = sorted(costs)
-        return self.names[costs.index(first)], 1.0 - first / others[0] if others else 1.0
+    def judge(self, texts: Iterable[str | None]) -> Iterator[tuple[str, float]]:
+        """(language, lead) of every text: how much cheaper the winner is than the runner-up, from 0 to 1.
+
+        Texts are parsed in groups, under one language after the other.  An automaton is too large to
+        stay in a processor's cache beside the others, and far slower to walk from memory.
+        """
+        group, chars = [], 0
+        for text in texts:
+            group.append(_spaced_words(text) if self.names and has_letter(text) else "")
+            chars += len(group[-1])
+            if chars >= GROUP_CHARS:
+                yield from self._judge_group(group)
+                group, chars = [], 0
+        yield from self._judge_group(group)
+
+    def _judge_group(self, group: list[str]) -> Iterator[tuple[str, float]]:
+        by_language = [[count_phrases(start, words) * bits for words in group]
+                       for start, bits in zip(self.automata, self.bits)]
+        for at, words in enumerate(group):
+            if not words:
+                yield UNDETERMINED, 0.0
+                continue
+            costs = [of_texts[at] for of_texts in by_language]
+            first, *others = sorted(costs)
+            yield self.names[costs.index(first)], 1.0 - first / others[0] if others else 1.0
 
 
 def _without_mislabelled(languages: list[LanguageSample]) -> list[LanguageSample]:
@@ -100,8 +120,8 @@ def _without_mislabelled(languages: list[LanguageSample]) -> list[LanguageSample
     for half in (0, 1):
         parser = CrossParser([LanguageSample(x.name, x.passages[1 - half::2]) for x in languages if len(x.passages) > 1])
         for x in languages:
-            for passage in x.passages[half::2]:
-                name, lead = parser.judge(passage)
+            passages = x.passages[half::2]
+            for passage, (name, lead) in zip(passages, parser.judge(passages)):
                 if name == x.name or lead == 0.0:
                     kept[x.name].append(passage)
     return [LanguageSample(x.name, tuple(kept[x.name]) if len(x.passages) > 1 and kept[x.name] else x.passages)
@@ -123,7 +143,7 @@ def predict_language(docs: DataFrame, languages: list[LanguageWords]) -> DataFra
         parser = CrossParser(shared.value)
 
         def work(batch):
-            judged = [parser.judge(text) for text in batch.column(len(kept)).to_pylist()]
+            judged = list(parser.judge(text.as_py() for text in batch.column(len(kept))))
             return {**{c: batch.column(i) for i, c in enumerate(kept)},
                     "lang_pred": [j[0] for j in judged], "score": [j[1] for j in judged]}
         return work
@@ -147,8 +167,7 @@ def label_by_language(docs: DataFrame) -> DataFrame:
         parser = CrossParser(shared.value)
 
         def languages(texts):
-            found = [parser.judge(text)[0] for text in texts]
-            return [None if name == UNDETERMINED else name for name in found]
+            return [None if name == UNDETERMINED else name for name, _ in parser.judge(texts)]
         return languages
 
     named = docs.withColumn("lang", F.col("lang").cast("string"))

@@ -87,9 +87,9 @@ def count_phrases(start: dict[str, dict], text: str) -> int:
     ended: dict[str, dict] = {}
     count, state = 0, ended
     for symbol in text:
-        following = state.get(symbol)
-        if following is None:  # the piece so far is as long as it gets
+        if symbol in state:
+            state = state[symbol]
+        else:  # the piece so far is as long as it gets
             count += 1
-            following = start.get(symbol, ended)
-        state = following
+            state = start.get(symbol, ended)
     return count

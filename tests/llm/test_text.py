@@ -1,5 +1,6 @@
 import gc
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -7,10 +8,11 @@ import tracemalloc
 
 from tokenizers import Tokenizer
 
+from rivulet.llm import language
 from rivulet.llm.bpe import PrefixEncoder, encode_documents, token_ids
 from rivulet.llm.decontaminate import benchmark_blocks, drop_contaminated, find_passages
 from rivulet.llm.html_text import extract_text
-from rivulet.llm.language import label_by_language, learn_languages, predict_language
+from rivulet.llm.language import CrossParser, LanguageSample, has_letter, label_by_language, learn_languages, predict_language
 from rivulet.llm.pretokens import TOKENIZER_FILE, tokenizer_json
 from rivulet.llm.secret_scan import KINDS, SecretScanner, checksum, find_secrets
 from rivulet.llm.suffix_automaton import SuffixAutomaton, count_phrases
@@ -191,6 +193,22 @@ def test_pieces_are_the_longest_matches():
         assert count_phrases(SuffixAutomaton(known).linked(), text) == pieces
 
 
+def test_texts_are_parsed_one_language_after_the_other(monkeypatch):
+    samples = [LanguageSample("aa", ("tok lem rit",)), LanguageSample("bb", ("sue uio eac",)), LanguageSample("cc", ("tok lem rit",))]
+    parser = CrossParser(samples)
+    texts = ["tok lem", None, "½ 12", "uio sue eac", "", "tok lem", "漢字 rit", "lem " * 100_000, "eac"]
+    expected = []
+    for text in texts:
+        costs = [count_phrases(start, f" {text.strip()} ") * bits for start, bits in zip(parser.automata, parser.bits)] if has_letter(text) else []
+        expected.append((parser.names[costs.index(min(costs))], 1 - min(costs) / sorted(costs)[1]) if costs else ("und", 0.0))
+    parsed = []
+    monkeypatch.setattr(language, "count_phrases", lambda start, words: parsed.append(id(start)) or count_phrases(start, words))
+    assert list(parser.judge(iter(texts))) == expected
+    # the long text ends the first group
+    assert [len(list(same)) for _, same in itertools.groupby(parsed)] == [8, 8, 8, 1, 1, 1]
+    assert list(CrossParser([]).judge(["tok", None])) == [("und", 0.0)] * 2 and list(parser.judge([])) == []
+
+
 def test_languages_of_odd_tables(spark):
     rows = [("tok lem rit " * 9, "aa"), ("tok lem rit " * 9, "bb"), ("tok lem rit " * 9, "bb"), ("12 34", "cc")]
     languages = learn_languages(spark.createDataFrame(rows, "text string, lang string"))
